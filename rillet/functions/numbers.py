@@ -67,7 +67,7 @@ def java_double(c: Column) -> Column:
 
 # --- 64-bit integers with any Unicode decimal digit (count updates) ---------------------
 @lru_cache(maxsize=1)
-def _decimal_digits() -> tuple[str, str]:
+def decimal_digit_map() -> tuple[str, str]:
     """Every BMP character of Unicode category Nd, and the ASCII digit it stands for.
 
     Built from the Unicode database by rule: a UTF-16 parser reads one code unit
@@ -88,7 +88,7 @@ def unicode_long(c: Column) -> Column:
     Optional '+' or '-', then decimal digits of any script ('١٢' is 12).
     '7.0', '1e3', '0x1F', '' and out-of-range numbers give NULL.
     """
-    src, dst = _decimal_digits()
+    src, dst = decimal_digit_map()
     t = F.translate(trim_controls(c), src, dst)
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
 

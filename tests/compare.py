@@ -27,7 +27,7 @@ def _norm(v):
             return "NaN"
         if math.isinf(v):
             return v
-        return round(v, 6)
+        return round(v, 4)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
@@ -51,3 +51,12 @@ def assert_same_rows(df, sql: str, folder: str, ordered: bool = False) -> None:
     only_s = list((cs - cd).elements())[:5]
     only_d = list((cd - cs).elements())[:5]
     assert cs == cd, f"rows only in Spark: {only_s}; only in DuckDB: {only_d}"
+    # Doubles were compared at 4 decimals; check them again with a relative tolerance.
+    for a, b in zip(sorted(s_rows, key=_sort_key), sorted(d_rows, key=_sort_key)):
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float) and math.isfinite(x):
+                assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9), (a, b)
+
+
+def _sort_key(row):
+    return tuple((v is None, str(_norm(v))) for v in row)
