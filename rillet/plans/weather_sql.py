@@ -54,3 +54,23 @@ SELECT station, CAST(count(*) AS BIGINT) AS reading_count,
        avg(temperature * 9.0 / 5.0 + 32.0) AS avg_temperature_f, avg(humidity) AS avg_humidity
 FROM good WHERE temperature > 30.0 AND NOT isnan(temperature) GROUP BY station
 """
+
+# Running averages as published: sums folded in seq order, then one decimal,
+# half up on the shortest decimal text of the double.
+_ONE_DECIMAL = """CASE WHEN isnan({x}) THEN 'NaN'
+     WHEN isinf({x}) THEN CASE WHEN {x} > 0 THEN 'Infinity' ELSE '-Infinity' END
+     ELSE CAST(CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,17)), 1) AS DECIMAL(38,1)) AS VARCHAR)
+END"""
+
+WEATHER_STREAM_SQL = PARSED_SQL + f"""
+, sums AS (
+  SELECT station, count(*) AS n,
+    list_reduce(list(temperature * 9.0 / 5.0 + 32.0 ORDER BY seq), lambda a, b: a + b) AS sum_t,
+    list_reduce(list(humidity ORDER BY seq), lambda a, b: a + b) AS sum_h
+  FROM good WHERE temperature > 30.0 AND NOT isnan(temperature) GROUP BY station
+)
+SELECT station AS key,
+  'Temperature moyenne = ' || {_ONE_DECIMAL.format(x="(sum_t / n)")}
+  || ' F, Humidite moyenne = ' || {_ONE_DECIMAL.format(x="(sum_h / n)")} || ' %' AS value
+FROM sums
+"""

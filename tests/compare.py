@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
-
-import duckdb
+from collections import defaultdict
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    import duckdb
+
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for f in sorted(os.listdir(folder)):
@@ -21,42 +21,67 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     return cols, rel.fetchall()
 
 
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        if math.isinf(v):
-            return v
-        return round(v, 4)
+def _plain(v):
+    """Comparable form of a non-float value; timestamps lose their zone (both are UTC)."""
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
 
 
-def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    return df.columns, [tuple(r) for r in df.collect()]
+def _split(row):
+    key = tuple(("f", None) if isinstance(v, float) else ("v", _plain(v)) for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return key, floats
+
+
+def _float_order(v: float):
+    return (0, 0.0) if math.isnan(v) else (1, v)
+
+
+def _close(x: float, y: float) -> bool:
+    if math.isnan(x) or math.isnan(y):
+        return math.isnan(x) and math.isnan(y)
+    if math.isinf(x) or math.isinf(y):
+        return x == y
+    return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def same_rows(a: list[tuple], b: list[tuple]) -> str | None:
+    """None when both are the same multiset of rows (doubles within 1e-9), else a message."""
+    if len(a) != len(b):
+        return f"row counts differ: {len(a)} vs {len(b)}"
+    ga, gb = defaultdict(list), defaultdict(list)
+    for r in a:
+        k, f = _split(r)
+        ga[repr(k)].append(f)
+    for r in b:
+        k, f = _split(r)
+        gb[repr(k)].append(f)
+    if ga.keys() != gb.keys():
+        only_a = sorted(set(ga) - set(gb))[:5]
+        only_b = sorted(set(gb) - set(ga))[:5]
+        return f"rows only in first: {only_a}; only in second: {only_b}"
+    for k in ga:
+        fa = sorted(ga[k], key=lambda t: tuple(map(_float_order, t)))
+        fb = sorted(gb[k], key=lambda t: tuple(map(_float_order, t)))
+        if len(fa) != len(fb):
+            return f"{k}: {len(fa)} vs {len(fb)} rows"
+        for x, y in zip(fa, fb):
+            if not all(_close(p, q) for p, q in zip(x, y)):
+                return f"{k}: {x} vs {y}"
+    return None
 
 
 def assert_same_rows(df, sql: str, folder: str, ordered: bool = False) -> None:
-    """Same columns and the same multiset of rows (doubles to 6 decimals)."""
-    s_cols, s_rows = spark_rows(df)
+    """Same columns and the same multiset (or sequence) of rows as the reference SQL."""
+    s_cols = df.columns
+    s_rows = [tuple(r) for r in df.collect()]
     d_cols, d_rows = duckdb_rows(sql, folder)
     assert s_cols == d_cols, (s_cols, d_cols)
-    s = [tuple(_norm(v) for v in r) for r in s_rows]
-    d = [tuple(_norm(v) for v in r) for r in d_rows]
     if ordered:
-        assert s == d
+        assert len(s_rows) == len(d_rows)
+        for x, y in zip(s_rows, d_rows):
+            assert same_rows([x], [y]) is None, (x, y)
         return
-    cs, cd = Counter(s), Counter(d)
-    only_s = list((cs - cd).elements())[:5]
-    only_d = list((cd - cs).elements())[:5]
-    assert cs == cd, f"rows only in Spark: {only_s}; only in DuckDB: {only_d}"
-    # Doubles were compared at 4 decimals; check them again with a relative tolerance.
-    for a, b in zip(sorted(s_rows, key=_sort_key), sorted(d_rows, key=_sort_key)):
-        for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float) and math.isfinite(x):
-                assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9), (a, b)
-
-
-def _sort_key(row):
-    return tuple((v is None, str(_norm(v))) for v in row)
+    msg = same_rows(s_rows, d_rows)
+    assert msg is None, msg
