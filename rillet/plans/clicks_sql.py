@@ -29,7 +29,7 @@ FROM (SELECT key, CAST(count(*) AS BIGINT) AS click_count FROM click_records
 ORDER BY click_count DESC, key LIMIT 10
 """
 
-PARSED_UPDATES_SQL = f"""
+PARSED_UPDATES_CTE = f"""
 WITH t AS (
   SELECT seq, key, value,
     translate(regexp_replace(value, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),
@@ -42,37 +42,37 @@ WITH t AS (
 )
 """
 
-PARSE_COUNT_UPDATES_SQL = PARSED_UPDATES_SQL + """
+PARSE_COUNT_UPDATES_SQL = PARSED_UPDATES_CTE + """
 SELECT seq, key, count FROM parsed WHERE key IS NOT NULL AND count IS NOT NULL
 """
 
-REJECTED_COUNT_UPDATES_SQL = PARSED_UPDATES_SQL + """
+REJECTED_COUNT_UPDATES_SQL = PARSED_UPDATES_CTE + """
 SELECT seq, key, value,
   CASE WHEN key IS NULL THEN 'null_key' WHEN value IS NULL THEN 'null_value'
        ELSE 'not_integer' END AS reason
 FROM parsed WHERE key IS NULL OR count IS NULL
 """
 
-LATEST_SQL = PARSED_UPDATES_SQL + """
+LATEST_CTE = PARSED_UPDATES_CTE + """
 , latest AS (
   SELECT key, arg_max(count, seq) AS count FROM parsed
   WHERE key IS NOT NULL AND count IS NOT NULL GROUP BY key
 )
 """
 
-LATEST_BY_KEY_SQL = LATEST_SQL + "SELECT key, count FROM latest"
+LATEST_BY_KEY_SQL = LATEST_CTE + "SELECT key, count FROM latest"
 
-TOTAL_CLICKS_SQL = LATEST_SQL + """
+TOTAL_CLICKS_SQL = LATEST_CTE + """
 SELECT CAST(coalesce(sum(count), 0) AS BIGINT) AS "totalClicks" FROM latest
 """
 
-COUNT_SNAPSHOT_SQL = LATEST_SQL + """
+COUNT_SNAPSHOT_SQL = LATEST_CTE + """
 SELECT CASE WHEN (SELECT count(*) FROM latest) = 1 AND key = 'total' THEN 'totalClicks'
             ELSE key END AS key, count
 FROM latest ORDER BY key
 """
 
-COUNT_SNAPSHOT_JSON_SQL = LATEST_SQL + """
+COUNT_SNAPSHOT_JSON_SQL = LATEST_CTE + """
 , snap AS (
   SELECT CASE WHEN (SELECT count(*) FROM latest) = 1 AND key = 'total' THEN 'totalClicks'
               ELSE key END AS key, count
@@ -82,3 +82,22 @@ SELECT '{' || coalesce(string_agg(CAST(to_json(key) AS VARCHAR) || ':' || CAST(c
                                   ORDER BY key), '') || '}' AS body
 FROM snap
 """
+
+# Final state of the click streams: the last published count per key, as text.
+CLICK_STREAM_SQL = """
+SELECT key, CAST(count(*) AS VARCHAR) AS value
+FROM click_records WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key
+"""
+
+CLICK_STREAM_GLOBAL_SQL = """
+SELECT 'total' AS key, CAST(count(*) AS VARCHAR) AS value
+FROM click_records WHERE value IS NOT NULL GROUP BY 1
+"""
+
+COUNT_LISTENER_SQL = LATEST_BY_KEY_SQL
+
+# Counts only grow, so the listener's table equals the per-user counts.
+CLICK_COUNT_SERVICE_SQL = """
+SELECT key, CAST(count(*) AS BIGINT) AS count
+FROM click_records WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key
+"""

@@ -159,6 +159,11 @@ def run_rentals_report(typed: DataFrame, out_dir: str) -> DataFrame:
     return manifest
 
 
+def rentals_report_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Whole rentals job from a CSV export: strict read, type, check, every analysis."""
+    return run_rentals_report(load_rentals_csv(spark, path), out_dir)
+
+
 def rentals_report(spark, data_dir):
     """Whole rentals job over the exported table: type once, then every analysis."""
     return run_rentals_report(typed_rentals(spark, data_dir), run_folder(spark, "rentals-report"))

@@ -5,7 +5,7 @@ summed as DECIMAL and rounded in DECIMAL so that both engines give the same
 double; hours are cast to INTEGER.
 """
 
-TYPED_RENTALS_SQL = r"""
+TYPED_RENTALS_CTE = r"""
 WITH trimmed AS (
   SELECT *,
     regexp_replace(rental_id, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t_id,
@@ -47,7 +47,7 @@ AGE_BAND_SQL = """CASE WHEN age BETWEEN 18 AND 30 THEN '18-30'
 
 
 def _typed(select: str) -> str:
-    return TYPED_RENTALS_SQL + select
+    return TYPED_RENTALS_CTE + select
 
 
 RENTALS_LOAD_SQL = _typed("SELECT * FROM typed")
@@ -145,3 +145,7 @@ UNION ALL SELECT 'price', count(raw_price), count(raw_price) - count(price) FROM
 UNION ALL SELECT 'start_time', count(raw_start_time), count(raw_start_time) - count(start_time) FROM typed_all
 UNION ALL SELECT 'end_time', count(raw_end_time), count(raw_end_time) - count(end_time) FROM typed_all
 """)
+
+RENTALS_BY_STATION_STREAM_SQL = """
+SELECT start_station, CAST(count(*) AS BIGINT) AS rental_count FROM rentals GROUP BY start_station
+"""

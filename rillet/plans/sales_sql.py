@@ -7,7 +7,7 @@ summed as DECIMAL and cast to DOUBLE last.
 _DECIMAL = "\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*"
 _INTEGER = "\\s*[+-]?[0-9]+\\s*"
 
-VERDICTS_SQL = f"""
+VERDICTS_CTE = f"""
 WITH typed AS (
   SELECT l.*,
     CASE WHEN regexp_full_match(prix, '{_DECIMAL}') THEN TRY_CAST(trim(prix) AS DOUBLE) END AS prix_d,
@@ -39,25 +39,25 @@ FROM landed_files
 
 LANDING_MANIFEST_SQL = "SELECT file_name, size_bytes, size_bytes > 0 AS usable FROM landed_files"
 
-REJECTED_SALES_FILES_SQL = VERDICTS_SQL + (
+REJECTED_SALES_FILES_SQL = VERDICTS_CTE + (
     "SELECT file_name, reason, bad_line_count FROM verdicts WHERE reason IS NOT NULL"
 )
 
-SALES_WITH_AMOUNT_SQL = VERDICTS_SQL + "SELECT * FROM clean"
+SALES_WITH_AMOUNT_SQL = VERDICTS_CTE + "SELECT * FROM clean"
 
-SALES_CLEAN_ZONE_SQL = VERDICTS_SQL + (
+SALES_CLEAN_ZONE_SQL = VERDICTS_CTE + (
     "SELECT id_vente, ville, produit, prix, quantite, montant FROM clean"
 )
 
 _MONEY = "CAST(sum(CAST(montant AS DECIMAL(38,10))) AS DOUBLE)"
 
-REVENUE_BY_CITY_SQL = VERDICTS_SQL + f"SELECT ville, {_MONEY} AS revenue FROM clean GROUP BY ville"
+REVENUE_BY_CITY_SQL = VERDICTS_CTE + f"SELECT ville, {_MONEY} AS revenue FROM clean GROUP BY ville"
 
-REVENUE_BY_PRODUCT_SQL = VERDICTS_SQL + (
+REVENUE_BY_PRODUCT_SQL = VERDICTS_CTE + (
     f"SELECT produit, {_MONEY} AS revenue FROM clean GROUP BY produit"
 )
 
-REVENUE_BY_CITY_PRODUCT_SQL = VERDICTS_SQL + f"""
+REVENUE_BY_CITY_PRODUCT_SQL = VERDICTS_CTE + f"""
 SELECT ville, produit, CAST(count(*) AS BIGINT) AS line_count, CAST(sum(quantite) AS BIGINT) AS units,
        {_MONEY} AS revenue
 FROM clean GROUP BY ville, produit
@@ -65,11 +65,11 @@ FROM clean GROUP BY ville, produit
 
 SALES_ETL_SQL = REVENUE_BY_CITY_SQL
 
-REVENUE_JSON_ROUNDTRIP_SQL = VERDICTS_SQL + (
+REVENUE_JSON_ROUNDTRIP_SQL = VERDICTS_CTE + (
     f"SELECT ville, {_MONEY} AS revenue FROM clean WHERE ville IS NOT NULL GROUP BY ville"
 )
 
-SALES_BREAKDOWN_SQL = VERDICTS_SQL + f"""
+SALES_BREAKDOWN_SQL = VERDICTS_CTE + f"""
 SELECT 'ville' AS section, ville AS label, {_MONEY} AS revenue FROM clean GROUP BY ville
 UNION ALL
 SELECT 'produit', produit, {_MONEY} FROM clean GROUP BY produit

@@ -19,7 +19,7 @@ JAVA_WHITESPACE = (
     "\\x{2028}\\x{2029}\\x{205F}\\x{3000}]"
 )
 
-CLEANED_SQL = f"""
+CLEANED_CTE = f"""
 WITH c0 AS (
   SELECT seq, key,
     regexp_replace(regexp_replace(coalesce(value, ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),
@@ -39,22 +39,22 @@ WITH c0 AS (
 )
 """
 
-NORMALIZE_MESSAGES_SQL = CLEANED_SQL + "SELECT seq, key, value FROM cleaned"
+NORMALIZE_MESSAGES_SQL = CLEANED_CTE + "SELECT seq, key, value FROM cleaned"
 
-VALIDATE_MESSAGES_SQL = CLEANED_SQL + "SELECT seq, key, value, reason FROM validated"
+VALIDATE_MESSAGES_SQL = CLEANED_CTE + "SELECT seq, key, value, reason FROM validated"
 
-CLEAN_MESSAGES_SQL = CLEANED_SQL + "SELECT seq, key, value FROM validated WHERE reason IS NULL"
+CLEAN_MESSAGES_SQL = CLEANED_CTE + "SELECT seq, key, value FROM validated WHERE reason IS NULL"
 
-DEAD_LETTER_MESSAGES_SQL = CLEANED_SQL + (
+DEAD_LETTER_MESSAGES_SQL = CLEANED_CTE + (
     "SELECT seq, key, value, reason FROM validated WHERE reason IS NOT NULL"
 )
 
-MESSAGE_OUTCOME_COUNTS_SQL = CLEANED_SQL + """
+MESSAGE_OUTCOME_COUNTS_SQL = CLEANED_CTE + """
 SELECT coalesce(reason, 'valid') AS outcome, CAST(count(*) AS BIGINT) AS record_count
 FROM validated GROUP BY 1
 """
 
-SCREEN_WITH_BLOCKLIST_SQL = CLEANED_SQL.replace("WITH c0 AS", """WITH w0 AS (
+SCREEN_WITH_BLOCKLIST_SQL = CLEANED_CTE.replace("WITH c0 AS", """WITH w0 AS (
   SELECT regexp_replace(regexp_replace(word, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),
                         '[\\x09-\\x0d ]+', ' ', 'g') AS v1
   FROM forbidden_words
@@ -65,3 +65,8 @@ SELECT seq, key, value,
   EXISTS (SELECT 1 FROM words WHERE word <> '' AND contains(cleaned.value, word)) AS blocked
 FROM cleaned
 """
+
+CLEAN_TEXT_STREAM_SQL = CLEANED_CTE + """
+SELECT seq, key, value, CASE WHEN reason IS NULL THEN 'clean' ELSE 'dead_letter' END AS output, reason
+FROM validated
+"""

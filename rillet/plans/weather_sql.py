@@ -6,7 +6,7 @@ _NUMBER = (
 )
 _TRIM = "'^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'"
 
-PARSED_SQL = f"""
+PARSED_WEATHER_CTE = f"""
 WITH f AS (
   SELECT seq, key, value, string_split(regexp_replace(value, ',+$', ''), ',') AS parts
   FROM weather_lines
@@ -32,24 +32,24 @@ WITH f AS (
 )
 """
 
-PARSE_WEATHER_SQL = PARSED_SQL + "SELECT * FROM good"
+PARSE_WEATHER_SQL = PARSED_WEATHER_CTE + "SELECT * FROM good"
 
-REJECTED_WEATHER_LINES_SQL = PARSED_SQL + (
+REJECTED_WEATHER_LINES_SQL = PARSED_WEATHER_CTE + (
     "SELECT seq, key, value, reason FROM parsed WHERE reason IS NOT NULL"
 )
 
-WEATHER_REJECT_COUNTS_SQL = PARSED_SQL + """
+WEATHER_REJECT_COUNTS_SQL = PARSED_WEATHER_CTE + """
 SELECT coalesce(reason, 'parsed') AS outcome, CAST(count(*) AS BIGINT) AS line_count
 FROM parsed GROUP BY 1
 """
 
-HOT_READINGS_SQL = PARSED_SQL + "SELECT * FROM good WHERE temperature > 30.0 AND NOT isnan(temperature)"
+HOT_READINGS_SQL = PARSED_WEATHER_CTE + "SELECT * FROM good WHERE temperature > 30.0 AND NOT isnan(temperature)"
 
-READINGS_IN_FAHRENHEIT_SQL = PARSED_SQL + """
+READINGS_IN_FAHRENHEIT_SQL = PARSED_WEATHER_CTE + """
 SELECT seq, station, temperature * 9.0 / 5.0 + 32.0 AS temperature_f, humidity FROM good
 """
 
-STATION_AVERAGES_SQL = PARSED_SQL + """
+STATION_AVERAGES_SQL = PARSED_WEATHER_CTE + """
 SELECT station, CAST(count(*) AS BIGINT) AS reading_count,
        avg(temperature * 9.0 / 5.0 + 32.0) AS avg_temperature_f, avg(humidity) AS avg_humidity
 FROM good WHERE temperature > 30.0 AND NOT isnan(temperature) GROUP BY station
@@ -62,7 +62,7 @@ _ONE_DECIMAL = """CASE WHEN isnan({x}) THEN 'NaN'
      ELSE CAST(CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,17)), 1) AS DECIMAL(38,1)) AS VARCHAR)
 END"""
 
-WEATHER_STREAM_SQL = PARSED_SQL + f"""
+WEATHER_STREAM_SQL = PARSED_WEATHER_CTE + f"""
 , sums AS (
   SELECT station, count(*) AS n,
     list_reduce(list(temperature * 9.0 / 5.0 + 32.0 ORDER BY seq), lambda a, b: a + b) AS sum_t,

@@ -130,3 +130,27 @@ def last_batch(spark: SparkSession, path: str) -> DataFrame:
     batches = read_batches(spark, path)
     newest = batches.agg(F.max(BATCH_COL)).scalar()
     return batches.where(F.col(BATCH_COL) == newest).drop(BATCH_COL)
+
+
+def write_console(df: DataFrame, checkpoint: str, mode: str = "append",
+                  every: str | None = None) -> StreamingQuery:
+    """Print each micro-batch, untruncated."""
+    w = (
+        df.writeStream.outputMode(mode).format("console").option("truncate", False)
+        .option("checkpointLocation", checkpoint)
+    )
+    w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
+    return w.start()
+
+
+def write_topic(df: DataFrame, servers: str, topic: str, checkpoint: str,
+                mode: str = "update", every: str | None = None) -> StreamingQuery:
+    """Publish (key, value) records to a Kafka topic.  Needs the Spark Kafka connector."""
+    w = (
+        df.select(F.col("key").cast("string"), F.col("value").cast("string"))
+        .writeStream.outputMode(mode).format("kafka")
+        .option("kafka.bootstrap.servers", servers).option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+    )
+    w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
+    return w.start()
