@@ -1,10 +1,9 @@
 """Parsing numbers and times from text, one rule set per input format.
 
-Each parser validates the text with a regular expression first and only then
-casts, so that a value is accepted exactly when its format says so (casts
-alone are more lenient in some places and stricter in others).  Every
-parser returns NULL for text it does not accept; callers decide whether
-that drops a row, rejects a file or leaves a NULL in place.
+Every parser returns NULL for text it does not accept; callers decide
+whether that drops a row, rejects a file or leaves a NULL in place.  They
+use character checks and casts only (no regular expressions), which keeps
+them cheap per row inside generated code.
 """
 
 from __future__ import annotations
@@ -17,52 +16,56 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import trim_controls
 
-# --- integers of the rental export -------------------------------------------------
-# Sign, ASCII digits and an optional fractional part, which is truncated toward zero.
-TRUNCATING_INT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+def only_chars(c: Column, allowed: str) -> Column:
+    """True when every character of ``c`` is one of ``allowed`` (no regular expression)."""
+    return F.translate(c, allowed, "") == ""
+
+
+# Spark's string-to-number casts follow Java's number text (Double.parseDouble,
+# Long.parseLong with ASCII digits) and also accept 'inf'/'nan' spellings and,
+# for decimals, digits of other scripts.  Each parser below restricts the
+# characters first, then lets the cast check the structure.
 
+DIGITS = "0123456789"
+
+
+# --- integers of the rental export -------------------------------------------------
 
 def truncating_int(c: Column) -> Column:
-    """'12.7' -> 12, '.5' -> 0, '-12.' -> -12; 'x', '1e2', '' or out of range -> NULL."""
+    """'12.7' -> 12, '.5' -> 0, '-12.' -> -12; 'x', '1e2', '' or out of range -> NULL.
+
+    Sign, ASCII digits and an optional fraction, truncated toward zero.
+    """
     t = trim_controls(c)
-    # Put a 0 before the integer digits and drop the fraction: '.5' -> '0', '-12.' -> '-012'.
-    whole = F.regexp_replace(t, r"^([+-]?)([0-9]*)(\.[0-9]*)?$", r"$1\0$2")
-    return F.when(t.rlike(TRUNCATING_INT), whole.try_cast("int"))
+    return F.when(only_chars(t, DIGITS + "+-."), t.try_cast("decimal(38,10)").try_cast("int"))
 
 
 # --- decimal numbers with a dot ---------------------------------------------------
-DOT_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
 
 def dot_decimal(c: Column) -> Column:
     """Trimmed decimal or exponent text with a dot ('1e3' -> 1000.0); '12,50' -> NULL."""
     t = trim_controls(c)
-    return F.when(t.rlike(DOT_DECIMAL), t.try_cast("double"))
+    return F.when(only_chars(t, DIGITS + "+-.eE"), t.try_cast("double"))
 
 
 # --- Java-style floating point text (station readings) ------------------------------
-_JAVA_DEC = r"(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?"
-_JAVA_HEX = r"0[xX](?:[0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?"
-JAVA_DOUBLE = rf"^[+-]?(?:{_JAVA_DEC}|{_JAVA_HEX}|NaN|Infinity)$"
-_HEX_PARTS = r"^([+-]?)0[xX]([0-9a-fA-F]*)\.?([0-9a-fA-F]*)[pP]([+-]?[0-9]+)[fFdD]?$"
+# The only Java number texts with an 'n' are these; Spark's cast also takes 'inf',
+# 'nan' and 'infinity' in any letter case, which Java rejects.
+JAVA_SPECIAL = ["NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity"]
 
 
-def is_java_double(c: Column) -> Column:
-    """Text (already trimmed) that Java's Double.parseDouble accepts."""
-    return c.rlike(JAVA_DOUBLE)
+def java_double(c: Column) -> Column:
+    """Value of trimmed Java floating-point text ('35d', '5e1', '0x1.8p1', 'NaN', 'Infinity').
 
+    NULL for anything Java's Double.parseDouble rejects ('inf', 'nan', 'error').
+    """
+    value = c.try_cast("double")
+    java_text = ~F.lower(c).contains("n") | c.isin(JAVA_SPECIAL)
+    return F.when(java_text, value)
 
-def java_double(c: Column) -> Column:
-    """Value of trimmed Java floating-point text: '35d', '5e1', '0x1.8p1', 'NaN', 'Infinity'."""
-    is_hex = c.rlike(r"^[+-]?0[xX]")
-    decimal_value = F.regexp_replace(c, "[fFdD]$", "").try_cast("double")
-    sign = F.when(F.regexp_extract(c, _HEX_PARTS, 1) == "-", F.lit(-1.0)).otherwise(F.lit(1.0))
-    int_digits = F.regexp_extract(c, _HEX_PARTS, 2)
-    frac_digits = F.regexp_extract(c, _HEX_PARTS, 3)
-    exponent = F.regexp_extract(c, _HEX_PARTS, 4).cast("int")
-    mantissa = F.conv(F.concat(F.lit("0"), int_digits, frac_digits), 16, 10).cast("double")
-    hex_value = sign * mantissa * F.pow(F.lit(2.0), exponent - 4 * F.length(frac_digits))
-    return F.when(is_java_double(c), F.when(is_hex, hex_value).otherwise(decimal_value))
+
+def is_java_double(c: Column) -> Column:
+    return java_double(c).isNotNull()
 
 
 # --- 64-bit integers with any Unicode decimal digit (count updates) ---------------------
@@ -90,29 +93,33 @@ def unicode_long(c: Column) -> Column:
     """
     src, dst = decimal_digit_map()
     t = F.translate(trim_controls(c), src, dst)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(only_chars(t, DIGITS + "+-"), t.try_cast("bigint"))
 
 
 # --- sales file fields ------------------------------------------------------------
-PLAIN_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-PLAIN_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
+ASCII_WHITESPACE = " \t\n\x0b\f\r"
 
 
 def plain_decimal(c: Column) -> Column:
     """Decimal number with optional surrounding white space, sign, dot and exponent."""
-    return F.when(c.rlike(PLAIN_DECIMAL), F.btrim(c, F.lit(" \t\n\x0b\f\r")).try_cast("double"))
+    t = F.btrim(c, F.lit(ASCII_WHITESPACE))
+    return F.when(only_chars(t, DIGITS + "+-.eE"), t.try_cast("double"))
 
 
 def plain_integer(c: Column) -> Column:
     """Integer with optional surrounding white space and sign ('2.0' and '1e1' fail)."""
-    return F.when(c.rlike(PLAIN_INTEGER), F.btrim(c, F.lit(" \t\n\x0b\f\r")).try_cast("bigint"))
+    t = F.btrim(c, F.lit(ASCII_WHITESPACE))
+    return F.when(only_chars(t, DIGITS + "+-"), t.try_cast("bigint"))
 
 
 # --- timestamps -------------------------------------------------------------------
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def parse_time(c: Column) -> Column:
-    """Exactly 'yyyy-MM-dd HH:mm:ss' in the session time zone; anything else is NULL."""
-    return F.when(c.rlike(TIME_PATTERN), F.try_to_timestamp(c, F.lit(TIME_FORMAT)))
+    """Exactly 'yyyy-MM-dd HH:mm:ss' in the session time zone; anything else is NULL.
+
+    The parser takes fixed-width two-digit fields and the whole text; the
+    length check keeps the year at four digits.
+    """
+    return F.when(F.length(c) == len(TIME_FORMAT), F.try_to_timestamp(c, F.lit(TIME_FORMAT)))

@@ -42,9 +42,19 @@ def clean_text(c: Column) -> Column:
     return upper_full(collapse_spaces(trim_controls(null_to_empty(c))))
 
 
+# Java white space lies in U+0009..U+0020 or at U+1680 and above.
+_FIRST_NON_ASCII_SPACE = 0x1680
+
+
 def is_blank(c: Column) -> Column:
-    """Empty, or only Java white space (U+00A0, U+2007 and U+202F are not white space)."""
-    return c.rlike("\\A\\p{javaWhitespace}*\\z")
+    """Empty, or only Java white space (U+00A0, U+2007 and U+202F are not white space).
+
+    The pattern runs only for text that starts with a possible white-space
+    character; most text is decided by its first character.
+    """
+    first = F.ascii(c)
+    may_be_space = (first <= 0x20) | (first >= _FIRST_NON_ASCII_SPACE)
+    return (c == "") | (may_be_space & c.rlike("\\A\\p{javaWhitespace}*\\z"))
 
 
 def utf16_length(c: Column) -> Column:
@@ -52,6 +62,19 @@ def utf16_length(c: Column) -> Column:
     return (F.octet_length(F.encode(c, "UTF-16BE")) / 2).cast("int")
 
 
+def utf16_longer_than(c: Column, limit: int) -> Column:
+    """Whether the UTF-16 length exceeds ``limit``.
+
+    Code points never outnumber UTF-16 units and UTF-16 units never outnumber
+    UTF-8 bytes, so only text between the two bounds needs the exact count.
+    """
+    return (
+        F.when(F.octet_length(c) <= limit, F.lit(False))
+        .when(F.length(c) > limit, F.lit(True))
+        .otherwise(utf16_length(c) > limit)
+    )
+
+
 def contains_any(c: Column, words: Iterable[str]) -> Column:
     """True when any word occurs as a literal substring, with no word boundaries."""
     words = [w for w in words if w]

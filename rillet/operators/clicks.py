@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.numbers import unicode_long
+from rillet.operators.common import keep_rows
 
 DEFAULT_USER = "user1"
 CLICK = "click"
@@ -93,18 +94,15 @@ def update_reason(key: Column, value: Column, parsed: Column) -> Column:
 def parse_count_updates(updates: DataFrame) -> DataFrame:
     """Valid updates: key and value present, value a signed 64-bit integer after trimming."""
     parsed = with_parsed_count(updates)
-    return parsed.where(F.col("key").isNotNull() & F.col("count").isNotNull()).select(
-        "seq", "key", "count"
-    )
+    valid = F.col("key").isNotNull() & F.col("count").isNotNull()
+    return keep_rows(parsed, valid, ["seq", "key", "count"])
 
 
 def rejected_count_updates(updates: DataFrame) -> DataFrame:
     """Updates the listener skips, with the first failing check."""
     parsed = with_parsed_count(updates)
-    reason = update_reason(F.col("key"), F.col("value"), F.col("count"))
-    return parsed.select("seq", "key", "value", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    with_reason = parsed.withColumn("reason", update_reason(F.col("key"), F.col("value"), F.col("count")))
+    return keep_rows(with_reason, F.col("reason").isNotNull(), ["seq", "key", "value", "reason"])
 
 
 def latest_by_key(valid: DataFrame, order_col: str = "seq", value_col: str = "count") -> DataFrame:

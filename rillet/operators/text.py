@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.functions.text import clean_text, contains_any, is_blank, utf16_length
+from rillet.functions.text import clean_text, contains_any, is_blank, utf16_longer_than
+from rillet.operators.common import keep_rows
 
 MAX_LENGTH = 100
 # Fragments that reject a message wherever they occur, even inside a word.
@@ -30,7 +31,7 @@ def reason_of(value: Column, max_length: int = MAX_LENGTH,
     """First broken rule of cleaned text: blank, then too long, then a forbidden fragment."""
     return (
         F.when(is_blank(value), "blank")
-        .when(utf16_length(value) > max_length, "too_long")
+        .when(utf16_longer_than(value, max_length), "too_long")
         .when(contains_any(value, forbidden), "forbidden")
     )
 
@@ -43,8 +44,9 @@ def validate_messages(messages: DataFrame, max_length: int = MAX_LENGTH,
 
 def route_messages(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split validated messages into (clean, dead_letter); both carry the cleaned text."""
-    clean = validated.where(F.col("reason").isNull()).drop("reason")
-    dead = validated.where(F.col("reason").isNotNull())
+    clean_cols = [c for c in validated.columns if c != "reason"]
+    clean = keep_rows(validated, F.col("reason").isNull(), clean_cols)
+    dead = keep_rows(validated, F.col("reason").isNotNull(), validated.columns)
     return clean, dead
 
 
