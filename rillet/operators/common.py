@@ -17,3 +17,45 @@ def keep_rows(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame
     empty = F.array().cast(f"array<{df.select(*columns).schema.simpleString()}>")
     one = F.array(F.struct(*[F.col(c) for c in columns]))
     return df.select(F.inline(F.when(condition, one).otherwise(empty)))
+
+
+def dense_index(values: DataFrame, col: str, index_col: str = "index",
+                partitions: int | None = None) -> DataFrame:
+    """Number the distinct values of ``col`` 0, 1, 2 ... in ascending order, distributed.
+
+    Values are range-partitioned and sorted; each partition numbers its own
+    rows, and partition offsets come from a table with one row per
+    partition.  No step gathers all values into one task.
+    """
+    from pyspark.sql import Window
+
+    distinct = values.select(col).distinct()
+    n = partitions or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = distinct.repartitionByRange(n, col).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(col)) - 1
+    )
+    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_part",
+        (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"),
+    )
+    # One row per partition: a bounded broadcast.
+    return local.join(F.broadcast(offsets), "_part").select(
+        col, (F.col("_offset") + F.col("_local")).cast("bigint").alias(index_col)
+    )
+
+
+def semi_join_bounded(big: DataFrame, small: DataFrame, key: str,
+                      max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Rows of ``big`` whose key occurs in ``small``.
+
+    ``small`` is counted first (a bounded ``limit`` count); within the bound
+    it is broadcast, so ``big`` is never shuffled and a hot key costs
+    nothing extra.  Beyond it, a shuffle join is used, where adaptive
+    execution splits skewed partitions.
+    """
+    keys = small.select(key)
+    if keys.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return big.join(F.broadcast(keys), key, "left_semi")
+    return big.join(keys, key, "left_semi")

@@ -3,9 +3,10 @@
 A landed file is accepted only as a whole: it must be non-empty, carry the
 exact expected header, and every one of its lines must parse.  File
 verdicts come from one partial aggregation of bad-line counts per file
-(skew-safe: a huge file costs one row per task), joined back to the lines;
-Spark's adaptive execution picks a broadcast or a shuffle join for that
-step from the measured size of the verdict table.
+(skew-safe: a huge file costs one row per task).  The accepted file names
+are then broadcast to the lines after a bounded count, so the lines are
+never shuffled by file; a list beyond the bound falls back to a shuffle join
+with adaptive skew splitting.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.numbers import plain_decimal, plain_integer
+from rillet.operators.common import semi_join_bounded
 
 # The exact header of a daily sales file.
 EXPECTED_HEADER = "id_vente,ville,produit,prix,quantite"
@@ -84,8 +86,7 @@ def with_amount(lines: DataFrame, landed: DataFrame) -> DataFrame:
     """Typed lines of accepted files with ``montant = prix * quantite``."""
     accepted = file_verdicts(lines, landed).where(F.col("reason").isNull()).select("file_name")
     return (
-        typed_lines(lines)
-        .join(accepted, "file_name", "left_semi")
+        semi_join_bounded(typed_lines(lines), accepted, "file_name")
         .select(
             "file_name", "line_no", "id_vente", "ville", "produit",
             F.col("prix_d").alias("prix"),

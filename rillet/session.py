@@ -29,6 +29,12 @@ def get_session(app_name: str = "rillet", master: str | None = None) -> SparkSes
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Streaming state (latest counts, running statistics) grows with the number
+        # of keys; RocksDB keeps it off the JVM heap and spills to local disk.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .getOrCreate()
     )
     return spark
