@@ -24,7 +24,7 @@ def test_dense_index_matches_sorted_order(spark, partitions):
     names = [f"file_{i:04d}" for i in random.Random(1).sample(range(500), 60)]
     rows = [(n,) for n in names for _ in range(3)]  # repeated values count once
     df = spark.createDataFrame(rows, "name string")
-    got = {r.name: r.index for r in dense_index(df, "name", partitions=partitions).collect()}
+    got = {r["name"]: r["index"] for r in dense_index(df, "name", partitions=partitions).collect()}
     assert got == {n: i for i, n in enumerate(sorted(set(names)))}
 
 
