@@ -122,8 +122,8 @@ def utf16_order(c: Column) -> Column:
     return F.encode(c, "UTF-16BE")
 
 
-def count_snapshot(latest: DataFrame, value_col: str = "count") -> DataFrame:
-    """Latest counts sorted by key; 'total' alone is relabelled 'totalClicks'.
+def relabelled_counts(latest: DataFrame, value_col: str = "count") -> DataFrame:
+    """Latest counts, with 'total' relabelled 'totalClicks' when it is the only key.
 
     The number of keys is a scalar subquery evaluated once, not a global
     window, so the table is never gathered into one task.
@@ -132,13 +132,19 @@ def count_snapshot(latest: DataFrame, value_col: str = "count") -> DataFrame:
     key = F.when((n_keys == 1) & (F.col("key") == TOTAL_KEY), F.lit(TOTAL_LABEL)).otherwise(
         F.col("key")
     )
-    return latest.select(key.alias("key"), F.col(value_col).alias("count")).orderBy(
-        utf16_order(F.col("key"))
-    )
+    return latest.select(key.alias("key"), F.col(value_col).alias("count"))
+
+
+def count_snapshot(latest: DataFrame, value_col: str = "count") -> DataFrame:
+    """Latest counts sorted by key (UTF-16 order); 'total' alone becomes 'totalClicks'."""
+    return relabelled_counts(latest, value_col).orderBy(utf16_order(F.col("key")))
 
 
 def count_snapshot_json(snapshot: DataFrame) -> DataFrame:
-    """The snapshot as one JSON object, members in snapshot order; '{}' when empty.
+    """The snapshot as one JSON object, members in key order (UTF-16); '{}' when empty.
+
+    Takes the snapshot rows in any order (``relabelled_counts`` or
+    ``count_snapshot``): members are ordered inside the object.
 
     The object holds one member per key, so its size grows with the number
     of keys (not of updates); it is the response a reader of the counts gets.

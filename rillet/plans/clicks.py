@@ -63,4 +63,4 @@ def count_snapshot(spark, data_dir):
 
 
 def count_snapshot_json(spark, data_dir):
-    return ops.count_snapshot_json(ops.count_snapshot(_latest(spark, data_dir)))
+    return ops.count_snapshot_json(ops.relabelled_counts(_latest(spark, data_dir)))
