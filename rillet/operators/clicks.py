@@ -154,3 +154,10 @@ def count_snapshot_json(snapshot: DataFrame) -> DataFrame:
     )
     as_map = F.map_from_entries(F.transform(entries, lambda e: F.struct(e["key"], e["count"])))
     return snapshot.agg(F.to_json(as_map).alias("body"))
+
+
+def clicks_by_user_day(records: DataFrame) -> DataFrame:
+    """Counted clicks per user and UTC calendar day of the producer time ``ts``."""
+    return counted_clicks(records).groupBy("key", F.to_date("ts").alias("click_date")).agg(
+        F.count(F.lit(1)).alias("click_count")
+    )

@@ -237,3 +237,20 @@ def typing_rejects(raw: DataFrame) -> DataFrame:
     return counts.selectExpr(
         f"stack({len(TYPED_COLUMNS)}, {stack_args}) as (column_name, raw_present, rejected)"
     )
+
+
+def rentals_by_end_station(rentals: DataFrame) -> DataFrame:
+    """Rentals and mean duration per end station (the arrival side of the station profile)."""
+    return rentals.groupBy("end_station").agg(
+        F.count(F.lit(1)).alias("rental_count"),
+        rounded_mean(F.col("duration_minutes")).alias("avg_duration_minutes"),
+    )
+
+
+def station_flows(rentals: DataFrame) -> DataFrame:
+    """Rentals, mean duration and revenue per (start station, end station) pair."""
+    return rentals.groupBy("start_station", "end_station").agg(
+        F.count(F.lit(1)).alias("rental_count"),
+        rounded_mean(F.col("duration_minutes")).alias("avg_duration_minutes"),
+        round_money(money_sum(F.col("price"))).alias("revenue"),
+    )

@@ -186,3 +186,20 @@ def from_json_object(text: DataFrame, key: str, value: str, value_type: str = "d
                      col: str = "value") -> DataFrame:
     members = F.from_json(F.col(col), f"map<string,{value_type}>")
     return text.select(F.explode(members).alias(key, value))
+
+
+# Date in a daily file name: ventes_YYYY-MM-DD_<shop>.csv
+FILE_DATE_PATTERN = r"_(\d{4}-\d{2}-\d{2})_"
+
+
+def landing_delay(landed: DataFrame) -> DataFrame:
+    """Per landed file: the day in its name, the UTC day it landed and the delay in days."""
+    day_text = F.regexp_extract("file_name", FILE_DATE_PATTERN, 1)
+    file_date = F.try_to_timestamp(day_text, F.lit("yyyy-MM-dd")).cast("date")
+    landed_date = F.to_date("landed_at")
+    return landed.select(
+        "file_name",
+        file_date.alias("file_date"),
+        landed_date.alias("landed_date"),
+        F.datediff(landed_date, file_date).alias("delay_days"),
+    )

@@ -64,3 +64,7 @@ def count_snapshot(spark, data_dir):
 
 def count_snapshot_json(spark, data_dir):
     return ops.count_snapshot_json(ops.relabelled_counts(_latest(spark, data_dir)))
+
+
+def click_counts_by_day(spark, data_dir):
+    return ops.clicks_by_user_day(_clicks(spark, data_dir))

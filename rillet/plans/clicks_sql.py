@@ -101,3 +101,8 @@ CLICK_COUNT_SERVICE_SQL = """
 SELECT key, CAST(count(*) AS BIGINT) AS count
 FROM click_records WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key
 """
+
+CLICK_COUNTS_BY_DAY_SQL = """
+SELECT key, CAST(ts AS DATE) AS click_date, CAST(count(*) AS BIGINT) AS click_count
+FROM click_records WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY 1, 2
+"""

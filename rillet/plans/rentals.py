@@ -167,3 +167,11 @@ def rentals_report_csv(spark: SparkSession, path: str, out_dir: str) -> DataFram
 def rentals_report(spark, data_dir):
     """Whole rentals job over the exported table: type once, then every analysis."""
     return run_rentals_report(typed_rentals(spark, data_dir), run_folder(spark, "rentals-report"))
+
+
+def rentals_by_end_station(spark, data_dir):
+    return ops.rentals_by_end_station(typed_rentals(spark, data_dir))
+
+
+def station_flows(spark, data_dir):
+    return ops.station_flows(typed_rentals(spark, data_dir))

@@ -149,3 +149,16 @@ UNION ALL SELECT 'end_time', count(raw_end_time), count(raw_end_time) - count(en
 RENTALS_BY_STATION_STREAM_SQL = """
 SELECT start_station, CAST(count(*) AS BIGINT) AS rental_count FROM rentals GROUP BY start_station
 """
+
+RENTALS_BY_END_STATION_SQL = _typed("""
+SELECT end_station, CAST(count(*) AS BIGINT) AS rental_count,
+       CAST(round(CAST(avg(duration_minutes) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_duration_minutes
+FROM typed GROUP BY end_station
+""")
+
+STATION_FLOWS_SQL = _typed("""
+SELECT start_station, end_station, CAST(count(*) AS BIGINT) AS rental_count,
+       CAST(round(CAST(avg(duration_minutes) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_duration_minutes,
+       CAST(round(sum(CAST(price AS DECIMAL(38,10))), 2) AS DOUBLE) AS revenue
+FROM typed GROUP BY start_station, end_station
+""")

@@ -170,3 +170,7 @@ def sales_breakdown(spark, data_dir):
     root = run_folder(spark, "sales-breakdown")
     write_clean_zone(_clean(spark, data_dir), f"{root}/clean")
     return run_sales_breakdown(read_clean_zone(spark, f"{root}/clean"), root)
+
+
+def landing_delay(spark, data_dir):
+    return ops.landing_delay(_landed(spark, data_dir))

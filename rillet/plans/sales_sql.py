@@ -74,3 +74,12 @@ SELECT 'ville' AS section, ville AS label, {_MONEY} AS revenue FROM clean GROUP
 UNION ALL
 SELECT 'produit', produit, {_MONEY} FROM clean GROUP BY produit
 """
+
+LANDING_DELAY_SQL = """
+SELECT file_name,
+       TRY_CAST(regexp_extract(file_name, '_([0-9]{4}-[0-9]{2}-[0-9]{2})_', 1) AS DATE) AS file_date,
+       CAST(landed_at AS DATE) AS landed_date,
+       CAST(CAST(landed_at AS DATE) - TRY_CAST(regexp_extract(file_name, '_([0-9]{4}-[0-9]{2}-[0-9]{2})_', 1)
+            AS DATE) AS INTEGER) AS delay_days
+FROM landed_files
+"""

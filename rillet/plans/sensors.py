@@ -32,3 +32,7 @@ def sensor_value_quantiles(spark, data_dir):
 
 def sensor_stats_by_batch(spark, data_dir):
     return ops.stats_by_batch(_readings(spark, data_dir))
+
+
+def sensor_readings_per_file(spark, data_dir):
+    return ops.readings_per_file(_readings(spark, data_dir))

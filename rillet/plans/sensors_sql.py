@@ -38,3 +38,11 @@ SELECT g.batch_id, g.capteur,
      WHERE r.capteur IS NOT DISTINCT FROM g.capteur AND r.batch_id <= g.batch_id) AS nombre_mesures
 FROM grid g
 """
+
+SENSOR_READINGS_PER_FILE_SQL = """
+SELECT source_file, CAST(count(*) AS BIGINT) AS reading_count,
+       CAST(count(*) FILTER (WHERE valeur IS NULL) AS BIGINT) AS null_values,
+       CAST(count(*) FILTER (WHERE valeur > 35.0) AS BIGINT) AS alert_count,
+       CAST(count(DISTINCT capteur) AS BIGINT) AS sensor_count
+FROM sensor_readings GROUP BY source_file
+"""
