@@ -10,7 +10,10 @@ from pyspark.sql.utils import AnalysisException
 
 
 def zone_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """Path and byte size of every file of a zone; file contents are not read."""
+    """Path and byte size of every non-empty file of a zone; file contents are not read.
+
+    Spark's file listing skips zero-byte files, so they never appear here.
+    """
     return spark.read.format("binaryFile").load(path).select("path", "length")
 
 
