@@ -135,21 +135,23 @@ ANALYSES = {
 
 
 def run_rentals_report(typed: DataFrame, out_dir: str) -> DataFrame:
-    """Run every analysis on one persisted typed table and store each result.
-
-    Returns a manifest with one row per analysis: its name, its row count and
-    where its rows were written.  Reading the stored results back gives a
-    durable answer that survives the loss of executors after the run.
+    """Type the export once, keep it as a table, then run and store every analysis.
+
+    The typed table is written once to ``out_dir/typed`` (Parquet): the write
+    reads every column, so a malformed input line fails the run before any
+    analysis, and each analysis then scans only the columns it needs from a
+    durable copy that survives the loss of executors.  Returns a manifest
+    with one row per analysis: its name, its row count and where its rows
+    were written.
     """
     spark = typed.sparkSession
-    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
-    typed.count()
+    typed.write.mode("overwrite").parquet(f"{out_dir}/typed")
+    typed = spark.read.parquet(f"{out_dir}/typed")
     rows = []
     for name, analysis in ANALYSES.items():
         path = f"{out_dir}/{name}"
         analysis(typed).write.mode("overwrite").parquet(path)
         rows.append((name, path))
-    typed.unpersist()
     manifest = None
     for name, path in rows:
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -161,7 +163,7 @@ def run_rentals_report(typed: DataFrame, out_dir: str) -> DataFrame:
 
 def rentals_report_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """Whole rentals job from a CSV export: strict read, type, check, every analysis."""
-    return run_rentals_report(load_rentals_csv(spark, path), out_dir)
+    return run_rentals_report(ops.type_rentals(read_csv_strict(spark, path)), out_dir)
 
 
 def rentals_report(spark, data_dir):
