@@ -16,7 +16,8 @@ SELECT capteur, CAST(count(*) AS BIGINT) AS alert_count,
 FROM sensor_readings WHERE valeur > 35.0 GROUP BY capteur
 """
 
-SENSOR_STATS_BY_BATCH_SQL = """
+# Running statistics recomputed from the raw rows of files 0..b for every batch b.
+SENSOR_STATS_BY_BATCH_FROM_ROWS_SQL = """
 WITH files AS (
   SELECT source_file, CAST(row_number() OVER (ORDER BY source_file) - 1 AS BIGINT) AS batch_id
   FROM (SELECT DISTINCT source_file FROM sensor_readings)
@@ -46,3 +47,28 @@ SELECT source_file, CAST(count(*) AS BIGINT) AS reading_count,
        CAST(count(DISTINCT capteur) AS BIGINT) AS sensor_count
 FROM sensor_readings GROUP BY source_file
 """
+
+# Running statistics as the stream accumulates them: per-file partial sums added
+# file after file (the same floating-point order as the running aggregate).
+SENSOR_STATS_BY_BATCH_SQL = """
+WITH files AS (
+  SELECT source_file, CAST(row_number() OVER (ORDER BY source_file) - 1 AS BIGINT) AS batch_id
+  FROM (SELECT DISTINCT source_file FROM sensor_readings)
+), partial AS (
+  SELECT f.batch_id, s.capteur, sum(s.valeur) AS s, count(s.valeur) AS n, min(s.valeur) AS lo,
+         max(s.valeur) AS hi, count(*) AS rows
+  FROM sensor_readings s JOIN files f USING (source_file) GROUP BY 1, 2
+), running AS (
+  SELECT capteur, batch_id,
+    coalesce(lead(batch_id) OVER w - 1, (SELECT max(batch_id) FROM files)) AS until,
+    sum(s) OVER r AS total, sum(n) OVER r AS cnt, min(lo) OVER r AS lo, max(hi) OVER r AS hi,
+    sum(rows) OVER r AS rows
+  FROM partial
+  WINDOW w AS (PARTITION BY capteur ORDER BY batch_id),
+         r AS (PARTITION BY capteur ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT CAST(b.batch_id AS BIGINT) AS batch_id, capteur,
+       CASE WHEN cnt > 0 THEN total / cnt END AS moyenne_valeur, lo AS valeur_min, hi AS valeur_max,
+       CAST(rows AS BIGINT) AS nombre_mesures
+FROM running, LATERAL (SELECT unnest(range(running.batch_id, running.until + 1)) AS batch_id) b
+"""

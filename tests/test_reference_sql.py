@@ -49,3 +49,12 @@ def test_stream_query(spark, data_root, module, name):
     sql = importlib.import_module(f"rillet.plans.{module}_sql")
     d = os.path.join(data_root, "sf0.001")
     assert_same_rows(getattr(queries, name)(spark, d), getattr(sql, name.upper() + "_SQL"), d)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stats_by_batch_equal_raw_row_statistics(spark, data_root, folder):
+    from rillet.plans import sensors, sensors_sql
+
+    d = os.path.join(data_root, folder)
+    assert_same_rows(sensors.sensor_stats_by_batch(spark, d),
+                     sensors_sql.SENSOR_STATS_BY_BATCH_FROM_ROWS_SQL, d)
