@@ -86,13 +86,30 @@ def start(
     mode: str = "update",
     every: str | None = None,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start a query: by default it processes what is available now and stops."""
+    """Start a query: by default it processes what is available now and stops.
+
+    Stateful queries keep their state in ``state_partitions`` partitions,
+    fixed when the checkpoint is created (a restart reuses the stored
+    number).  The default is the cluster's parallelism: every micro-batch
+    runs one task per state partition, so a generic default of hundreds
+    makes small batches slow.  Set it from the expected state size for
+    very large key counts.
+    """
+    spark = df.sparkSession
+    n = state_partitions or spark.sparkContext.defaultParallelism
     w = df.writeStream.outputMode(mode).foreachBatch(writer).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
     w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
-    return w.start()
+    # The running query keeps a copy of the session settings taken at start.
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        return w.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
