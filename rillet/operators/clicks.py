@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.numbers import unicode_long
-from rillet.operators.common import keep_rows
+from rillet.operators.common import keep_rows, rekey
 
 DEFAULT_USER = "user1"
 CLICK = "click"
@@ -40,10 +40,14 @@ def clicks_by_user(records: DataFrame, count_col: str = "click_count") -> DataFr
 
 
 def clicks_global(records: DataFrame, count_col: str = "click_count") -> DataFrame:
-    """All records with a value, counted under the key 'total'; no row when none counts."""
+    """All records with a value, counted under the key 'total'; no row when none counts.
+
+    Every key is replaced first, so records with a NULL or empty key count too.
+    """
     return (
-        records.where(F.col("value").isNotNull())
-        .groupBy(F.lit(TOTAL_KEY).alias("key"))
+        rekey(records, F.lit(TOTAL_KEY))
+        .where(F.col("value").isNotNull())
+        .groupBy("key")
         .agg(F.count(F.lit(1)).alias(count_col))
     )
 

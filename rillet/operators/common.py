@@ -59,3 +59,8 @@ def semi_join_bounded(big: DataFrame, small: DataFrame, key: str,
     if keys.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return big.join(F.broadcast(keys), key, "left_semi")
     return big.join(keys, key, "left_semi")
+
+
+def rekey(df: DataFrame, key: Column) -> DataFrame:
+    """Replace the record key of keyed records, e.g. with a station or the constant 'total'."""
+    return df.withColumn("key", key)

@@ -171,3 +171,38 @@ def write_topic(df: DataFrame, servers: str, topic: str, checkpoint: str,
     )
     w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
     return w.start()
+
+
+def tap(df: DataFrame, name: str) -> DataFrame:
+    """Count the records passing this point of a stream without changing them.
+
+    The count appears per micro-batch in the query progress under ``name``.
+    """
+    return df.observe(name, F.count(F.lit(1)).alias("rows"))
+
+
+def fan_out(outputs: dict[str, tuple[Callable[[DataFrame], DataFrame], str]]
+            ) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function feeding several outputs from one micro-batch.
+
+    ``outputs`` maps a name to (selection, path).  The batch is persisted
+    once, each selection is written to ``path/batch_id=N`` with overwrite, so
+    a replayed batch rewrites every output and no record is duplicated.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for select, path in outputs.values():
+                select(batch).write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def write_snapshot(df: DataFrame, path: str, checkpoint: str, every: str | None = None,
+                   state_partitions: int | None = None) -> StreamingQuery:
+    """Store the whole aggregate after every micro-batch as ``path/batch_id=N``."""
+    return start(df, batch_folder_writer(path), checkpoint, mode="complete", every=every,
+                 state_partitions=state_partitions)

@@ -24,8 +24,8 @@ from rillet.operators import text as text_ops
 from rillet.operators import weather as weather_ops
 from rillet.sources.csv import read_csv_stream
 from rillet.streaming.io import (
-    BATCH_COL, batch_folder_writer, last_batch, latest_per_key, read_batches, read_stream,
-    run_to_end, start,
+    BATCH_COL, batch_folder_writer, fan_out, last_batch, latest_per_key, read_batches, read_stream,
+    run_to_end, start, tap, write_snapshot,
 )
 
 KEYED_RECORDS = "seq bigint, key string, value string"
@@ -56,8 +56,8 @@ def monitor_sensors(spark: SparkSession, source: str, out: str, files_per_batch:
     (``out/alerts/batch_id=N``).  Returns the statistics after the last batch.
     """
     readings = read_csv_stream(spark, source, sensor_ops.SENSOR_SCHEMA, files_per_batch)
-    stats = start(sensor_ops.sensor_stats(readings), batch_folder_writer(f"{out}/stats"),
-                  f"{out}/_checkpoints/stats", mode="complete", every=every)
+    stats = write_snapshot(sensor_ops.sensor_stats(readings), f"{out}/stats",
+                           f"{out}/_checkpoints/stats", every=every)
     alerts = start(sensor_ops.threshold_alerts(readings), batch_folder_writer(f"{out}/alerts"),
                    f"{out}/_checkpoints/alerts", mode="append", every=every)
     run_to_end(stats, alerts)
@@ -75,9 +75,6 @@ def sensor_stats_snapshots(spark: SparkSession, out: str) -> DataFrame:
 
 # --- messages -------------------------------------------------------------------------
 
-STAGE_METRICS = ("input", "cleaned", "clean", "dead_letter")
-
-
 def clean_text_stream(spark: SparkSession, source: str, out: str,
                       files_per_batch: int | None = None) -> DataFrame:
     """Normalise, validate and route messages to ``out/clean`` or ``out/dead_letter``.
@@ -88,22 +85,17 @@ def clean_text_stream(spark: SparkSession, source: str, out: str,
     Returns every routed record with the output it went to.
     """
     messages = read_stream(spark, source, KEYED_RECORDS, files_per_batch=files_per_batch)
-    observed = messages.observe("input", F.count(F.lit(1)).alias("rows"))
-    validated = text_ops.validate_messages(observed).observe(
+    validated = text_ops.validate_messages(tap(messages, "input")).observe(
         "cleaned", F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("reason").isNull()).alias("clean"),
         F.count_if(F.col("reason").isNotNull()).alias("dead_letter"),
     )
     clean_out, dead_out = f"{out}/clean", f"{out}/dead_letter"
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        clean, dead = text_ops.route_messages(batch)
-        clean.write.mode("overwrite").parquet(f"{clean_out}/{BATCH_COL}={batch_id}")
-        dead.write.mode("overwrite").parquet(f"{dead_out}/{BATCH_COL}={batch_id}")
-        batch.unpersist()
-
-    query = start(validated, route, f"{out}/_checkpoint", mode="append", name=None)
+    route = fan_out({
+        "clean": (lambda b: text_ops.route_messages(b)[0], clean_out),
+        "dead_letter": (lambda b: text_ops.route_messages(b)[1], dead_out),
+    })
+    query = start(validated, route, f"{out}/_checkpoint", mode="append")
     run_to_end(query)
     _save_flow_metrics(spark, query, f"{out}/metrics")
     clean = read_batches(spark, clean_out, "seq bigint, key string, value string, batch_id bigint")
