@@ -82,9 +82,13 @@ def rejected_files(lines: DataFrame, landed: DataFrame) -> DataFrame:
     return file_verdicts(lines, landed).where(F.col("reason").isNotNull())
 
 
-def with_amount(lines: DataFrame, landed: DataFrame) -> DataFrame:
-    """Typed lines of accepted files with ``montant = prix * quantite``."""
-    accepted = file_verdicts(lines, landed).where(F.col("reason").isNull()).select("file_name")
+def with_amount(lines: DataFrame, landed: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
+    """Typed lines of accepted files with ``montant = prix * quantite``.
+
+    ``verdicts`` (from ``file_verdicts``) can be passed when already computed.
+    """
+    verdicts = verdicts if verdicts is not None else file_verdicts(lines, landed)
+    accepted = verdicts.where(F.col("reason").isNull()).select("file_name")
     return (
         semi_join_bounded(typed_lines(lines), accepted, "file_name")
         .select(

@@ -122,7 +122,8 @@ def run_sales_etl(lines: DataFrame, landed: DataFrame, root: str) -> DataFrame:
     """Land, check, derive, aggregate and report one day's sales files.
 
     Writes under ``root``: ``raw`` (landed lines), ``manifest`` (file and
-    byte size), ``quarantine`` (rejected files with reason), ``clean``
+    byte size), ``verdicts`` (every file's first failing check, if any),
+    ``quarantine`` (rejected files with reason), ``clean``
     (accepted lines with amounts, replaced on every run), ``revenue_by_city``
     (one JSON object) and ``report`` (text).  Stops when no usable file
     exists.  Returns revenue per city computed from the clean zone.
@@ -132,9 +133,12 @@ def run_sales_etl(lines: DataFrame, landed: DataFrame, root: str) -> DataFrame:
     manifest = ops.landing_manifest(landed)
     manifest.write.mode("overwrite").parquet(f"{root}/manifest")
     ops.require_usable(spark.read.parquet(f"{root}/manifest"))
-    verdicts = ops.file_verdicts(lines, landed)
+    # One verdict per landed file, computed once and stored: the quarantine and
+    # the clean zone both read it.
+    ops.file_verdicts(lines, landed).write.mode("overwrite").parquet(f"{root}/verdicts")
+    verdicts = spark.read.parquet(f"{root}/verdicts")
     verdicts.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine")
-    write_clean_zone(ops.with_amount(lines, landed), f"{root}/clean")
+    write_clean_zone(ops.with_amount(lines, landed, verdicts), f"{root}/clean")
     clean = read_clean_zone(spark, f"{root}/clean")
     revenue = ops.revenue_by(clean, "ville").persist(StorageLevel.MEMORY_AND_DISK)
     write_result_json(revenue, "ville", "revenue", f"{root}/revenue_by_city")
