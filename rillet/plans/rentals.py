@@ -7,6 +7,8 @@ DataFrame.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,7 +136,7 @@ ANALYSES = {
 }
 
 
-def run_rentals_report(typed: DataFrame, out_dir: str) -> DataFrame:
+def run_rentals_report(typed: DataFrame, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """Type the export once, keep it as a table, then run and store every analysis.
 
     The typed table is written once to ``out_dir/typed`` (Parquet): the write
@@ -147,18 +149,18 @@ def run_rentals_report(typed: DataFrame, out_dir: str) -> DataFrame:
     spark = typed.sparkSession
     typed.write.mode("overwrite").parquet(f"{out_dir}/typed")
     typed = spark.read.parquet(f"{out_dir}/typed")
-    rows = []
-    for name, analysis in ANALYSES.items():
-        path = f"{out_dir}/{name}"
-        analysis(typed).write.mode("overwrite").parquet(path)
-        rows.append((name, path))
-    manifest = None
-    for name, path in rows:
-        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("analysis"), "row_count", F.lit(path).alias("path")
-        )
-        manifest = part if manifest is None else manifest.unionByName(part)
-    return manifest
+    rows = [(name, f"{out_dir}/{name}") for name in ANALYSES]
+
+    def store(name: str, path: str) -> int:
+        ANALYSES[name](typed).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path).count()
+
+    # The analyses are independent jobs; submitting them together lets the
+    # scheduler run their stages side by side instead of one after another.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        counts = [pool.submit(store, name, path) for name, path in rows]
+        manifest = [(name, done.result(), path) for (name, path), done in zip(rows, counts)]
+    return spark.createDataFrame(manifest, "analysis string, row_count bigint, path string")
 
 
 def rentals_report_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
