@@ -6,6 +6,7 @@ import json
 
 from rillet.operators import clicks as ops
 
+# Click records and count updates below are made up for the test.
 RECORDS = "seq bigint, key string, value string"
 
 

@@ -10,6 +10,7 @@ import pytest
 from rillet.operators import rentals as ops
 from rillet.plans.rentals import load_rentals_csv, rentals_report_csv
 
+# Rental rows below are made up for the test, including deliberately bad values.
 COLS = ops.RENTAL_COLUMNS
 
 

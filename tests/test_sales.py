@@ -10,6 +10,7 @@ import pytest
 from rillet.operators import sales as ops
 from rillet.plans import sales as plans
 
+# Sales lines below are made up for the test, including deliberately bad values.
 HEADER = "id_vente,ville,produit,prix,quantite"
 # The six sales of the worked example: id, city, product, price, quantity.
 GOLDEN = [

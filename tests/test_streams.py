@@ -13,7 +13,7 @@ from rillet.streaming.io import read_batches
 
 BASE_MTIME = 1_700_000_000
 
-# Three reading files of four rows: id, sensor, value.
+# Three reading files of four rows: id, sensor, value (made up for the test).
 SENSOR_FILES = {
     "capteurs_1.csv": [(1, "TEMP_1", 22.5), (2, "TEMP_2", 24.1), (3, "HUM_1", 60.3), (4, "TEMP_1", 23.2)],
     "capteurs_2.csv": [(5, "TEMP_1", 25.4), (6, "TEMP_2", 26.8), (7, "HUM_1", 65.1), (8, "TEMP_1", 40.7)],

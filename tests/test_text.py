@@ -8,6 +8,7 @@ from rillet.operators import blocklist
 from rillet.operators import text as ops
 
 # Each case: raw text, cleaned text, expected reason (None: valid).
+# The messages are made up for the test, including the deliberately malformed ones.
 CASES = [
     ("  hello   world ", "HELLO WORLD", None),
     ("\ta\n\nb\r", "A B", None),
