@@ -198,3 +198,51 @@ def test_rentals_stream_equals_batch(spark, scratch, files_per_batch):
     expected = {r.start_station: r.rental_count for r in
                 rental_ops.rentals_by_station(spark.createDataFrame(all_rows, schema)).collect()}
     assert got == expected == {"A": 2, "B": 2, None: 2, "a": 1, "A ": 1}
+
+
+def test_weather_stream_restart_resumes_state(spark, scratch):
+    src, out = os.path.join(scratch, "lines"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    # Made-up readings; the third file arrives after a stop.
+    parts = [[(0, None, "S1,31.0,50"), (1, None, "S1,33.5,40")],
+             [(2, None, "S2,40.0,45"), (3, None, "S1,30.5,44")],
+             [(4, None, "S1,35.25,41"), (5, None, "S2,error,1")]]
+    write_records(spark, src, 0, parts[0], KEYED)
+    write_records(spark, src, 1, parts[1], KEYED)
+    jobs.weather_stream(spark, src, out, files_per_batch=1)
+    write_records(spark, src, 2, parts[2], KEYED)
+    resumed = {r.key: r.value for r in jobs.weather_stream(spark, src, out, files_per_batch=1).collect()}
+    one_run_src, one_run_out = os.path.join(scratch, "all"), os.path.join(scratch, "out2")
+    os.makedirs(one_run_src)
+    write_records(spark, one_run_src, 0, parts[0] + parts[1] + parts[2], KEYED)
+    single = {r.key: r.value for r in jobs.weather_stream(spark, one_run_src, one_run_out).collect()}
+    assert resumed == single
+    t = (31.0 * 9 / 5 + 32 + 33.5 * 9 / 5 + 32 + 30.5 * 9 / 5 + 32 + 35.25 * 9 / 5 + 32) / 4
+    assert resumed["S1"] == f"Temperature moyenne = {t:.1f} F, Humidite moyenne = 43.8 %"
+    rejected = read_batches(spark, f"{out}/rejected").collect()
+    assert [(r.seq, r.reason) for r in rejected] == [(5, "bad_number")]
+
+
+def test_replayed_batch_replaces_its_output(spark, scratch):
+    from rillet.streaming.io import batch_folder_writer, last_batch
+
+    path = os.path.join(scratch, "snapshots")
+    write = batch_folder_writer(path)
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
+    write(first, 0)
+    write(spark.createDataFrame([("a", 3)], "k string, n bigint"), 1)
+    write(spark.createDataFrame([("a", 3)], "k string, n bigint"), 1)  # replay of batch 1
+    assert sorted(map(tuple, read_batches(spark, path).collect())) == [("a", 1, 0), ("a", 3, 1), ("b", 2, 0)]
+    assert [tuple(r) for r in last_batch(spark, path).collect()] == [("a", 3)]
+
+
+def test_click_count_service_across_restart(spark, scratch):
+    src, out = os.path.join(scratch, "clicks"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    write_records(spark, src, 0, click_rows(0, [("u1", "click"), ("u2", "click"), ("u1", "x")]), CLICKS)
+    jobs.click_count_service(spark, src, out)
+    write_records(spark, src, 1, click_rows(10, [("u2", "click"), (None, "click"), ("u3", None)]), CLICKS)
+    table = {r.key: r["count"] for r in jobs.click_count_service(spark, src, out).collect()}
+    assert table == {"u1": 2, "u2": 2}
+    assert spark.read.parquet(f"{out}/total").first()[0] == 4
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{out}/snapshot").collect()) == [("u1", 2), ("u2", 2)]
