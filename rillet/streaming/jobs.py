@@ -158,13 +158,20 @@ def seq_order_fold():
 
 
 def weather_stream(spark: SparkSession, source: str, out: str,
-                   files_per_batch: int | None = None) -> DataFrame:
+                   files_per_batch: int | None = None, ordered_sums: bool = True) -> DataFrame:
     """Publish running per-station averages of hot readings, converted to Fahrenheit.
 
     Lines are parsed; bad ones go to ``out/rejected``.  Hot readings are
-    grouped by station and folded into per-station state in arrival order,
-    then each changed station's averages are published as text to
-    ``out/averages``.  Returns the latest published value per station.
+    grouped by station and added to per-station state, then each changed
+    station's averages are published as text to ``out/averages``.  Returns
+    the latest published value per station.
+
+    With ``ordered_sums`` (the default) each station's readings are added in
+    arrival (``seq``) order, so the published text is exactly that of a
+    sequential fold; a station's readings of one micro-batch are then
+    handled by one task, which the trigger size bounds.  Without it, Spark's
+    streaming aggregation adds partial sums per task (skew-proof, but the
+    last bits of a mean may depend on the split).
     """
     lines = read_stream(spark, source, KEYED_RECORDS, files_per_batch=files_per_batch)
     parsed = weather_ops.with_parse(lines)
@@ -173,9 +180,16 @@ def weather_stream(spark: SparkSession, source: str, out: str,
         "station", "seq",
         weather_ops.to_fahrenheit(F.col("temperature")).alias("temperature_f"), "humidity",
     )
-    sums = hot.groupBy("station").applyInPandasWithState(
-        seq_order_fold(), AVERAGE_OUT, AVERAGE_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    if ordered_sums:
+        sums = hot.groupBy("station").applyInPandasWithState(
+            seq_order_fold(), AVERAGE_OUT, AVERAGE_STATE, "update", GroupStateTimeout.NoTimeout
+        )
+    else:
+        sums = hot.groupBy("station").agg(
+            F.count(F.lit(1)).alias("reading_count"),
+            F.sum("temperature_f").alias("sum_t"),
+            F.sum("humidity").alias("sum_h"),
+        )
     published = sums.select(
         F.col("station").alias("key"),
         weather_ops.format_averages(

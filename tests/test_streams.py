@@ -246,3 +246,14 @@ def test_click_count_service_across_restart(spark, scratch):
     assert table == {"u1": 2, "u2": 2}
     assert spark.read.parquet(f"{out}/total").first()[0] == 4
     assert sorted(tuple(r) for r in spark.read.parquet(f"{out}/snapshot").collect()) == [("u1", 2), ("u2", 2)]
+
+
+def test_weather_stream_with_partial_sums(spark, scratch):
+    src = os.path.join(scratch, "lines")
+    os.makedirs(src)
+    lines = ["Station1, 25.3, 60", "Station2, 35.0, 50", "Station2, 40.0, 45", "Station1, 32.0, 70"]
+    write_records(spark, src, 0, [(i, None, line) for i, line in enumerate(lines)], KEYED)
+    got = {r.key: r.value for r in
+           jobs.weather_stream(spark, src, os.path.join(scratch, "out"), ordered_sums=False).collect()}
+    assert got == {"Station2": "Temperature moyenne = 99.5 F, Humidite moyenne = 47.5 %",
+                   "Station1": "Temperature moyenne = 89.6 F, Humidite moyenne = 70.0 %"}
