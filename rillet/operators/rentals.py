@@ -254,3 +254,12 @@ def station_flows(rentals: DataFrame) -> DataFrame:
         rounded_mean(F.col("duration_minutes")).alias("avg_duration_minutes"),
         round_money(money_sum(F.col("price"))).alias("revenue"),
     )
+
+
+def weekly_station_revenue(rentals: DataFrame) -> DataFrame:
+    """Rentals and revenue per start station and week (weeks start on Monday, UTC)."""
+    week = F.date_trunc("week", F.col("start_time")).cast("date")
+    return rentals.groupBy("start_station", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("rental_count"),
+        round_money(money_sum(F.col("price"))).alias("revenue"),
+    )

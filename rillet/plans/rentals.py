@@ -179,3 +179,7 @@ def rentals_by_end_station(spark, data_dir):
 
 def station_flows(spark, data_dir):
     return ops.station_flows(typed_rentals(spark, data_dir))
+
+
+def weekly_station_revenue(spark, data_dir):
+    return ops.weekly_station_revenue(typed_rentals(spark, data_dir))

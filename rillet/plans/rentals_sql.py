@@ -162,3 +162,10 @@ SELECT start_station, end_station, CAST(count(*) AS BIGINT) AS rental_count,
        CAST(round(sum(CAST(price AS DECIMAL(38,10))), 2) AS DOUBLE) AS revenue
 FROM typed GROUP BY start_station, end_station
 """)
+
+WEEKLY_STATION_REVENUE_SQL = _typed("""
+SELECT start_station, CAST(date_trunc('week', start_time) AS DATE) AS week_start,
+       CAST(count(*) AS BIGINT) AS rental_count,
+       CAST(round(sum(CAST(price AS DECIMAL(38,10))), 2) AS DOUBLE) AS revenue
+FROM typed GROUP BY 1, 2
+""")

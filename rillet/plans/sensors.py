@@ -36,3 +36,7 @@ def sensor_stats_by_batch(spark, data_dir):
 
 def sensor_readings_per_file(spark, data_dir):
     return ops.readings_per_file(_readings(spark, data_dir))
+
+
+def sensor_unit_mismatch(spark, data_dir):
+    return ops.unit_mismatches(_readings(spark, data_dir))

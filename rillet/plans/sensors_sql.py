@@ -72,3 +72,15 @@ SELECT CAST(b.batch_id AS BIGINT) AS batch_id, capteur,
        CAST(rows AS BIGINT) AS nombre_mesures
 FROM running, LATERAL (SELECT unnest(range(running.batch_id, running.until + 1)) AS batch_id) b
 """
+
+SENSOR_UNIT_MISMATCH_SQL = """
+WITH k AS (
+  SELECT *, split_part(capteur, '_', 2) AS kind FROM sensor_readings
+), e AS (
+  SELECT *, CASE kind WHEN 'TEMP' THEN ['C', '°C'] WHEN 'HUM' THEN ['%'] WHEN 'PRES' THEN ['hPa']
+                      WHEN 'CO2' THEN ['ppm'] END AS expected FROM k
+)
+SELECT id, timestamp, capteur, valeur, unite, source_file, kind,
+       array_to_string(expected, '|') AS expected_units
+FROM e WHERE expected IS NOT NULL AND (unite IS NULL OR NOT list_contains(expected, unite))
+"""
