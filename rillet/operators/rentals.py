@@ -22,7 +22,6 @@ RENTAL_COLUMNS = [
     "rental_id", "age", "gender", "start_station", "end_station",
     "start_time", "end_time", "duration_minutes", "price", "bike_id",
 ]
-INT_COLUMNS = ["rental_id", "age", "duration_minutes"]
 TYPED_COLUMNS = ["rental_id", "age", "duration_minutes", "price", "start_time", "end_time"]
 
 # Age bands of the rental profile: label, first age, last age (None: no upper bound).

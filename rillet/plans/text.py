@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from rillet.operators import blocklist
 from rillet.operators import text as ops
