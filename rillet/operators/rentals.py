@@ -17,7 +17,7 @@ from rillet.functions.numbers import dot_decimal, parse_time, truncating_int
 
 BOM = "\ufeff"  # byte-order mark
 
-# Columns of the export, in order; the first six listed in TYPED are given types.
+# Columns of the export, in order, and the ones that typing converts.
 RENTAL_COLUMNS = [
     "rental_id", "age", "gender", "start_station", "end_station",
     "start_time", "end_time", "duration_minutes", "price", "bike_id",
