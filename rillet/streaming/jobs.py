@@ -47,21 +47,26 @@ def rentals_by_station_stream(spark: SparkSession, source: str, out: str,
 # --- sensors --------------------------------------------------------------------------
 
 def monitor_sensors(spark: SparkSession, source: str, out: str, files_per_batch: int = 1,
-                    every: str | None = None) -> DataFrame:
+                    every: str | None = None,
+                    outputs: tuple[str, ...] = ("stats", "alerts")) -> DataFrame | None:
     """Running statistics per sensor and threshold alerts over reading files as they arrive.
 
     Two queries share the file source, each with its own checkpoint: the
     statistics table is rewritten in full after each batch
     (``out/stats/batch_id=N``), alerts are appended once each
-    (``out/alerts/batch_id=N``).  Returns the statistics after the last batch.
+    (``out/alerts/batch_id=N``).  ``outputs`` selects which of the two run.
+    Returns the statistics after the last batch when they were computed.
     """
     readings = read_csv_stream(spark, source, sensor_ops.SENSOR_SCHEMA, files_per_batch)
-    stats = write_snapshot(sensor_ops.sensor_stats(readings), f"{out}/stats",
-                           f"{out}/_checkpoints/stats", every=every)
-    alerts = start(sensor_ops.threshold_alerts(readings), batch_folder_writer(f"{out}/alerts"),
-                   f"{out}/_checkpoints/alerts", mode="append", every=every)
-    run_to_end(stats, alerts)
-    return last_batch(spark, f"{out}/stats")
+    queries = []
+    if "stats" in outputs:
+        queries.append(write_snapshot(sensor_ops.sensor_stats(readings), f"{out}/stats",
+                                      f"{out}/_checkpoints/stats", every=every))
+    if "alerts" in outputs:
+        queries.append(start(sensor_ops.threshold_alerts(readings), batch_folder_writer(f"{out}/alerts"),
+                             f"{out}/_checkpoints/alerts", mode="append", every=every))
+    run_to_end(*queries)
+    return last_batch(spark, f"{out}/stats") if "stats" in outputs else None
 
 
 def sensor_alert_output(spark: SparkSession, out: str) -> DataFrame:
