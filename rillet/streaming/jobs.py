@@ -36,11 +36,11 @@ RAW_RENTALS = ", ".join(f"{c} string" for c in rental_ops.RENTAL_COLUMNS)
 # --- rentals --------------------------------------------------------------------------
 
 def rentals_by_station_stream(spark: SparkSession, source: str, out: str,
-                              files_per_batch: int | None = None) -> DataFrame:
+                              files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
     """Running rental count per start station; the changed counts are written after each batch."""
     rentals = read_stream(spark, source, RAW_RENTALS, files_per_batch=files_per_batch)
     counts = rentals.groupBy("start_station").agg(F.count(F.lit(1)).alias("rental_count"))
-    run_to_end(start(counts, batch_folder_writer(f"{out}/changes"), f"{out}/_checkpoint"))
+    run_to_end(start(counts, batch_folder_writer(f"{out}/changes"), f"{out}/_checkpoint", every=every))
     return latest_per_key(read_batches(spark, f"{out}/changes"), ["start_station"])
 
 
@@ -81,7 +81,7 @@ def sensor_stats_snapshots(spark: SparkSession, out: str) -> DataFrame:
 # --- messages -------------------------------------------------------------------------
 
 def clean_text_stream(spark: SparkSession, source: str, out: str,
-                      files_per_batch: int | None = None) -> DataFrame:
+                      files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
     """Normalise, validate and route messages to ``out/clean`` or ``out/dead_letter``.
 
     One query writes both outputs from each micro-batch, so a record reaches
@@ -100,7 +100,7 @@ def clean_text_stream(spark: SparkSession, source: str, out: str,
         "clean": (lambda b: text_ops.route_messages(b)[0], clean_out),
         "dead_letter": (lambda b: text_ops.route_messages(b)[1], dead_out),
     })
-    query = start(validated, route, f"{out}/_checkpoint", mode="append")
+    query = start(validated, route, f"{out}/_checkpoint", mode="append", every=every)
     run_to_end(query)
     _save_flow_metrics(spark, query, f"{out}/metrics")
     clean = read_batches(spark, clean_out, "seq bigint, key string, value string, batch_id bigint")
@@ -163,7 +163,8 @@ def seq_order_fold():
 
 
 def weather_stream(spark: SparkSession, source: str, out: str,
-                   files_per_batch: int | None = None, ordered_sums: bool = True) -> DataFrame:
+                   files_per_batch: int | None = None, ordered_sums: bool = True,
+                   every: str | None = None) -> DataFrame:
     """Publish running per-station averages of hot readings, converted to Fahrenheit.
 
     Lines are parsed; bad ones go to ``out/rejected``.  Hot readings are
@@ -202,9 +203,9 @@ def weather_stream(spark: SparkSession, source: str, out: str,
         ).alias("value"),
     )
     q_rejected = start(rejected, batch_folder_writer(f"{out}/rejected"),
-                       f"{out}/_checkpoints/rejected", mode="append")
+                       f"{out}/_checkpoints/rejected", mode="append", every=every)
     q_averages = start(published, batch_folder_writer(f"{out}/averages"),
-                       f"{out}/_checkpoints/averages", mode="update")
+                       f"{out}/_checkpoints/averages", mode="update", every=every)
     run_to_end(q_rejected, q_averages)
     return latest_per_key(read_batches(spark, f"{out}/averages"), ["key"])
 
@@ -212,7 +213,7 @@ def weather_stream(spark: SparkSession, source: str, out: str,
 # --- clicks ---------------------------------------------------------------------------
 
 def click_stream(spark: SparkSession, source: str, out: str, variant: str = "user",
-                 files_per_batch: int | None = None) -> DataFrame:
+                 files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
     """Count clicks as they arrive and publish each changed count as text to ``out/changes``.
 
     The variant 'global' (any letter case) counts everything under 'total';
@@ -221,18 +222,18 @@ def click_stream(spark: SparkSession, source: str, out: str, variant: str = "use
     records = read_stream(spark, source, CLICK_RECORDS, files_per_batch=files_per_batch)
     counts = clicks_ops.click_counts(records, variant, count_col="count")
     changelog = counts.select("key", clicks_ops.count_to_text(F.col("count")).alias("value"))
-    run_to_end(start(changelog, batch_folder_writer(f"{out}/changes"), f"{out}/_checkpoint"))
+    run_to_end(start(changelog, batch_folder_writer(f"{out}/changes"), f"{out}/_checkpoint", every=every))
     return latest_per_key(read_batches(spark, f"{out}/changes"), ["key"])
 
 
 def count_listener(spark: SparkSession, source: str, out: str,
-                   files_per_batch: int | None = None) -> DataFrame:
+                   files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
     """Consume a count changelog of (seq, key, value) records into a latest-count table."""
     updates = read_stream(spark, source, KEYED_RECORDS, files_per_batch=files_per_batch)
-    return listen(spark, updates, out)
+    return listen(spark, updates, out, every)
 
 
-def listen(spark: SparkSession, updates: DataFrame, out: str) -> DataFrame:
+def listen(spark: SparkSession, updates: DataFrame, out: str, every: str | None = None) -> DataFrame:
     """Keep the latest valid count per key of a changelog stream.
 
     Bad updates are skipped and written to ``out/rejected``; the latest valid
@@ -243,9 +244,9 @@ def listen(spark: SparkSession, updates: DataFrame, out: str) -> DataFrame:
     rejected = clicks_ops.rejected_count_updates(updates)
     latest = clicks_ops.latest_by_key(clicks_ops.parse_count_updates(updates))
     q_rejected = start(rejected, batch_folder_writer(f"{out}/rejected"),
-                       f"{out}/_checkpoints/rejected", mode="append")
+                       f"{out}/_checkpoints/rejected", mode="append", every=every)
     q_latest = start(latest, batch_folder_writer(f"{out}/latest"),
-                     f"{out}/_checkpoints/latest", mode="update")
+                     f"{out}/_checkpoints/latest", mode="update", every=every)
     run_to_end(q_rejected, q_latest)
     return latest_table(spark, out)
 
