@@ -50,12 +50,16 @@ def semi_join_bounded(big: DataFrame, small: DataFrame, key: str,
                       max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Rows of ``big`` whose key occurs in ``small``.
 
-    ``small`` is counted first (a bounded ``limit`` count); within the bound
-    it is broadcast, so ``big`` is never shuffled and a hot key costs
-    nothing extra.  Beyond it, a shuffle join is used, where adaptive
-    execution splits skewed partitions.
+    The keys of ``small`` are checkpointed once (to the session's checkpoint
+    folder) and counted with a bounded ``limit``; within the bound they are
+    broadcast, so ``big`` is never shuffled and a hot key costs nothing
+    extra.  Beyond it, a shuffle join is used, where adaptive execution
+    splits skewed partitions.
     """
-    keys = small.select(key)
+    from rillet.session import checkpoint_root
+
+    checkpoint_root(small.sparkSession)
+    keys = small.select(key).checkpoint()
     if keys.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return big.join(F.broadcast(keys), key, "left_semi")
     return big.join(keys, key, "left_semi")
