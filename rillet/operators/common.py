@@ -19,21 +19,23 @@ def keep_rows(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame
     return df.select(F.inline(F.when(condition, one).otherwise(empty)))
 
 
-def dense_index(values: DataFrame, col: str, index_col: str = "index",
-                partitions: int | None = None) -> DataFrame:
-    """Number the distinct values of ``col`` 0, 1, 2 ... in ascending order, distributed.
+def row_index(df: DataFrame, col: str, index_col: str = "index",
+              partitions: int | None = None) -> DataFrame:
+    """Number the rows of ``df`` 0, 1, 2 ... in ascending ``col`` order (NULL first), distributed.
 
-    Values are range-partitioned and sorted; each partition numbers its own
+    Rows are range-partitioned and sorted; each partition numbers its own
     rows, and partition offsets come from a table with one row per
-    partition.  No step gathers all values into one task.
+    partition.  No step gathers all rows into one task.
     """
     from pyspark.sql import Window
 
-    distinct = values.select(col).distinct()
-    n = partitions or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = distinct.repartitionByRange(n, col).withColumn("_part", F.spark_partition_id())
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, F.col(col).asc_nulls_first()).withColumn(
+        "_part", F.spark_partition_id()
+    )
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(col)) - 1
+        "_local",
+        F.row_number().over(Window.partitionBy("_part").orderBy(F.col(col).asc_nulls_first())) - 1,
     )
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
@@ -42,10 +44,16 @@ def dense_index(values: DataFrame, col: str, index_col: str = "index",
     )
     # One row per partition: a bounded broadcast.
     return local.join(F.broadcast(offsets), "_part").select(
-        col, (F.col("_offset") + F.col("_local")).cast("bigint").alias(index_col)
+        *df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(index_col)
     )
 
 
+def dense_index(values: DataFrame, col: str, index_col: str = "index",
+                partitions: int | None = None) -> DataFrame:
+    """Number the distinct values of ``col`` 0, 1, 2 ... in ascending order, distributed."""
+    return row_index(values.select(col).distinct(), col, index_col, partitions)
+
+
 def semi_join_bounded(big: DataFrame, small: DataFrame, key: str,
                       max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Rows of ``big`` whose key occurs in ``small``.

@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.numbers import plain_decimal, plain_integer
-from rillet.operators.common import semi_join_bounded
+from rillet.operators.common import row_index, semi_join_bounded
 
 # The exact header of a daily sales file.
 EXPECTED_HEADER = "id_vente,ville,produit,prix,quantite"
@@ -160,16 +160,15 @@ def revenue_report(clean: DataFrame, dims: Sequence[str] = ("ville", "produit"))
 def report_text(revenue: DataFrame, dim: str = "ville") -> DataFrame:
     """The printed report: title, rule, blank line, then one line per group by label.
 
-    Lines are numbered with a window over the per-group totals, whose size is
-    the number of groups, not of sales.
+    Group lines are numbered in label order (NULL first) with a distributed
+    row index, after the three heading lines.
     """
     spark = revenue.sparkSession
     head = spark.createDataFrame(
         [(1, REPORT_TITLE), (2, REPORT_RULE), (3, "")], "line_no int, line string"
     )
-    body = revenue.select(
-        (F.row_number().over(Window.orderBy(F.col(dim).asc_nulls_first())) + 3)
-        .cast("int").alias("line_no"),
+    body = row_index(revenue, dim, "_i").select(
+        (F.col("_i") + 4).cast("int").alias("line_no"),
         report_line(F.col(dim), F.col("revenue")).alias("line"),
     )
     return head.unionByName(body)

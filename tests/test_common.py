@@ -34,3 +34,12 @@ def test_semi_join_bounded_both_strategies(spark, bound):
     small = spark.createDataFrame([("a",), ("c",), ("z",)], "k string")
     out = semi_join_bounded(big, small, "k", max_broadcast_rows=bound)
     assert sorted(r.i for r in out.collect()) == [0, 1, 5]
+
+
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_row_index_numbers_rows_null_first(spark, partitions):
+    from rillet.operators.common import row_index
+
+    df = spark.createDataFrame([("b", 1), (None, 2), ("a", 3), ("c", 4)], "k string, v int")
+    got = [(r.k, r.v, r["index"]) for r in row_index(df, "k", partitions=partitions).orderBy("index").collect()]
+    assert got == [(None, 2, 0), ("a", 3, 1), ("b", 1, 2), ("c", 4, 3)]
