@@ -9,7 +9,10 @@ import pytest
 
 from rillet.operators import sales as sales_ops
 
-BATCH_MODULES = ["rentals", "clicks", "text", "weather", "sensors"]
+BATCH_MODULES = ["rentals", "clicks", "text", "weather", "sensors", "sales"]
+# Whole jobs that write their zones while they run; their steps are covered by the queries.
+WRITING_JOBS = {"rentals_report", "sales_etl", "sales_breakdown", "revenue_report_text",
+                "revenue_json_roundtrip", "sales_clean_zone"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
 
@@ -24,7 +27,7 @@ def _queries():
         for name in dir(mod):
             fn = getattr(mod, name)
             if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == mod.__name__
-                    and fn.__code__.co_varnames[:2] == ("spark", "data_dir") and name != "rentals_report"):
+                    and fn.__code__.co_varnames[:2] == ("spark", "data_dir") and name not in WRITING_JOBS):
                 out.append(pytest.param(m, name, id=name))
     return out
 
