@@ -141,3 +141,25 @@ def test_malformed_line_fails_before_any_result(spark, scratch):
     _write(path, ",".join(COLS) + "\n1,34,M,A,B,2026-01-05 08:00:00,,12,4.5,BK-1,extra,fields\n")
     with pytest.raises(Exception):
         rentals_report_csv(spark, path, os.path.join(scratch, "out"))
+
+
+def test_csv_export_types_like_the_table(spark, data_root, scratch):
+    """The odd rental rows, exported to CSV with a BOM, type the same as the table."""
+    import glob
+
+    from rillet.sources.csv import read_csv_strict
+
+    raw = spark.read.parquet(os.path.join(data_root, "odd", "rentals.parquet"))
+    csv_dir = os.path.join(scratch, "export")
+    raw.coalesce(1).write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False).csv(csv_dir)
+    part = glob.glob(f"{csv_dir}/part-*.csv")[0]
+    with open(part, encoding="utf-8") as f:
+        text = f.read()
+    _write(os.path.join(scratch, "rentals.csv"), "\ufeff" + text)
+    from_csv = ops.type_rentals(read_csv_strict(spark, os.path.join(scratch, "rentals.csv")))
+    typed = ops.TYPED_COLUMNS
+    assert from_csv.columns == COLS
+    a = sorted(map(tuple, from_csv.select(*typed).collect()), key=repr)
+    b = sorted(map(tuple, ops.type_rentals(raw).select(*typed).collect()), key=repr)
+    assert a == b
