@@ -71,7 +71,7 @@ def test_amount_text_has_one_or_two_decimals(spark):
     (HEADER, 0, None, "empty_file"),
     ("ville,id_vente,produit,prix,quantite", 100, None, "bad_header"),
     ("ID_VENTE,VILLE,PRODUIT,PRIX,QUANTITE", 100, None, "bad_header"),
-    ("﻿" + HEADER, 100, None, "bad_header"),
+    ("\ufeff" + HEADER, 100, None, "bad_header"),
     (HEADER + ",extra", 100, None, "bad_header"),
     (None, 0, None, "empty_file"),
     (HEADER, 100, ("7", "X", "P", "abc", "1"), "bad_value"),
