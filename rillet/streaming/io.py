@@ -112,13 +112,25 @@ def start(
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def run_to_end(*queries: StreamingQuery) -> None:
-    """Wait until every query has processed all available input; raise its error if any."""
-    for q in queries:
-        q.awaitTermination()
-        err = q.exception()
-        if err is not None:
-            raise err
+def run_to_end(*queries: StreamingQuery, poll_seconds: float = 1.0) -> None:
+    """Wait until every query has ended; if one fails, stop the others and raise its error.
+
+    With the default trigger the queries end once the available input is
+    processed; with a processing-time trigger they run until stopped, and a
+    failure of any of them stops the whole job.
+    """
+    pending = list(queries)
+    while pending:
+        for q in list(pending):
+            q.awaitTermination(poll_seconds)
+            err = q.exception()
+            if err is not None:
+                for other in queries:
+                    if other.isActive:
+                        other.stop()
+                raise err
+            if not q.isActive:
+                pending.remove(q)
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
