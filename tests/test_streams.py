@@ -257,3 +257,22 @@ def test_weather_stream_with_partial_sums(spark, scratch):
            jobs.weather_stream(spark, src, os.path.join(scratch, "out"), ordered_sums=False).collect()}
     assert got == {"Station2": "Temperature moyenne = 99.5 F, Humidite moyenne = 47.5 %",
                    "Station1": "Temperature moyenne = 89.6 F, Humidite moyenne = 70.0 %"}
+
+
+def test_failing_query_stops_its_siblings(spark, scratch):
+    from rillet.streaming.io import read_stream, run_to_end, start
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    write_records(spark, src, 0, [(0, "k", "v")], KEYED)
+    stream = read_stream(spark, src, KEYED)
+
+    def broken(batch, batch_id):
+        raise ValueError("sink unavailable")
+
+    continuous = start(stream, lambda b, i: None, os.path.join(scratch, "ck1"), mode="append",
+                       every="1 second")
+    failing = start(stream, broken, os.path.join(scratch, "ck2"), mode="append")
+    with pytest.raises(Exception):
+        run_to_end(continuous, failing)
+    assert not continuous.isActive and not failing.isActive
