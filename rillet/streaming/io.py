@@ -122,8 +122,11 @@ def run_to_end(*queries: StreamingQuery, poll_seconds: float = 1.0) -> None:
     pending = list(queries)
     while pending:
         for q in list(pending):
-            q.awaitTermination(poll_seconds)
-            err = q.exception()
+            try:
+                q.awaitTermination(poll_seconds)
+                err = q.exception()
+            except Exception as raised:  # a failed query re-raises its error here
+                err = raised
             if err is not None:
                 for other in queries:
                     if other.isActive:
