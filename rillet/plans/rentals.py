@@ -19,10 +19,12 @@ from rillet.sources.tables import read_table
 
 
 def raw_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rental export as stored: every field text."""
     return read_table(spark, data_dir, "rentals")
 
 
 def typed_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rental export with ids, age, duration, price and times typed."""
     return ops.type_rentals(raw_rentals(spark, data_dir))
 
 
@@ -38,82 +40,102 @@ def load_rentals_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def rentals_load(spark, data_dir):
+    """The typed rental table, one row per exported row."""
     return typed_rentals(spark, data_dir)
 
 
 def rental_count(spark, data_dir):
+    """Number of exported rentals, bad rows included."""
     return ops.rental_count(raw_rentals(spark, data_dir))
 
 
 def total_revenue(spark, data_dir):
+    """Sum of all prices, rounded half up to cents."""
     return ops.total_revenue(typed_rentals(spark, data_dir))
 
 
 def long_rentals(spark, data_dir):
+    """Rentals longer than 30 minutes, longest first."""
     return ops.long_rentals(typed_rentals(spark, data_dir))
 
 
 def rentals_from_station(spark, data_dir):
+    """Rentals starting at 'Station A' (exact text), in start-time order."""
     return ops.rentals_from(typed_rentals(spark, data_dir))
 
 
 def rentals_by_station(spark, data_dir):
+    """Rentals per start station, busiest first."""
     return ops.rentals_by_station(raw_rentals(spark, data_dir))
 
 
 def avg_duration_by_station(spark, data_dir):
+    """Mean duration per start station, rounded, longest first."""
     return ops.avg_duration_by_station(typed_rentals(spark, data_dir))
 
 
 def top_station(spark, data_dir):
+    """The busiest start station (one row; ties to the smaller name)."""
     return ops.top_station(raw_rentals(spark, data_dir))
 
 
 def rental_start_hours(spark, data_dir):
+    """Each rental with the UTC hour it started, by rental id."""
     return ops.rental_start_hours(typed_rentals(spark, data_dir))
 
 
 def rentals_by_hour(spark, data_dir):
+    """Rentals per UTC start hour across all days, busiest first."""
     return ops.rentals_by_hour(typed_rentals(spark, data_dir))
 
 
 def top_morning_station(spark, data_dir):
+    """The busiest start station between 07:00:00 and 12:59:59 UTC."""
     return ops.top_station_in_hours(typed_rentals(spark, data_dir))
 
 
 def average_age(spark, data_dir):
+    """Mean customer age over rentals, rounded to two decimals."""
     return ops.average_age(typed_rentals(spark, data_dir))
 
 
 def rentals_by_gender(spark, data_dir):
+    """Rentals per gender text, most frequent first."""
     return ops.rentals_by_gender(raw_rentals(spark, data_dir))
 
 
 def rentals_by_age_group(spark, data_dir):
+    """Rentals per age band, most frequent first."""
     return ops.rentals_by_age_group(typed_rentals(spark, data_dir))
 
 
 def station_hour_counts(spark, data_dir):
+    """Rentals per start station and UTC hour: each station's daily profile."""
     return ops.station_hour_counts(typed_rentals(spark, data_dir))
 
 
 def revenue_by_station(spark, data_dir):
+    """Rentals and revenue per start station."""
     return ops.revenue_by_station(typed_rentals(spark, data_dir))
 
 
 def rentals_daily(spark, data_dir):
+    """Rentals, revenue and mean duration per UTC day of start."""
     return ops.rentals_daily(typed_rentals(spark, data_dir))
 
 
 def age_group_by_gender(spark, data_dir):
+    """Rentals per gender and age band."""
     return ops.age_group_by_gender(typed_rentals(spark, data_dir))
 
 
 def duration_quantiles_by_station(spark, data_dir):
+    """Approximate median and 90th percentile of duration per station."""
     return ops.duration_quantiles_by_station(typed_rentals(spark, data_dir))
 
 
 def rentals_typing_rejects(spark, data_dir):
+    """Per typed column, present raw values and how many typing turns into NULL."""
     return ops.typing_rejects(raw_rentals(spark, data_dir))
 
 
@@ -173,12 +195,15 @@ def rentals_report(spark, data_dir):
 
 
 def rentals_by_end_station(spark, data_dir):
+    """Rentals and mean duration per end station."""
     return ops.rentals_by_end_station(typed_rentals(spark, data_dir))
 
 
 def station_flows(spark, data_dir):
+    """Rentals, mean duration and revenue per pair of start and end stations."""
     return ops.station_flows(typed_rentals(spark, data_dir))
 
 
 def weekly_station_revenue(spark, data_dir):
+    """Rentals and revenue per start station and week."""
     return ops.weekly_station_revenue(typed_rentals(spark, data_dir))

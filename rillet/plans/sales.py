@@ -38,10 +38,12 @@ def _clean(spark, data_dir):
 # --- writers and readers of the zones ------------------------------------------------
 
 def write_clean_zone(clean: DataFrame, path: str) -> None:
+    """Write accepted lines with amounts as the clean zone, in fixed column order."""
     write_zone_csv(clean, path, ops.CLEAN_COLUMNS)
 
 
 def read_clean_zone(spark: SparkSession, path: str) -> DataFrame:
+    """Read the clean zone back with its declared schema."""
     return read_zone_csv(spark, path, CLEAN_SCHEMA)
 
 
@@ -51,6 +53,7 @@ def write_result_json(df: DataFrame, key: str, value: str, path: str) -> None:
 
 
 def read_result_json(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
+    """Load a saved JSON object back as key-value rows."""
     return ops.from_json_object(spark.read.text(path, wholetext=True), key, value)
 
 
@@ -62,34 +65,42 @@ def write_report(lines: DataFrame, path: str) -> None:
 # --- batch queries -------------------------------------------------------------------
 
 def landing_manifest(spark, data_dir):
+    """Landed files with size and whether usable; fails when none is usable."""
     return ops.require_usable(ops.landing_manifest(_landed(spark, data_dir)))
 
 
 def header_check(spark, data_dir):
+    """Whether each landed file's header is exactly the expected column list."""
     return ops.header_check(_landed(spark, data_dir))
 
 
 def rejected_sales_files(spark, data_dir):
+    """Landed files that fail a check, with the first reason and bad-line count."""
     return ops.rejected_files(_lines(spark, data_dir), _landed(spark, data_dir))
 
 
 def sales_with_amount(spark, data_dir):
+    """Typed lines of accepted files with montant = prix * quantite."""
     return _clean(spark, data_dir)
 
 
 def revenue_by_city(spark, data_dir):
+    """Unrounded revenue per city over accepted files."""
     return ops.revenue_by(_clean(spark, data_dir), "ville")
 
 
 def revenue_by_product(spark, data_dir):
+    """Unrounded revenue per product over accepted files."""
     return ops.revenue_by(_clean(spark, data_dir), "produit")
 
 
 def revenue_by_city_product(spark, data_dir):
+    """Lines, units and revenue per city and product."""
     return ops.revenue_by_city_product(_clean(spark, data_dir))
 
 
 def revenue_report(spark, data_dir):
+    """Revenue by city then by product, as labelled report rows with printable lines."""
     return ops.revenue_report(_clean(spark, data_dir))
 
 
@@ -148,6 +159,7 @@ def run_sales_etl(lines: DataFrame, landed: DataFrame, root: str) -> DataFrame:
 
 
 def sales_etl(spark, data_dir):
+    """The whole daily sales job; returns revenue per city."""
     return run_sales_etl(_lines(spark, data_dir), _landed(spark, data_dir), run_folder(spark, "sales-etl"))
 
 
@@ -171,10 +183,12 @@ def run_sales_breakdown(clean: DataFrame, root: str) -> DataFrame:
 
 
 def sales_breakdown(spark, data_dir):
+    """Revenue by city and by product from one validated clean table."""
     root = run_folder(spark, "sales-breakdown")
     write_clean_zone(_clean(spark, data_dir), f"{root}/clean")
     return run_sales_breakdown(read_clean_zone(spark, f"{root}/clean"), root)
 
 
 def landing_delay(spark, data_dir):
+    """Per landed file, the day in its name, the day it landed and the delay."""
     return ops.landing_delay(_landed(spark, data_dir))

@@ -15,6 +15,7 @@ from rillet.streaming.io import table_stream_source
 
 
 def rentals_by_station_stream(spark, data_dir):
+    """Running rental count per start station over the rental table as a stream."""
     use_utc(spark)
     return jobs.rentals_by_station_stream(
         spark, table_stream_source(data_dir, "rentals"), run_folder(spark, "rentals-stream")
@@ -22,24 +23,28 @@ def rentals_by_station_stream(spark, data_dir):
 
 
 def clean_text_stream(spark, data_dir):
+    """Every message routed by the text stream, with its output and reason."""
     return jobs.clean_text_stream(
         spark, table_stream_source(data_dir, "messages"), run_folder(spark, "text-stream")
     )
 
 
 def message_flow_metrics(spark, data_dir):
+    """Per-batch record counts observed at each stage of the text stream."""
     out = run_folder(spark, "text-stream")
     jobs.clean_text_stream(spark, table_stream_source(data_dir, "messages"), out)
     return jobs.flow_metrics(spark, out)
 
 
 def weather_stream(spark, data_dir):
+    """Latest published average text per station from the weather stream."""
     return jobs.weather_stream(
         spark, table_stream_source(data_dir, "weather_lines"), run_folder(spark, "weather-stream")
     )
 
 
 def click_stream(spark, data_dir):
+    """Latest published click count per user from the click stream."""
     use_utc(spark)
     return jobs.click_stream(
         spark, table_stream_source(data_dir, "click_records"), run_folder(spark, "click-stream")
@@ -47,6 +52,7 @@ def click_stream(spark, data_dir):
 
 
 def click_stream_global(spark, data_dir):
+    """Latest published total click count from the global click stream."""
     use_utc(spark)
     return jobs.click_stream(
         spark, table_stream_source(data_dir, "click_records"), run_folder(spark, "click-stream"),
@@ -55,12 +61,14 @@ def click_stream_global(spark, data_dir):
 
 
 def count_listener(spark, data_dir):
+    """Latest valid count per key kept by the count listener stream."""
     return jobs.count_listener(
         spark, table_stream_source(data_dir, "count_updates"), run_folder(spark, "count-listener")
     ).select("key", F.col("count").cast("bigint").alias("count"))
 
 
 def click_count_service(spark, data_dir):
+    """Latest-count table fed by the click stream's own changelog."""
     use_utc(spark)
     return jobs.click_count_service(
         spark, table_stream_source(data_dir, "click_records"), run_folder(spark, "click-service")
