@@ -8,6 +8,8 @@ output folder taken from the session's checkpoint root.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,13 +142,18 @@ def run_sales_etl(lines: DataFrame, landed: DataFrame, root: str) -> DataFrame:
     exists.  Returns revenue per city computed from the clean zone.
     """
     spark = lines.sparkSession
-    write_zone_csv(lines, f"{root}/raw", RAW_ZONE_COLUMNS)
     manifest = ops.landing_manifest(landed)
     manifest.write.mode("overwrite").parquet(f"{root}/manifest")
     ops.require_usable(spark.read.parquet(f"{root}/manifest"))
-    # One verdict per landed file, computed once and stored: the quarantine and
-    # the clean zone both read it.
-    ops.file_verdicts(lines, landed).write.mode("overwrite").parquet(f"{root}/verdicts")
+    # The raw zone and the file verdicts (one per landed file, stored so that the
+    # quarantine and the clean zone both read them) are independent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        raw = pool.submit(write_zone_csv, lines, f"{root}/raw", RAW_ZONE_COLUMNS)
+        verdicts_done = pool.submit(
+            lambda: ops.file_verdicts(lines, landed).write.mode("overwrite").parquet(f"{root}/verdicts")
+        )
+        raw.result()
+        verdicts_done.result()
     verdicts = spark.read.parquet(f"{root}/verdicts")
     verdicts.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine")
     write_clean_zone(ops.with_amount(lines, landed, verdicts), f"{root}/clean")
