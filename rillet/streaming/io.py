@@ -221,3 +221,64 @@ def write_snapshot(df: DataFrame, path: str, checkpoint: str, every: str | None
     """Store the whole aggregate after every micro-batch as ``path/batch_id=N``."""
     return start(df, batch_folder_writer(path), checkpoint, mode="complete", every=every,
                  state_partitions=state_partitions)
+
+
+# --- changelogs with periodic snapshots ---------------------------------------------
+COMPACTED = "_compacted"
+SNAPSHOT_COL = "upto"
+
+
+def _snapshots(spark: SparkSession, path: str) -> DataFrame | None:
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(f"{path}/{COMPACTED}")
+    except AnalysisException:
+        return None
+
+
+def current_table(spark: SparkSession, path: str, keys: list[str],
+                  upto: int | None = None) -> DataFrame:
+    """The table a changelog describes: each key's row from its latest batch.
+
+    Starts from the newest snapshot (``path/_compacted/upto=M``), when there
+    is one, and applies only the batches after it, so the data read does not
+    grow with the age of the stream.  ``upto`` limits the batches considered.
+    """
+    changes = read_batches(spark, path)
+    if upto is not None:
+        changes = changes.where(F.col(BATCH_COL) <= upto)
+    snapshots = _snapshots(spark, path)
+    if snapshots is not None and upto is not None:
+        snapshots = snapshots.where(F.col(SNAPSHOT_COL) <= upto)
+    newest = snapshots.agg(F.max(SNAPSHOT_COL)).first()[0] if snapshots is not None else None
+    if newest is None:
+        return latest_per_key(changes, keys)
+    base = (
+        snapshots.where(F.col(SNAPSHOT_COL) == newest)
+        .drop(SNAPSHOT_COL)
+        .withColumn(BATCH_COL, F.lit(newest).cast(changes.schema[BATCH_COL].dataType))
+    )
+    recent = changes.where(F.col(BATCH_COL) > newest)
+    return latest_per_key(base.unionByName(recent), keys)
+
+
+def changelog_writer(path: str, keys: list[str], compact_every: int = 100
+                     ) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function for update-mode outputs: changed rows per batch, plus snapshots.
+
+    Each micro-batch's changed rows go to ``path/batch_id=N`` (replaced on a
+    replay).  Every ``compact_every`` batches the current table is also
+    written to ``path/_compacted/upto=N``, from the previous snapshot and the
+    batches since, for ``current_table`` to start from.
+    """
+    write_changes = batch_folder_writer(path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_changes(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            spark = batch.sparkSession
+            current = current_table(spark, path, keys, upto=batch_id).drop(BATCH_COL)
+            current.write.mode("overwrite").parquet(f"{path}/{COMPACTED}/{SNAPSHOT_COL}={batch_id}")
+
+    return write

@@ -24,8 +24,8 @@ from rillet.operators import text as text_ops
 from rillet.operators import weather as weather_ops
 from rillet.sources.csv import read_csv_stream
 from rillet.streaming.io import (
-    BATCH_COL, batch_folder_writer, fan_out, last_batch, latest_per_key, read_batches, read_stream,
-    run_to_end, start, tap, write_snapshot,
+    BATCH_COL, batch_folder_writer, changelog_writer, current_table, fan_out, last_batch,
+    read_batches, read_stream, run_to_end, start, tap, write_snapshot,
 )
 
 KEYED_RECORDS = "seq bigint, key string, value string"
@@ -40,8 +40,10 @@ def rentals_by_station_stream(spark: SparkSession, source: str, out: str,
     """Running rental count per start station; the changed counts are written after each batch."""
     rentals = read_stream(spark, source, RAW_RENTALS, files_per_batch=files_per_batch)
     counts = rentals.groupBy("start_station").agg(F.count(F.lit(1)).alias("rental_count"))
-    run_to_end(start(counts, batch_folder_writer(f"{out}/changes"), f"{out}/_checkpoint", every=every))
-    return latest_per_key(read_batches(spark, f"{out}/changes"), ["start_station"])
+    changes = f"{out}/changes"
+    run_to_end(start(counts, changelog_writer(changes, ["start_station"]), f"{out}/_checkpoint",
+                     every=every))
+    return current_table(spark, changes, ["start_station"])
 
 
 # --- sensors --------------------------------------------------------------------------
@@ -204,10 +206,10 @@ def weather_stream(spark: SparkSession, source: str, out: str,
     )
     q_rejected = start(rejected, batch_folder_writer(f"{out}/rejected"),
                        f"{out}/_checkpoints/rejected", mode="append", every=every)
-    q_averages = start(published, batch_folder_writer(f"{out}/averages"),
+    q_averages = start(published, changelog_writer(f"{out}/averages", ["key"]),
                        f"{out}/_checkpoints/averages", mode="update", every=every)
     run_to_end(q_rejected, q_averages)
-    return latest_per_key(read_batches(spark, f"{out}/averages"), ["key"])
+    return current_table(spark, f"{out}/averages", ["key"])
 
 
 # --- clicks ---------------------------------------------------------------------------
@@ -222,8 +224,9 @@ def click_stream(spark: SparkSession, source: str, out: str, variant: str = "use
     records = read_stream(spark, source, CLICK_RECORDS, files_per_batch=files_per_batch)
     counts = clicks_ops.click_counts(records, variant, count_col="count")
     changelog = counts.select("key", clicks_ops.count_to_text(F.col("count")).alias("value"))
-    run_to_end(start(changelog, batch_folder_writer(f"{out}/changes"), f"{out}/_checkpoint", every=every))
-    return latest_per_key(read_batches(spark, f"{out}/changes"), ["key"])
+    changes = f"{out}/changes"
+    run_to_end(start(changelog, changelog_writer(changes, ["key"]), f"{out}/_checkpoint", every=every))
+    return current_table(spark, changes, ["key"])
 
 
 def count_listener(spark: SparkSession, source: str, out: str,
@@ -245,14 +248,15 @@ def listen(spark: SparkSession, updates: DataFrame, out: str, every: str | None
     latest = clicks_ops.latest_by_key(clicks_ops.parse_count_updates(updates))
     q_rejected = start(rejected, batch_folder_writer(f"{out}/rejected"),
                        f"{out}/_checkpoints/rejected", mode="append", every=every)
-    q_latest = start(latest, batch_folder_writer(f"{out}/latest"),
+    q_latest = start(latest, changelog_writer(f"{out}/latest", ["key"]),
                      f"{out}/_checkpoints/latest", mode="update", every=every)
     run_to_end(q_rejected, q_latest)
     return latest_table(spark, out)
 
 
 def latest_table(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, f"{out}/latest"), ["key"])
+    """The listener's current latest-count table."""
+    return current_table(spark, f"{out}/latest", ["key"])
 
 
 def click_count_service(spark: SparkSession, source: str, out: str,

@@ -276,3 +276,23 @@ def test_failing_query_stops_its_siblings(spark, scratch):
     with pytest.raises(Exception):
         run_to_end(continuous, failing)
     assert not continuous.isActive and not failing.isActive
+
+
+def test_changelog_snapshots_give_the_same_table(spark, scratch):
+    from rillet.streaming.io import changelog_writer, current_table, latest_per_key
+
+    path = os.path.join(scratch, "changes")
+    write = changelog_writer(path, ["key"], compact_every=2)
+    schema = "key string, value string"
+    # Made-up changed counts of five micro-batches; a NULL key is a key of its own.
+    batches = [[("a", "1"), ("b", "1")], [("a", "2")], [(None, "1"), ("c", "1")], [("b", "2")],
+               [("a", "3"), (None, "2")]]
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, schema), i)
+        write(spark.createDataFrame(rows, schema), i)  # a replay changes nothing
+    snaps = sorted(int(d.split("=")[1]) for d in os.listdir(os.path.join(path, "_compacted")))
+    assert snaps == [1, 3]
+    everything = latest_per_key(read_batches(spark, path), ["key"])
+    expected = sorted(map(tuple, everything.collect()), key=repr)
+    assert sorted(map(tuple, current_table(spark, path, ["key"]).collect()), key=repr) == expected
+    assert expected == sorted([("a", "3"), ("b", "2"), ("c", "1"), (None, "2")], key=repr)
