@@ -105,7 +105,8 @@ def parse_count_updates(updates: DataFrame) -> DataFrame:
 def rejected_count_updates(updates: DataFrame) -> DataFrame:
     """Updates the listener skips, with the first failing check."""
     parsed = with_parsed_count(updates)
-    with_reason = parsed.withColumn("reason", update_reason(F.col("key"), F.col("value"), F.col("count")))
+    reason = update_reason(F.col("key"), F.col("value"), F.col("count"))
+    with_reason = parsed.withColumn("reason", reason)
     return keep_rows(with_reason, F.col("reason").isNotNull(), ["seq", "key", "value", "reason"])
 
 

@@ -167,7 +167,8 @@ def run_sales_etl(lines: DataFrame, landed: DataFrame, root: str) -> DataFrame:
 
 def sales_etl(spark, data_dir):
     """The whole daily sales job; returns revenue per city."""
-    return run_sales_etl(_lines(spark, data_dir), _landed(spark, data_dir), run_folder(spark, "sales-etl"))
+    root = run_folder(spark, "sales-etl")
+    return run_sales_etl(_lines(spark, data_dir), _landed(spark, data_dir), root)
 
 
 def run_sales_breakdown(clean: DataFrame, root: str) -> DataFrame:
