@@ -118,3 +118,43 @@ def test_sales_number_typing(spark, values):
         assert same(d, ref_plain(v, r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", float)), (v, d)
         want = ref_plain(v, r"[+-]?\d+", int)
         assert i == (want if want is None or -2**63 <= want < 2**63 else None), (v, i)
+
+
+def java_is_whitespace(c: str) -> bool:
+    """Java's Character.isWhitespace for one code point."""
+    if c in "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f":
+        return True
+    return unicodedata.category(c) in ("Zs", "Zl", "Zp") and c not in "\xa0\u2007\u202f"
+
+
+def ref_clean_and_reason(raw):
+    t = java_trim("" if raw is None else raw)
+    t = re.sub(r"[ \t\n\x0b\f\r]+", " ", t).upper()
+    if all(java_is_whitespace(c) for c in t):
+        return t, "blank"
+    if sum(2 if ord(c) > 0xFFFF else 1 for c in t) > 100:
+        return t, "too_long"
+    if any(w in t for w in ("HACK", "SPAM", "XXX")):
+        return t, "forbidden"
+    return t, None
+
+
+# Letters, case pairs, white space of several kinds, controls, an emoji and forbidden
+# fragments; long runs push texts over the length limit.
+message_chars = st.sampled_from(list("ahkpsxAHKPSX ßé\t\n\x0b\r\x01\x7f") +
+                                ["\u00a0", "\u2003", "\u3000", "\u2007", "\U0001F600", "\ufb01"])
+messages = st.one_of(st.none(), st.lists(message_chars, max_size=120).map("".join),
+                     st.builds(lambda a, b: a + b, st.sampled_from(["spam", "hack", "xxx", ""]),
+                               st.text(alphabet="ab ", max_size=110)))
+
+
+@SETTINGS
+@given(st.lists(messages, min_size=40, max_size=40))
+def test_message_validation(spark, values):
+    from rillet.operators.text import validate_messages
+
+    df = spark.createDataFrame([(i, "k", v) for i, v in enumerate(values)],
+                               "seq bigint, key string, value string")
+    got = {r.seq: (r.value, r.reason) for r in validate_messages(df).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == ref_clean_and_reason(v), (v, got[i])
