@@ -61,3 +61,11 @@ def outcome_counts(validated: DataFrame) -> DataFrame:
     return validated.groupBy(F.coalesce(F.col("reason"), F.lit(VALID)).alias("outcome")).agg(
         F.count(F.lit(1)).alias("record_count")
     )
+
+
+def key_outcomes(validated: DataFrame) -> DataFrame:
+    """Per message key: records routed clean and to the dead-letter output."""
+    return validated.groupBy("key").agg(
+        F.count_if(F.col("reason").isNull()).alias("clean_count"),
+        F.count_if(F.col("reason").isNotNull()).alias("dead_letter_count"),
+    )

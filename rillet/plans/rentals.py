@@ -207,3 +207,8 @@ def station_flows(spark, data_dir):
 def weekly_station_revenue(spark, data_dir):
     """Rentals and revenue per start station and week."""
     return ops.weekly_station_revenue(typed_rentals(spark, data_dir))
+
+
+def station_balance(spark, data_dir):
+    """Departures, arrivals and net balance per station and UTC day."""
+    return ops.station_balance(typed_rentals(spark, data_dir))

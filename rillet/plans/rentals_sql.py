@@ -169,3 +169,14 @@ SELECT start_station, CAST(date_trunc('week', start_time) AS DATE) AS week_start
        CAST(round(sum(CAST(price AS DECIMAL(38,10))), 2) AS DOUBLE) AS revenue
 FROM typed GROUP BY 1, 2
 """)
+
+STATION_BALANCE_SQL = _typed("""
+, moves AS (
+  SELECT start_station AS station, CAST(start_time AS DATE) AS day, 1 AS dep, 0 AS arr FROM typed
+  UNION ALL
+  SELECT end_station, CAST(end_time AS DATE), 0, 1 FROM typed
+)
+SELECT station, day, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
+       CAST(sum(arr) - sum(dep) AS BIGINT) AS balance
+FROM moves GROUP BY station, day
+""")

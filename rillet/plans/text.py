@@ -44,3 +44,8 @@ def screen_with_blocklist(spark, data_dir):
     cleaned = ops.normalize_messages(_messages(spark, data_dir))
     words = read_table(spark, data_dir, "forbidden_words")
     return blocklist.screen_with_blocklist(cleaned, words).select("seq", "key", "value", "blocked")
+
+
+def message_key_outcomes(spark, data_dir):
+    """Clean and dead-letter record counts per message key, to find noisy senders."""
+    return ops.key_outcomes(ops.validate_messages(_messages(spark, data_dir)))

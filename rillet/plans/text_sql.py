@@ -70,3 +70,9 @@ CLEAN_TEXT_STREAM_SQL = CLEANED_CTE + """
 SELECT seq, key, value, CASE WHEN reason IS NULL THEN 'clean' ELSE 'dead_letter' END AS output, reason
 FROM validated
 """
+
+MESSAGE_KEY_OUTCOMES_SQL = CLEANED_CTE + """
+SELECT key, CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS clean_count,
+       CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS dead_letter_count
+FROM validated GROUP BY key
+"""
