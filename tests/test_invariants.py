@@ -78,3 +78,16 @@ def test_global_clicks_equal_user_clicks_plus_null_keys(spark, folder):
     null_keys = spark.read.parquet(f"{folder}/click_records.parquet").where(
         "key IS NULL AND value IS NOT NULL").count()
     assert total == per_user + null_keys
+
+
+def test_station_balance_counts_every_rental_twice(spark, folder):
+    n = rentals.rental_count(spark, folder).first()[0]
+    rows = rentals.station_balance(spark, folder).collect()
+    assert sum(r.departures for r in rows) == n == sum(r.arrivals for r in rows)
+    assert sum(r.balance for r in rows) == 0
+
+
+def test_key_outcomes_sum_to_messages(spark, folder):
+    rows = text.message_key_outcomes(spark, folder).collect()
+    n = spark.read.parquet(f"{folder}/messages.parquet").count()
+    assert sum(r.clean_count + r.dead_letter_count for r in rows) == n
