@@ -47,3 +47,8 @@ def sensor_readings_per_file(spark, data_dir):
 def sensor_unit_mismatch(spark, data_dir):
     """Readings whose unit does not fit the sensor kind."""
     return ops.unit_mismatches(_readings(spark, data_dir))
+
+
+def sensor_gaps(spark, data_dir):
+    """Per sensor, the longest time between consecutive readings, to spot silent sensors."""
+    return ops.longest_gaps(_readings(spark, data_dir))

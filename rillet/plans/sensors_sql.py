@@ -84,3 +84,13 @@ SELECT id, timestamp, capteur, valeur, unite, source_file, kind,
        array_to_string(expected, '|') AS expected_units
 FROM e WHERE expected IS NOT NULL AND (unite IS NULL OR NOT list_contains(expected, unite))
 """
+
+SENSOR_GAPS_SQL = """
+WITH t AS (
+  SELECT capteur, epoch_us(timestamp) AS t FROM sensor_readings WHERE timestamp IS NOT NULL
+), g AS (
+  SELECT capteur, t - lag(t) OVER (PARTITION BY capteur ORDER BY t) AS gap FROM t
+)
+SELECT capteur, CAST(count(*) AS BIGINT) AS reading_count, max(gap) / 1000000.0 AS max_gap_seconds
+FROM g GROUP BY capteur
+"""

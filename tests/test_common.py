@@ -43,3 +43,27 @@ def test_row_index_numbers_rows_null_first(spark, partitions):
     df = spark.createDataFrame([("b", 1), (None, 2), ("a", 3), ("c", 4)], "k string, v int")
     got = [(r.k, r.v, r["index"]) for r in row_index(df, "k", partitions=partitions).orderBy("index").collect()]
     assert got == [(None, 2, 0), ("a", 3, 1), ("b", 1, 2), ("c", 4, 3)]
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 23])
+def test_longest_gaps_with_a_hot_sensor(spark, partitions):
+    import datetime as dt
+
+    from rillet.operators.sensors import longest_gaps
+
+    rng = random.Random(7)
+    base = dt.datetime(2026, 1, 5)
+    # Made-up readings: one sensor with most of the rows, a rare one, a single one, NULLs.
+    rows = [("HOT", base + dt.timedelta(seconds=rng.randrange(0, 10**6))) for _ in range(3000)]
+    rows += [("RARE", base + dt.timedelta(seconds=s)) for s in (5, 5, 905, 300)]
+    rows += [("ONE", base), (None, base + dt.timedelta(seconds=40)), (None, base), ("HOT", None)]
+    df = spark.createDataFrame(rows, "capteur string, timestamp timestamp")
+    got = {r.capteur: (r.reading_count, r.max_gap_seconds)
+           for r in longest_gaps(df, partitions).collect()}
+    expected = {}
+    for sensor in {"HOT", "RARE", "ONE", None}:
+        times = sorted(t for c, t in rows if c == sensor and t is not None)
+        gaps = [(b - a).total_seconds() for a, b in zip(times, times[1:])]
+        expected[sensor] = (len(times), max(gaps) if gaps else None)
+    assert got == expected
+    assert got["RARE"] == (4, 605.0)
