@@ -25,10 +25,15 @@ def row_index(df: DataFrame, col: str, index_col: str = "index",
 
     Rows are range-partitioned and sorted; each partition numbers its own
     rows, and partition offsets come from a table with one row per
-    partition.  No step gathers all rows into one task.
+    partition.  No step gathers all rows into one task.  Range boundaries
+    come from a sample, so the partitioned rows are checkpointed once and
+    both the numbering and the offsets read the same assignment.
     """
     from pyspark.sql import Window
 
+    from rillet.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, F.col(col).asc_nulls_first()).withColumn(
         "_part", F.spark_partition_id()
@@ -36,7 +41,7 @@ def row_index(df: DataFrame, col: str, index_col: str = "index",
     local = ranged.withColumn(
         "_local",
         F.row_number().over(Window.partitionBy("_part").orderBy(F.col(col).asc_nulls_first())) - 1,
-    )
+    ).checkpoint()
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

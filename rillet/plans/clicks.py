@@ -80,3 +80,8 @@ def count_snapshot_json(spark, data_dir):
 def click_counts_by_day(spark, data_dir):
     """Clicks per user and UTC day: each user's daily activity."""
     return ops.clicks_by_user_day(_clicks(spark, data_dir))
+
+
+def late_click_share(spark, data_dir):
+    """Per UTC day, click records more than an hour behind earlier arrivals, and their share."""
+    return ops.late_share_by_day(_clicks(spark, data_dir))

@@ -106,3 +106,15 @@ CLICK_COUNTS_BY_DAY_SQL = """
 SELECT key, CAST(ts AS DATE) AS click_date, CAST(count(*) AS BIGINT) AS click_count
 FROM click_records WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY 1, 2
 """
+
+LATE_CLICK_SHARE_SQL = """
+WITH seen AS (
+  SELECT seq, CAST(ts AS DATE) AS day, epoch_us(ts) AS t,
+         max(epoch_us(ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM click_records
+)
+SELECT day, CAST(count(*) AS BIGINT) AS record_count,
+       CAST(count(*) FILTER (WHERE t < m - 3600000000) AS BIGINT) AS late_count,
+       count(*) FILTER (WHERE t < m - 3600000000) / count(*) AS late_share
+FROM seen GROUP BY day
+"""

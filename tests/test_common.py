@@ -67,3 +67,14 @@ def test_longest_gaps_with_a_hot_sensor(spark, partitions):
         expected[sensor] = (len(times), max(gaps) if gaps else None)
     assert got == expected
     assert got["RARE"] == (4, 605.0)
+
+
+def test_row_index_on_many_rows_is_a_permutation(spark):
+    from rillet.operators.common import row_index
+
+    # Enough rows that range boundaries come from a real sample, not from every row.
+    df = spark.range(0, 200_000).selectExpr("cast(id * 7919 % 200003 as string) as k")
+    got = row_index(df, "k", partitions=16).select("k", "index")
+    ordered = sorted(r.k for r in df.collect())
+    numbered = {r.k: r["index"] for r in got.collect()}
+    assert [numbered[k] for k in ordered] == list(range(len(ordered)))
