@@ -283,3 +283,43 @@ def station_balance(rentals: DataFrame) -> DataFrame:
         F.sum("arr").cast("bigint").alias("arrivals"),
         (F.sum("arr") - F.sum("dep")).cast("bigint").alias("balance"),
     )
+
+
+def bike_idle_time(rentals: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Per bike: rentals with a start time, and the longest idle time in minutes.
+
+    Idle time is the next rental's start minus this rental's end, rentals of
+    a bike ordered by start time (then end time, then id).  Rentals are
+    range-partitioned by bike and time, so a bike with a large share of the
+    rows spans several partitions; gaps inside a partition come from a
+    window, gaps across partitions from per-partition summaries stitched in
+    order.
+    """
+    from pyspark.sql import Window
+
+    spark = rentals.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col("s"), F.col("e").asc_nulls_first(), F.col("rental_id").asc_nulls_first()]
+    timed = rentals.where(F.col("start_time").isNotNull()).select(
+        "bike_id", "rental_id", F.unix_micros("start_time").alias("s"),
+        F.unix_micros("end_time").alias("e"),
+    )
+    ranged = timed.repartitionByRange(n, F.col("bike_id").asc_nulls_first(), *order).withColumn(
+        "_part", F.spark_partition_id()
+    )
+    inside = Window.partitionBy("_part", "bike_id").orderBy(*order)
+    stepped = ranged.withColumn("idle", F.col("s") - F.lag("e").over(inside)).withColumn(
+        "_rank", F.row_number().over(inside)
+    )
+    pieces = stepped.groupBy("_part", "bike_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min_by("s", "_rank").alias("first_s"),
+        F.max_by("e", "_rank").alias("last_e"),
+        F.max("idle").alias("inner_idle"),
+    )
+    across = Window.partitionBy("bike_id").orderBy("_part")
+    stitched = pieces.withColumn("edge_idle", F.col("first_s") - F.lag("last_e").over(across))
+    return stitched.groupBy("bike_id").agg(
+        F.sum("n").cast("bigint").alias("rental_count"),
+        (F.greatest(F.max("inner_idle"), F.max("edge_idle")) / 60_000_000).alias("max_idle_minutes"),
+    )

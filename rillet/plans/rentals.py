@@ -212,3 +212,8 @@ def weekly_station_revenue(spark, data_dir):
 def station_balance(spark, data_dir):
     """Departures, arrivals and net balance per station and UTC day."""
     return ops.station_balance(typed_rentals(spark, data_dir))
+
+
+def bike_idle_time(spark, data_dir):
+    """Per bike, the longest time between a return and its next rental, to find unused bikes."""
+    return ops.bike_idle_time(typed_rentals(spark, data_dir))
