@@ -78,3 +78,32 @@ def test_row_index_on_many_rows_is_a_permutation(spark):
     ordered = sorted(r.k for r in df.collect())
     numbered = {r.k: r["index"] for r in got.collect()}
     assert [numbered[k] for k in ordered] == list(range(len(ordered)))
+
+
+@pytest.mark.parametrize("partitions", [1, 6, 19])
+def test_bike_idle_time_with_a_hot_bike(spark, partitions):
+    import datetime as dt
+
+    from rillet.operators.rentals import bike_idle_time
+
+    rng = random.Random(11)
+    base = dt.datetime(2026, 1, 5)
+    # Made-up rentals: one bike with most of them, two others, missing times.
+    rows = []
+    for i in range(2000):
+        bike = "BK-1" if i % 10 else rng.choice(["BK-2", "BK-3"])
+        start = base + dt.timedelta(minutes=rng.randrange(0, 500000))
+        end = start + dt.timedelta(minutes=rng.randrange(1, 90))
+        rows.append((i, bike, start, end))
+    rows += [(5000, "BK-2", None, base), (5001, "BK-3", base, None), (5002, "BK-4", base, base)]
+    df = spark.createDataFrame(rows, "rental_id int, bike_id string, start_time timestamp, end_time timestamp")
+    got = {r.bike_id: (r.rental_count, r.max_idle_minutes)
+           for r in bike_idle_time(df, partitions).collect()}
+    expected = {}
+    for bike in {"BK-1", "BK-2", "BK-3", "BK-4"}:
+        mine = sorted((s, e if e is not None else dt.datetime.min, i, e) for i, b, s, e in rows
+                      if b == bike and s is not None)
+        idles = [(nxt[0] - cur[3]).total_seconds() / 60 for cur, nxt in zip(mine, mine[1:])
+                 if cur[3] is not None]
+        expected[bike] = (len(mine), max(idles) if idles else None)
+    assert got == expected
