@@ -206,3 +206,13 @@ def landing_delay(landed: DataFrame) -> DataFrame:
         landed_date.alias("landed_date"),
         F.datediff(landed_date, file_date).alias("delay_days"),
     )
+
+
+def daily_revenue(clean: DataFrame) -> DataFrame:
+    """Accepted lines and unrounded revenue per day taken from the daily file's name."""
+    day_text = F.regexp_extract("file_name", FILE_DATE_PATTERN, 1)
+    day = F.try_to_timestamp(day_text, F.lit("yyyy-MM-dd")).cast("date")
+    return clean.groupBy(day.alias("sales_date")).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        money_sum(F.col("montant")).alias("revenue"),
+    )

@@ -200,3 +200,8 @@ def sales_breakdown(spark, data_dir):
 def landing_delay(spark, data_dir):
     """Per landed file, the day in its name, the day it landed and the delay."""
     return ops.landing_delay(_landed(spark, data_dir))
+
+
+def daily_sales_revenue(spark, data_dir):
+    """Accepted lines and revenue per day of the daily files, the sales trend over time."""
+    return ops.daily_revenue(_clean(spark, data_dir))

@@ -83,3 +83,9 @@ SELECT file_name,
             AS DATE) AS INTEGER) AS delay_days
 FROM landed_files
 """
+
+DAILY_SALES_REVENUE_SQL = VERDICTS_CTE + f"""
+SELECT TRY_CAST(regexp_extract(file_name, '_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})_', 1) AS DATE) AS sales_date,
+       CAST(count(*) AS BIGINT) AS line_count, {_MONEY} AS revenue
+FROM clean GROUP BY 1
+"""

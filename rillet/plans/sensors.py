@@ -52,3 +52,8 @@ def sensor_unit_mismatch(spark, data_dir):
 def sensor_gaps(spark, data_dir):
     """Per sensor, the longest time between consecutive readings, to spot silent sensors."""
     return ops.longest_gaps(_readings(spark, data_dir))
+
+
+def sensor_hourly_profile(spark, data_dir):
+    """Readings and mean, minimum, maximum value per sensor kind and UTC hour of day."""
+    return ops.hourly_profile(_readings(spark, data_dir))

@@ -94,3 +94,10 @@ WITH t AS (
 SELECT capteur, CAST(count(*) AS BIGINT) AS reading_count, max(gap) / 1000000.0 AS max_gap_seconds
 FROM g GROUP BY capteur
 """
+
+SENSOR_HOURLY_PROFILE_SQL = """
+SELECT split_part(capteur, '_', 2) AS kind, CAST(hour(timestamp) AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS reading_count, avg(valeur) AS mean_value,
+       min(valeur) AS min_value, max(valeur) AS max_value
+FROM sensor_readings GROUP BY 1, 2
+"""
