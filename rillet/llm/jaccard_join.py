@@ -16,13 +16,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.tables import column, components, match_ids, stored
 from rillet.llm.words import NOT_SPACE, mix, shingles, split_words, text_chunks
 
 BITMAP = [f"bits{k}" for k in range(8)]
+LARGE_SET, WIDE_BITS = 1_000, 8_192
 FLUSH = 16_000_000
 
 
@@ -117,8 +118,19 @@ def signatures(found: np.ndarray, common: np.ndarray, rank: np.ndarray, percent:
     return np.concatenate(keys)
 
 
+def parity(found: np.ndarray, bits: int) -> np.ndarray:
+    """Which of ``bits`` positions an odd number of shingles fall on, as longs."""
+    odd = np.bincount((found % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def index_documents(docs: DataFrame, n: int, percent: int, max_frequent: int) -> DataFrame:
-    """Per document: set size, set name, index keys, and a 512-bit parity map of the set."""
+    """Per document: set size, set name, index keys, and parity maps of the set.
+
+    A parity map tells for each bit whether an odd number of shingles fall on
+    it.  All sets have 512 bits; large ones, which would flood those, also a
+    wide map.
+    """
     common, rank = frequent_shingles(docs, n, max_frequent)
     shared = docs.sparkSession.sparkContext.broadcast((common, rank))
 
@@ -126,13 +138,13 @@ def index_documents(docs: DataFrame, n: int, percent: int, max_frequent: int) ->
         common, rank = shared.value
         for batch in batches:
             ids = column(batch, "doc_id")
-            rows, size, name, bits, keys = [], [], [], [], []
+            rows, size, name, bits, wide, keys = [], [], [], [], [], []
             for row, found in document_sets(column(batch, "text"), n):
                 rows.append(row)
                 size.append(len(found))
                 name.append(int(mix(found).sum(dtype=np.uint64).view(np.int64)) if len(found) else None)
-                odd = np.bincount((found >> np.uint64(55)).astype(np.int64), minlength=512) & 1
-                bits.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                bits.append(parity(found, 512))
+                wide.append(parity(found, WIDE_BITS) if len(found) > LARGE_SET else None)
                 keys.append(signatures(found, common, rank, percent).view(np.int64))
             if not rows:
                 continue
@@ -140,26 +152,36 @@ def index_documents(docs: DataFrame, n: int, percent: int, max_frequent: int) ->
             offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(size, pa.int64()), pa.array(name, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys)))]
-                + [pa.array(bits[:, k]) for k in range(8)],
-                ["doc_id", "n_shingles", "node", "keys", *BITMAP])
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys))),
+                 pa.array(wide, pa.list_(pa.int64()))] + [pa.array(bits[:, k]) for k in range(8)],
+                ["doc_id", "n_shingles", "node", "keys", "wide", *BITMAP])
 
-    schema = "doc_id long, n_shingles long, node long, keys array<long>, " + \
+    schema = "doc_id long, n_shingles long, node long, keys array<long>, wide array<long>, " + \
         ", ".join(f"{b} long" for b in BITMAP)
     return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, schema), "sets")
 
 
+def within(differing: Column, a: Column, b: Column, percent: int) -> Column:
+    """Whether sets of sizes ``a`` and ``b`` with so many differing shingles can be similar."""
+    return differing * (100 + percent) <= (a + b) * (100 - percent)
+
+
 def may_be_similar(percent: int) -> Column:
-    """No similar pair fails this: sizes fit, and differing parity bits stay below the allowed difference."""
+    """No similar pair fails this: the sizes fit, and every differing parity bit is a differing shingle."""
     a, b = F.col("a.n_shingles"), F.col("b.n_shingles")
     differing = sum((F.bit_count(F.col(f"a.{k}").bitwiseXOR(F.col(f"b.{k}"))) for k in BITMAP), F.lit(0))
-    return ((percent * F.greatest(a, b) <= 100 * F.least(a, b))
-            & (differing * (100 + percent) <= (a + b) * (100 - percent)))
+    return (percent * F.greatest(a, b) <= 100 * F.least(a, b)) & within(differing, a, b, percent)
 
 
 def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set names whose sets are similar, counted on whole sets."""
-    pairs = stored(pairs.distinct(), "candidates")
+    large = sets.where("wide IS NOT NULL").select("node", "n_shingles", "wide").dropDuplicates(["node"])
+    differing = F.aggregate(F.zip_with("l.wide", "r.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda total, x: total + x)
+    pairs = (pairs.distinct().alias("p").join(large.alias("l"), F.col("p.a") == F.col("l.node"), "left")
+             .join(large.alias("r"), F.col("p.b") == F.col("r.node"), "left"))
+    pairs = stored(pairs.where(differing.isNull() | within(differing, F.col("l.n_shingles"), F.col("r.n_shingles"), percent))
+                   .select("p.a", "p.b"), "candidates")
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     chosen = stored(sets.select("node", "doc_id").join(nodes, "node", "left_semi")
                     .groupBy("node").agg(F.min("doc_id").alias("doc_id")), "candidate-texts")
@@ -206,11 +228,12 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, max_frequent:
         raise ValueError("percent must be between 51 and 100")
     sets = index_documents(docs, n, percent, max_frequent)
     once = sets.where("node IS NOT NULL").dropDuplicates(["node"])
-    keyed = once.select("node", F.explode(F.array_distinct("keys")).alias("key"))
-    hub = F.min_by("node", F.xxhash64("node", "key"))
-    groups = keyed.groupBy("key").agg(F.count("*").alias("members"), hub.alias("hub")).where("members > 1")
     facts = once.select("node", "n_shingles", *BITMAP)
-    members = stored(keyed.join(groups, "key").join(facts, "node"), "shared-keys")
+    sharing = Window.partitionBy("key")
+    keyed = once.select("node", F.explode(F.array_distinct("keys")).alias("key"))
+    shared = keyed.select("key", "node", F.count("*").over(sharing).alias("members"), F.min(
+        F.struct(F.xxhash64("node", "key"), "node")).over(sharing)["node"].alias("hub")).where("members > 1")
+    members = stored(shared.drop("members").join(facts, "node"), "shared-keys")
 
     spokes = members.where("node <> hub").select("node", "hub").distinct().alias("s")
     stars = (spokes.join(facts.alias("a"), F.col("s.node") == F.col("a.node"))

@@ -99,10 +99,9 @@ def scan(docs: DataFrame, rules: list[Rule] | None = None, ledger: str | None =
         F.flatten(F.collect_list(wanted)).alias("findings"))
     ordered = F.array_sort(F.transform(F.coalesce("f.findings", F.array().cast(f"array<{FINDING}>")), lambda f: F.struct(
         f["start"].alias("start"), kinds[f["kind"]].alias("rank"), f["kind"].alias("kind"), f["end"].alias("end"))))
-    kept = [F.col(f"d.`{c}`") for c in docs.columns if c != "findings"]
-    return docs.alias("d").join(
-        found.alias("f"), F.sha2(F.coalesce("d.text", F.lit("")), 256) == F.col("f.digest"), "left"
-    ).select(*kept, ordered.alias("findings"))
+    kept = [c for c in docs.columns if c != "findings"]
+    rows = docs.select(F.struct(*kept).alias("row"), F.sha2(text, 256).alias("digest"))
+    return rows.alias("d").join(found.alias("f"), "digest", "left").select("d.row.*", ordered.alias("findings"))
 
 
 def described(findings: Column) -> Column:

@@ -62,7 +62,7 @@ def count_tokens(docs: DataFrame, model: str, cache: str | None = None) -> DataF
     # Two runs may have added the same miss; equal digests have equal counts.
     counts = spark.read.schema(CACHE).parquet(cache).where(F.col("version") == version).groupBy("digest").agg(
         F.max("n_tokens").alias("n_tokens"))
-    kept = [F.col(f"d.`{c}`") for c in docs.columns if c not in ("n_bytes", "n_tokens")]
-    content = F.coalesce("d.text", F.lit(""))
-    return docs.alias("d").join(counts.alias("c"), F.sha2(content, 256) == F.col("c.digest")).select(
-        *kept, F.octet_length(content).cast("long").alias("n_bytes"), F.col("c.n_tokens"))
+    kept = [c for c in docs.columns if c not in ("n_bytes", "n_tokens")]
+    rows = docs.select(F.struct(*kept).alias("row"), F.sha2(text, 256).alias("digest"),
+                       F.octet_length(text).cast("long").alias("n_bytes"))
+    return rows.join(counts, "digest").select("row.*", "n_bytes", "n_tokens")

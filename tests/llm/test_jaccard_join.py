@@ -47,6 +47,13 @@ def invented_corpus(seed):
             texts.append(" ".join(copy))
     for _ in range(25):
         texts.append(passage + " " + " ".join(word() for _ in range(rng.randrange(9))))
+    for _ in range(3):
+        long = [word() + str(i % 700) for i in range(1500)]
+        for edits in (0, 30, 90):
+            copy = list(long)
+            for _ in range(edits):
+                copy[rng.randrange(len(copy))] = word()
+            texts.append(" ".join(copy))
     texts += [texts[-1], texts[20]]
     rng.shuffle(texts)
     return [(7 * i, t) for i, t in enumerate(texts)]
