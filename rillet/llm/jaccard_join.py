@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rillet.llm.tables import column, components, match_ids, stored
 from rillet.llm.words import NOT_SPACE, mix, shingles, split_words, text_chunks
 
-BITMAP = [f"bits{k}" for k in range(8)]
+BITMAP = [f"bits{k}" for k in range(16)]
 LARGE_SET, WIDE_BITS = 1_000, 8_192
 FLUSH = 16_000_000
 
@@ -72,8 +72,8 @@ def frequent_shingles(docs: DataFrame, n: int, limit: int) -> tuple[np.ndarray,
     common = counts.where(F.col("shingle").isNotNull() & (F.col("n") >= least)).toArrow()
     hashes = common["shingle"].to_numpy().view(np.uint64)
     order = np.lexsort((hashes, common["n"].to_numpy()))
-    rank = np.empty(len(hashes), np.int64)
-    rank[order] = np.arange(len(hashes))
+    rank = np.empty(len(hashes), np.int32)
+    rank[order] = np.arange(len(hashes), dtype=np.int32)
     by_hash = np.argsort(hashes)
     return hashes[by_hash], rank[by_hash]
 
@@ -128,7 +128,7 @@ def index_documents(docs: DataFrame, n: int, percent: int, max_frequent: int) ->
     """Per document: set size, set name, index keys, and parity maps of the set.
 
     A parity map tells for each bit whether an odd number of shingles fall on
-    it.  All sets have 512 bits; large ones, which would flood those, also a
+    it.  All sets have 1024 bits; large ones, which would flood those, also a
     wide map.
     """
     common, rank = frequent_shingles(docs, n, max_frequent)
@@ -143,7 +143,7 @@ def index_documents(docs: DataFrame, n: int, percent: int, max_frequent: int) ->
                 rows.append(row)
                 size.append(len(found))
                 name.append(int(mix(found).sum(dtype=np.uint64).view(np.int64)) if len(found) else None)
-                bits.append(parity(found, 512))
+                bits.append(parity(found, 1024))
                 wide.append(parity(found, WIDE_BITS) if len(found) > LARGE_SET else None)
                 keys.append(signatures(found, common, rank, percent).view(np.int64))
             if not rows:
@@ -153,7 +153,7 @@ def index_documents(docs: DataFrame, n: int, percent: int, max_frequent: int) ->
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(size, pa.int64()), pa.array(name, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys))),
-                 pa.array(wide, pa.list_(pa.int64()))] + [pa.array(bits[:, k]) for k in range(8)],
+                 pa.array(wide, pa.list_(pa.int64()))] + [pa.array(bits[:, k]) for k in range(16)],
                 ["doc_id", "n_shingles", "node", "keys", "wide", *BITMAP])
 
     schema = "doc_id long, n_shingles long, node long, keys array<long>, wide array<long>, " + \
@@ -208,7 +208,7 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, percent
     return stored(both.where(100 * shared >= percent * union).select("a", "b"), "similar")
 
 
-def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, max_frequent: int = 1 << 20) -> DataFrame:
+def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, max_frequent: int = 1 << 21) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
@@ -220,20 +220,21 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, max_frequent:
     and repeated ids always share a group; an empty table gives no rows.
     ``percent`` is 51 to 100.
 
-    Members of a group are first compared with one varying member per key;
-    the remaining pairs are looked at only between groups that are still
+    Sets that share a key are first compared with one of them, the most copied
+    text; the remaining pairs are looked at only between groups that are still
     apart, so thousands of near copies do not produce all their pairs.
     """
     if not 51 <= percent <= 100:
         raise ValueError("percent must be between 51 and 100")
     sets = index_documents(docs, n, percent, max_frequent)
-    once = sets.where("node IS NOT NULL").dropDuplicates(["node"])
-    facts = once.select("node", "n_shingles", *BITMAP)
+    named = sets.where("node IS NOT NULL")
+    facts = named.select("node", "n_shingles", *BITMAP).dropDuplicates(["node"])
+    once = named.groupBy("node").agg(F.first("keys").alias("keys"), F.count("*").alias("copies"))
+    keyed = once.select("node", "copies", F.explode(F.array_distinct("keys")).alias("key"))
     sharing = Window.partitionBy("key")
-    keyed = once.select("node", F.explode(F.array_distinct("keys")).alias("key"))
-    shared = keyed.select("key", "node", F.count("*").over(sharing).alias("members"), F.min(
-        F.struct(F.xxhash64("node", "key"), "node")).over(sharing)["node"].alias("hub")).where("members > 1")
-    members = stored(shared.drop("members").join(facts, "node"), "shared-keys")
+    shared = keyed.select("key", "node", F.count("*").over(sharing).alias("members"), F.max(
+        F.struct("copies", F.xxhash64("node", "key"), "node")).over(sharing)["node"].alias("hub"))
+    members = stored(shared.where("members > 1").drop("members"), "shared-keys")
 
     spokes = members.where("node <> hub").select("node", "hub").distinct().alias("s")
     stars = (spokes.join(facts.alias("a"), F.col("s.node") == F.col("a.node"))
@@ -243,7 +244,8 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, max_frequent:
     merged = members.join(components(first), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     apart = merged.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rest = stored(merged.join(apart.where("low <> high").select("key"), "key", "left_semi"), "open-keys")
+    rest = (merged.join(apart.where("low <> high").select("key"), "key", "left_semi")
+            .select("key", "node", "component").join(facts, "node"))
     pairs = rest.alias("a").join(
         rest.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
         & (F.col("a.component") != F.col("b.component")) & may_be_similar(percent))
