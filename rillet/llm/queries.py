@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm import (
-    jaccard_join, knn_join, packing, phrase_index, records, secrets, token_counts, toxicity,
+    jaccard_join, katz, knn_join, packing, phrase_index, records, secrets, token_counts, toxicity,
 )
 from rillet.llm.encoder import tokenizer_file
 from rillet.session import run_folder
@@ -31,6 +31,12 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         secrets.described(F.col("findings")).alias("spans"))
 
 
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a language model trained on six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return katz.score_documents(docs, fold("doc_id", 7) == 2)
+
+
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from labels outside the held-out fold."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
