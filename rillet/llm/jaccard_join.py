@@ -24,7 +24,7 @@ from rillet.llm.words import NOT_SPACE, mix, shingles, split_words, text_chunks
 
 BITMAP = [f"bits{k}" for k in range(16)]
 LARGE_SET, WIDE_BITS = 1_000, 8_192
-FLUSH = 16_000_000
+FLUSH = 4_000_000
 
 
 def document_sets(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from rillet.llm.tables import column, stored
 from rillet.llm.words import NOT_SPACE, mix, split_words, text_chunks
 
-CHUNK_BYTES = 12 << 20
-PAIRS_PER_PARTITION = 4_000_000
+CHUNK_BYTES = 6 << 20
+PAIRS_PER_PARTITION = 2_000_000
 RELIABLE = 5
 #: The end of a text; also the history of the next text's first word.
 END = np.uint64(1)
@@ -36,13 +36,15 @@ SUMS = "chunk long, sums binary, doc_ids array<long>, facts binary"
 
 
 def packed(values: np.ndarray, width: int) -> bytes:
-    """Whole numbers as ``width`` rows of bytes, lowest first; the mostly empty high rows compress well."""
-    return np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    """Whole numbers as ``width`` rows of bytes, lowest first, compressed: the high rows are mostly empty."""
+    rows = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(rows, "zstd", asbytes=True)
 
 
 def unpacked(data: bytes, width: int) -> np.ndarray:
-    rows = np.frombuffer(data, np.uint8).reshape(width, -1)
-    out = np.zeros((rows.shape[1], 8), np.uint8)
+    size = int.from_bytes(data[:8], "little")
+    rows = np.frombuffer(pa.decompress(data[8:], size * width, "zstd"), np.uint8).reshape(width, size)
+    out = np.zeros((size, 8), np.uint8)
     out[:, :width] = rows.T
     return out.view("<u8").ravel()
 

@@ -20,6 +20,7 @@ from rillet.llm.tables import column, stored
 from rillet.llm.words import ALNUM, split_words, text_chunks
 
 BLOCK_CHARS = 64_000_000
+SEGMENT_BYTES = 3 << 20
 INDEX = ("segment long, doc_ids array<long>, bounds binary, terms binary, counts binary, "
          "positions binary")
 
@@ -35,7 +36,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     def index(batches):
         for batch in batches:
             ids = column(batch, "doc_id")
-            for part in text_chunks(column(batch, "text")):
+            for part in text_chunks(column(batch, "text"), SEGMENT_BYTES):
                 words = split_words(part, ALNUM)
                 order = np.argsort(words.hashes, kind="stable").astype(np.int32)
                 terms, counts = np.unique(words.hashes, return_counts=True)
