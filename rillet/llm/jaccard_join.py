@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.llm.tables import column, components, match_ids, stored
+from rillet.llm.tables import column, components, limit_batches, match_ids, stored
 from rillet.llm.words import NOT_SPACE, mix, shingles, split_words, text_chunks
 
 BITMAP = [f"bits{k}" for k in range(16)]
@@ -226,6 +226,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, max_frequent:
     """
     if not 51 <= percent <= 100:
         raise ValueError("percent must be between 51 and 100")
+    limit_batches(docs.sparkSession)
     sets = index_documents(docs, n, percent, max_frequent)
     named = sets.where("node IS NOT NULL")
     facts = named.select("node", "n_shingles", *BITMAP).dropDuplicates(["node"])

@@ -19,11 +19,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.tables import column, stored
+from rillet.llm.tables import column, limit_batches, stored
 from rillet.llm.words import NOT_SPACE, mix, split_words, text_chunks
 
-CHUNK_BYTES = 6 << 20
-PAIRS_PER_PARTITION = 2_000_000
+CHUNK_BYTES = 12 << 20
+PAIRS_PER_PARTITION = 1_500_000
 RELIABLE = 5
 #: The end of a text; also the history of the next text's first word.
 END = np.uint64(1)
@@ -106,6 +106,7 @@ def code_corpus(docs: DataFrame, held_out: Column) -> DataFrame:
                 ], [c.split()[0] for c in CHUNKS.split(", ")])
                 chunk += 1
 
+    limit_batches(docs.sparkSession, 4_000)
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     return stored(rows.mapInArrow(code, CHUNKS), "coded-corpus")
 
@@ -113,7 +114,8 @@ def code_corpus(docs: DataFrame, held_out: Column) -> DataFrame:
 def training(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of a chunk: token numbers, the document of each token, the first token of each, and which documents train."""
     bounds = unpacked(row["bounds"], 4).astype(np.int64)
-    return (unpacked(row["tokens"], 4).astype(np.int64), np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)),
+    return (unpacked(row["tokens"], 4).astype(np.int32),
+            np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds)),
             bounds[:-1], ~np.array(row["held_out"], bool))
 
 
@@ -165,6 +167,7 @@ def pair_requests(row: dict, replies: list[dict], words: int, pairs: int, model:
     pair = rank[history] * len(names) + tokens
     order = np.argsort(pair, kind="stable")
     pair, doc_of = pair[order], doc[order]
+    del order, history
     begin = np.flatnonzero(np.diff(pair, prepend=-1))
     repeats = np.diff(begin, append=len(pair))
     past, word = by_owner[pair[begin] // len(names)], pair[begin] % len(names)
@@ -180,7 +183,7 @@ def pair_requests(row: dict, replies: list[dict], words: int, pairs: int, model:
     for k in range(pairs):
         g, p, o = (slice(c[k], c[k + 1]) for c in (group_cut, pair_cut, place_cut))
         out.append({
-            "bucket": k, "chunk": row["chunk"], "histories": names[past[group[g]]].tobytes(), "seen": packed(counts[past[group[g]]], 8),
+            "bucket": k, "chunk": row["chunk"], "histories": packed(names[past[group[g]]], 6), "seen": packed(counts[past[group[g]]], 8),
             "followers": packed(followers[g], 4), "words": packed(names[word[p]], 5), "word_counts": packed(counts[word[p]], 8),
             "repeats": packed(repeats[p], 4), "places": packed(doc_of[o], 4), "train": np.packbits(train).tobytes(),
             "doc_ids": None if k else row["doc_ids"], "facts": None if k else facts.tobytes()})
@@ -189,7 +192,7 @@ def pair_requests(row: dict, replies: list[dict], words: int, pairs: int, model:
 
 def evaluate(rows: list[dict], model: Unigrams) -> list[np.ndarray]:
     """For each chunk's pairs: log10 probability of the word after its history."""
-    names = [np.frombuffer(r["histories"], np.uint64) for r in rows]
+    names = [unpacked(r["histories"], 6) for r in rows]
     followers = np.concatenate([unpacked(r["followers"], 4) for r in rows]).astype(np.int64)
     _, which, past = np.unique(np.concatenate(names), return_index=True, return_inverse=True)
     seen = np.concatenate([unpacked(r["seen"], 8) for r in rows]).astype(np.int64)[which]

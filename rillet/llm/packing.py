@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.encoder import word_encoder
-from rillet.llm.tables import column
+from rillet.llm.tables import column, limit_batches
 from rillet.llm.words import text_chunks
 
 WAITING = 256
@@ -176,5 +176,6 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits()
         if rows:
             yield flush()
 
+    limit_batches(docs.sparkSession)
     lead = [F.col(prompt).alias("prompt")] if prompt else []
     return docs.select(F.col("doc_id").cast("long"), "text", *lead).mapInArrow(run, PIECES)

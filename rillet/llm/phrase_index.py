@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.tables import column, stored
+from rillet.llm.tables import column, limit_batches, stored
 from rillet.llm.words import ALNUM, split_words, text_chunks
 
 BLOCK_CHARS = 64_000_000
-SEGMENT_BYTES = 3 << 20
+SEGMENT_BYTES = 1 << 20
+SEGMENTS_AT_ONCE = 16
 INDEX = ("segment long, doc_ids array<long>, bounds binary, terms binary, counts binary, "
          "positions binary")
 
@@ -48,6 +49,7 @@ def build_index(docs: DataFrame) -> DataFrame:
                     ("segment", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("bounds", pa.binary()),
                     ("terms", pa.binary()), ("counts", pa.binary()), ("positions", pa.binary())]))
 
+    limit_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, INDEX)
     return stored(rows.withColumn("segment", F.monotonically_increasing_id()), "phrase-index")
 
@@ -150,7 +152,8 @@ def find_phrases(index: DataFrame, items: DataFrame, n: int = 10, slack: int = 0
             phrases, owner, names = shared.value
             length = (phrases != 0).sum(axis=1)
             for batch in batches:
-                for row in batch.to_pylist():
+                for k in range(len(batch)):
+                    row = batch.slice(k, 1).to_pylist()[0]
                     bounds = np.frombuffer(row["bounds"], np.int32)
                     which, doc, start = occurrences(
                         np.frombuffer(row["terms"], np.uint64), np.frombuffer(row["counts"], np.int32),
@@ -174,6 +177,9 @@ def find_phrases(index: DataFrame, items: DataFrame, n: int = 10, slack: int = 0
 
         part = index.mapInArrow(search, "segment long, place long, doc_id long, n_words long, "
                                         "hits array<long>, items array<string>")
+        limit_batches(index.sparkSession, SEGMENTS_AT_ONCE)
+        part = stored(part, "phrase-matches")
+        limit_batches(index.sparkSession)
         found = part if found is None else found.union(part)
     return found.groupBy("segment", "place").agg(
         F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),

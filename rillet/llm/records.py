@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.encoder import word_encoder
-from rillet.llm.tables import column, stored
+from rillet.llm.tables import column, limit_batches, stored
 from rillet.llm.words import text_chunks
 
 BLOCK = 256
@@ -125,6 +125,7 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str, end_id: int) ->
         yield pa.RecordBatch.from_pylist([{
             "part": part, "path": path.rsplit("/", 1)[1], "width": width, "n_records": records, "n_tokens": tokens}])
 
+    limit_batches(docs.sparkSession)
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return stored(ordered.mapInArrow(write, MANIFEST).where("n_records > 0"), "record-files")
 

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.session import run_folder
 
 
+def limit_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Hand Python at most so many rows at a time; whole texts make the default batch too large.
+
+    This is a setting of the session and stays in force.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the session's shared checkpoint folder and read it back.
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.tables import column
+from rillet.llm.tables import column, limit_batches
 from rillet.llm.words import text_chunks
 from rillet.session import run_folder
 
@@ -40,6 +40,7 @@ def count_tokens(docs: DataFrame, model: str, cache: str | None = None) -> DataF
     spark = docs.sparkSession
     with open(model, "rb") as f:
         version = hashlib.sha256(f.read()).hexdigest()
+    limit_batches(spark)
     cache = cache or run_folder(spark, "token-counts")
     spark.createDataFrame([], CACHE).write.mode("append").parquet(cache)
     known = spark.read.schema(CACHE).parquet(cache).where(F.col("version") == version)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.tables import column, stored
+from rillet.llm.tables import column, limit_batches, stored
 from rillet.llm.words import ALNUM, Texts, Words, hash_spans, split_words, text_chunks, LOWER
 
 STEM_BYTES = 6
@@ -119,6 +119,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> Model
     thirds give the word scores, the rest the calibration.  Without both kinds
     of documents, the model finds nothing toxic.
     """
+    limit_batches(docs.sparkSession)
     chosen = stored(labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("long"))
                     .agg(F.max("toxic").cast("int").alias("toxic"))
                     .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "toxicity-labels")
@@ -198,6 +199,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     NULL and empty texts have no passage and get the score of a clean text.
     Columns of ``docs`` with these two names are replaced.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.drop("score", "passages")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
