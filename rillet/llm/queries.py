@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm import (
-    jaccard_join, katz, knn_join, packing, phrase_index, records, secrets, token_counts, toxicity,
+    jaccard_join, katz, knn_join, packing, phrase_index, records, repeated_text, secrets, token_counts, toxicity,
 )
 from rillet.llm.encoder import tokenizer_file
 from rillet.session import run_folder
@@ -83,6 +83,13 @@ def find_benchmark_text(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the strings of 200 bytes that occur more than once."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_text.remove_repeated(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
