@@ -34,10 +34,12 @@ DIGITS = "0123456789"
 def truncating_int(c: Column) -> Column:
     """'12.7' -> 12, '.5' -> 0, '-12.' -> -12; 'x', '1e2', '' or out of range -> NULL.
 
-    Sign, ASCII digits and an optional fraction, truncated toward zero.
+    Sign, ASCII digits and an optional fraction of any length, cut off at the dot.
     """
     t = trim_controls(c)
-    return F.when(only_chars(t, DIGITS + "+-."), t.try_cast("decimal(38,10)").try_cast("int"))
+    whole = F.substring_index(t, ".", 1)
+    number = F.when(F.translate(whole, "+-", "") == "", F.lit(0)).otherwise(whole.try_cast("int"))
+    return F.when(only_chars(t, DIGITS + "+-.") & t.try_cast("double").isNotNull(), number)
 
 
 # --- decimal numbers with a dot ---------------------------------------------------

@@ -3,100 +3,27 @@
 The blocklist is a table, so it can change without a code change.  Words are
 cleaned like messages, blank ones dropped and repeats removed.  A message is
 blocked when it contains any word as a substring.
-
-Three exact strategies, chosen by the size of the cleaned list (counted
-with a bounded ``limit`` before anything is collected):
-
-* up to ``MAX_INLINE_WORDS`` words are embedded in one expression, so
-  screening is a per-row check inside generated code with no shuffle;
-* up to ``MAX_AUTOMATON_WORDS`` words are broadcast and matched with an
-  Aho-Corasick automaton in a vectorised pandas UDF, linear in the text
-  length whatever the number of words;
-* a longer list is matched with a distributed join: every message emits the
-  substrings that could start a word (length of the shortest word), these
-  are joined on word prefixes, and each candidate is verified in place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.text import clean_text
 
-MAX_INLINE_WORDS = 64
-MAX_AUTOMATON_WORDS = 1_000_000
-
 
 def clean_words(words: DataFrame, word_col: str = "word") -> DataFrame:
     cleaned = clean_text(F.col(word_col))
     return words.select(cleaned.alias("word")).where(F.col("word") != "").distinct()
 
 
-def contains_any_of(value: Column, words: list[str]) -> Column:
-    if not words:
-        return F.lit(False)
-    return F.exists(F.array(*[F.lit(w) for w in words]), lambda w: F.instr(value, w) > 0)
-
-
-def screen_with_blocklist(cleaned: DataFrame, words: DataFrame, word_col: str = "word",
-                          max_inline: int = MAX_INLINE_WORDS,
-                          max_automaton: int = MAX_AUTOMATON_WORDS) -> DataFrame:
-    """Add ``blocked``: whether the cleaned ``value`` contains any cleaned blocklist word."""
-    blocklist = clean_words(words, word_col)
-    n = blocklist.limit(max(max_inline, max_automaton) + 1).count()
-    if n <= max_inline:
-        head = sorted(r["word"] for r in blocklist.collect())
-        return cleaned.withColumn("blocked", contains_any_of(F.col("value"), head))
-    if n <= max_automaton:
-        spark = cleaned.sparkSession
-        listed = spark.sparkContext.broadcast(sorted(r["word"] for r in blocklist.collect()))
-        return cleaned.withColumn("blocked", automaton_match(listed)(F.col("value")))
-    return _screen_by_join(cleaned, blocklist)
-
-
-def automaton_match(words):
-    """A pandas UDF: does the text contain any of the broadcast ``words``?
+def screen_with_blocklist(cleaned: DataFrame, words: DataFrame, word_col: str = "word") -> DataFrame:
+    """Add ``blocked``: whether the cleaned ``value`` contains any cleaned blocklist word.
 
-    Built as a closure so it is shipped by value; the automaton is built once
-    per task and reused for every Arrow batch of that task.
+    The list reaches every task as one array, so messages are not shuffled.
     """
-    import pandas as pd
-
-    built = {}
-
-    def contains_any_word(values):
-        if "automaton" not in built:
-            import ahocorasick
-
-            automaton = ahocorasick.Automaton()
-            for w in words.value:
-                automaton.add_word(w, w)
-            automaton.make_automaton()
-            built["automaton"] = automaton
-        automaton = built["automaton"]
-        return values.map(lambda v: v is not None and next(automaton.iter(v), None) is not None)
-
-    # A Series-to-Series pandas UDF, declared with real types for Spark's inference.
-    contains_any_word.__annotations__ = {"values": pd.Series, "return": pd.Series}
-    return F.pandas_udf(contains_any_word, "boolean")
-
-
-def _screen_by_join(cleaned: DataFrame, blocklist: DataFrame) -> DataFrame:
-    # Join key: the first n characters, n being the length of the shortest word.
-    n = int(blocklist.agg(F.min(F.length("word")).alias("n")).first()["n"])
-    words = blocklist.select("word", F.expr(f"substring(word, 1, {n})").alias("_gram"))
-    starts = cleaned.where(F.length("value") >= n).select(
-        "seq", "value", F.explode(F.sequence(F.lit(1), F.length("value") - n + 1)).alias("_pos")
-    )
-    grams = starts.withColumn("_gram", F.expr(f"substring(value, _pos, {n})"))
-    hits = (
-        grams.join(words, "_gram")
-        .where(F.expr("substring(value, _pos, length(word))") == F.col("word"))
-        .select("seq")
-        .distinct()
-        .withColumn("blocked", F.lit(True))
-    )
-    return cleaned.join(hits, "seq", "left").withColumn(
-        "blocked", F.coalesce(F.col("blocked"), F.lit(False))
-    )
+    listed = clean_words(words, word_col).agg(F.collect_list("word")).scalar()
+    found = F.exists("_words", lambda w: F.instr("value", w) > 0)
+    return cleaned.withColumn("_words", listed).withColumn(
+        "blocked", F.coalesce(found, F.lit(False))).drop("_words")

@@ -59,23 +59,18 @@ def dense_index(values: DataFrame, col: str, index_col: str = "index",
     return row_index(values.select(col).distinct(), col, index_col, partitions)
 
 
-def semi_join_bounded(big: DataFrame, small: DataFrame, key: str,
-                      max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Rows of ``big`` whose key occurs in ``small``.
-
-    The keys of ``small`` are checkpointed once (to the session's checkpoint
-    folder) and counted with a bounded ``limit``; within the bound they are
-    broadcast, so ``big`` is never shuffled and a hot key costs nothing
-    extra.  Beyond it, a shuffle join is used, where adaptive execution
-    splits skewed partitions.
-    """
-    from rillet.session import checkpoint_root
+def money_sum(c: Column) -> Column:
+    """Sum of amounts as a double; NULL if there is none.
 
-    checkpoint_root(small.sparkSession)
-    keys = small.select(key).checkpoint()
-    if keys.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        return big.join(F.broadcast(keys), key, "left_semi")
-    return big.join(keys, key, "left_semi")
+    Amounts that a decimal with ten places holds exactly are added as
+    decimals, so ordinary money does not depend on row order; very large, very
+    fine and infinite ones are added as doubles.
+    """
+    decimal = F.when(F.abs(c) < 1e15, c.cast("decimal(28,10)"))
+    exact = F.coalesce(decimal.cast("double") == c, F.lit(False))
+    zero = F.lit(0.0)
+    return F.when(F.count(c) > 0, F.coalesce(F.sum(F.when(exact, decimal)).cast("double"), zero)
+                  + F.coalesce(F.sum(F.when(~exact, c)), zero))
 
 
 def rekey(df: DataFrame, key: Column) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.numbers import dot_decimal, parse_time, truncating_int
+from rillet.operators.common import money_sum
 
 BOM = "\ufeff"  # byte-order mark
 
@@ -28,10 +29,6 @@ TYPED_COLUMNS = ["rental_id", "age", "duration_minutes", "price", "start_time",
 AGE_BANDS = [("18-30", 18, 30), ("31-40", 31, 40), ("41-50", 41, 50), ("51+", 51, None)]
 OUT_OF_RANGE = "Hors plage"
 
-# Exact sums of money: doubles are summed as decimals so the result does not
-# depend on row order or on how rows are split into partitions.
-MONEY = "decimal(38,10)"
-
 
 def strip_header_bom(df: DataFrame) -> DataFrame:
     """Remove a byte-order mark left in front of the first column name."""
@@ -69,12 +66,8 @@ def age_band(age: Column) -> Column:
 
 
 def round_money(total: Column, digits: int = 2) -> Column:
-    """Round an exact decimal sum half up and return it as a double."""
-    return F.round(total, digits).cast("double")
-
-
-def money_sum(c: Column) -> Column:
-    return F.sum(c.cast(MONEY))
+    """Round a sum of money half up."""
+    return F.round(total, digits)
 
 
 def rounded_mean(c: Column, digits: int = 2) -> Column:
@@ -285,41 +278,27 @@ def station_balance(rentals: DataFrame) -> DataFrame:
     )
 
 
-def bike_idle_time(rentals: DataFrame, partitions: int | None = None) -> DataFrame:
+def bike_idle_time(rentals: DataFrame) -> DataFrame:
     """Per bike: rentals with a start time, and the longest idle time in minutes.
 
-    Idle time is the next rental's start minus this rental's end, rentals of
-    a bike ordered by start time (then end time, then id).  Rentals are
-    range-partitioned by bike and time, so a bike with a large share of the
-    rows spans several partitions; gaps inside a partition come from a
-    window, gaps across partitions from per-partition summaries stitched in
-    order.
+    A bike is idle from its latest return so far until the next rental starts;
+    rentals that start before that return overlap and leave no idle time.
+    Rentals are ordered within a bike's day, and days are joined up by their
+    latest returns, so a busy bike spreads over as many partitions as days.
     """
     from pyspark.sql import Window
 
-    spark = rentals.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col("s"), F.col("e").asc_nulls_first(), F.col("rental_id").asc_nulls_first()]
+    day = ["bike_id", "day"]
     timed = rentals.where(F.col("start_time").isNotNull()).select(
-        "bike_id", "rental_id", F.unix_micros("start_time").alias("s"),
-        F.unix_micros("end_time").alias("e"),
-    )
-    ranged = timed.repartitionByRange(n, F.col("bike_id").asc_nulls_first(), *order).withColumn(
-        "_part", F.spark_partition_id()
-    )
-    inside = Window.partitionBy("_part", "bike_id").orderBy(*order)
-    stepped = ranged.withColumn("idle", F.col("s") - F.lag("e").over(inside)).withColumn(
-        "_rank", F.row_number().over(inside)
-    )
-    pieces = stepped.groupBy("_part", "bike_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min_by("s", "_rank").alias("first_s"),
-        F.max_by("e", "_rank").alias("last_e"),
-        F.max("idle").alias("inner_idle"),
-    )
-    across = Window.partitionBy("bike_id").orderBy("_part")
-    stitched = pieces.withColumn("edge_idle", F.col("first_s") - F.lag("last_e").over(across))
-    return stitched.groupBy("bike_id").agg(
-        F.sum("n").cast("bigint").alias("rental_count"),
-        (F.greatest(F.max("inner_idle"), F.max("edge_idle")) / 60_000_000).alias("max_idle_minutes"),
-    )
+        "bike_id", F.to_date("start_time").alias("day"), "rental_id",
+        F.unix_micros("start_time").alias("s"), F.unix_micros("end_time").alias("e"))
+    order = [F.col("s"), F.col("e").asc_nulls_first(), F.col("rental_id").asc_nulls_first()]
+    earlier = Window.partitionBy(*day).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    stepped = timed.withColumn("back", F.max("e").over(earlier))
+    days = timed.groupBy(*day).agg(F.max("e").alias("last"))
+    before = Window.partitionBy("bike_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = days.select(*day, F.max("last").over(before).alias("known"))
+    same_day = F.col("r.bike_id").eqNullSafe(F.col("k.bike_id")) & (F.col("r.day") == F.col("k.day"))
+    idle = F.col("r.s") - F.greatest("r.back", "k.known")
+    return stepped.alias("r").join(known.alias("k"), same_day).groupBy(F.col("r.bike_id").alias("bike_id")).agg(
+        F.count(F.lit(1)).alias("rental_count"), (F.max(F.when(idle >= 0, idle)) / 60_000_000).alias("max_idle_minutes"))

@@ -17,14 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.numbers import plain_decimal, plain_integer
-from rillet.operators.common import row_index, semi_join_bounded
+from rillet.operators.common import money_sum, row_index
 
 # The exact header of a daily sales file.
 EXPECTED_HEADER = "id_vente,ville,produit,prix,quantite"
 RAW_COLUMNS = ["id_vente", "ville", "produit", "prix", "quantite"]
 CLEAN_COLUMNS = ["id_vente", "ville", "produit", "prix", "quantite", "montant"]
-# Exact sums of money (see the rentals module): decimal accumulation, double result.
-MONEY = "decimal(38,10)"
 
 # Report text: title and the rule under it.
 REPORT_TITLE = "Rapport du pipeline Big Data"
@@ -90,7 +88,7 @@ def with_amount(lines: DataFrame, landed: DataFrame, verdicts: DataFrame | None
     verdicts = verdicts if verdicts is not None else file_verdicts(lines, landed)
     accepted = verdicts.where(F.col("reason").isNull()).select("file_name")
     return (
-        semi_join_bounded(typed_lines(lines), accepted, "file_name")
+        typed_lines(lines).join(accepted, "file_name", "left_semi")
         .select(
             "file_name", "line_no", "id_vente", "ville", "produit",
             F.col("prix_d").alias("prix"),
@@ -100,10 +98,6 @@ def with_amount(lines: DataFrame, landed: DataFrame, verdicts: DataFrame | None
     )
 
 
-def money_sum(c: Column) -> Column:
-    return F.sum(c.cast(MONEY)).cast("double")
-
-
 def revenue_by(clean: DataFrame, dim: str) -> DataFrame:
     """Unrounded sum of amounts per exact value of one dimension."""
     return clean.groupBy(dim).agg(money_sum(F.col("montant")).alias("revenue"))

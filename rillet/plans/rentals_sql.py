@@ -183,10 +183,11 @@ FROM moves GROUP BY station, day
 
 BIKE_IDLE_TIME_SQL = _typed("""
 , ordered AS (
-  SELECT bike_id, epoch_us(start_time) - lag(epoch_us(end_time)) OVER (
-           PARTITION BY bike_id ORDER BY start_time, end_time NULLS FIRST, rental_id NULLS FIRST) AS idle
+  SELECT bike_id, epoch_us(start_time) - max(epoch_us(end_time)) OVER (
+           PARTITION BY bike_id ORDER BY start_time, end_time NULLS FIRST, rental_id NULLS FIRST
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS idle
   FROM typed WHERE start_time IS NOT NULL
 )
-SELECT bike_id, CAST(count(*) AS BIGINT) AS rental_count, max(idle) / 60000000.0 AS max_idle_minutes
+SELECT bike_id, CAST(count(*) AS BIGINT) AS rental_count, max(idle) FILTER (idle >= 0) / 60000000.0 AS max_idle_minutes
 FROM ordered GROUP BY bike_id
 """)

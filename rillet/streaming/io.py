@@ -29,6 +29,10 @@ def single_file_pattern(path: str) -> str:
     return f"{head}/{_glob.escape(tail[:-1])}[{tail[-1]}]"
 
 
+#: Files are read however old they are when they arrive; Spark's default skips those a week behind.
+MAX_FILE_AGE = "36500d"
+
+
 def table_stream_source(folder: str, name: str) -> str:
     return single_file_pattern(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -42,7 +46,7 @@ def read_stream(
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """New files of a folder (or glob) as a stream, with a declared schema."""
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     for k, v in (options or {}).items():

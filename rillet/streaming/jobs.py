@@ -25,7 +25,7 @@ from rillet.operators import weather as weather_ops
 from rillet.sources.csv import read_csv_stream
 from rillet.streaming.io import (
     BATCH_COL, batch_folder_writer, changelog_writer, current_table, fan_out, last_batch,
-    read_batches, read_stream, run_to_end, start, tap, write_snapshot,
+    read_batches, read_stream, run_to_end, start, write_snapshot,
 )
 
 KEYED_RECORDS = "seq bigint, key string, value string"
@@ -50,16 +50,20 @@ def rentals_by_station_stream(spark: SparkSession, source: str, out: str,
 
 def monitor_sensors(spark: SparkSession, source: str, out: str, files_per_batch: int = 1,
                     every: str | None = None,
-                    outputs: tuple[str, ...] = ("stats", "alerts")) -> DataFrame | None:
+                    outputs: tuple[str, ...] = ("stats", "alerts"), fmt: str = "csv") -> DataFrame | None:
     """Running statistics per sensor and threshold alerts over reading files as they arrive.
 
     Two queries share the file source, each with its own checkpoint: the
     statistics table is rewritten in full after each batch
     (``out/stats/batch_id=N``), alerts are appended once each
     (``out/alerts/batch_id=N``).  ``outputs`` selects which of the two run.
+    Files are CSV with a header or, with ``fmt``, another format of Spark.
     Returns the statistics after the last batch when they were computed.
     """
-    readings = read_csv_stream(spark, source, sensor_ops.SENSOR_SCHEMA, files_per_batch)
+    if fmt == "csv":
+        readings = read_csv_stream(spark, source, sensor_ops.SENSOR_SCHEMA, files_per_batch)
+    else:
+        readings = read_stream(spark, source, sensor_ops.SENSOR_SCHEMA, fmt, files_per_batch)
     queries = []
     if "stats" in outputs:
         queries.append(write_snapshot(sensor_ops.sensor_stats(readings), f"{out}/stats",
@@ -87,24 +91,20 @@ def clean_text_stream(spark: SparkSession, source: str, out: str,
     """Normalise, validate and route messages to ``out/clean`` or ``out/dead_letter``.
 
     One query writes both outputs from each micro-batch, so a record reaches
-    exactly one of them and a replay rewrites both.  Per-stage record counts
-    are observed on the way (``observe``) without changing the records.
+    exactly one of them and a replay rewrites both.  The batch's record counts
+    per stage are stored beside them (``flow_metrics``).
     Returns every routed record with the output it went to.
     """
     messages = read_stream(spark, source, KEYED_RECORDS, files_per_batch=files_per_batch)
-    validated = text_ops.validate_messages(tap(messages, "input")).observe(
-        "cleaned", F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("reason").isNull()).alias("clean"),
-        F.count_if(F.col("reason").isNotNull()).alias("dead_letter"),
-    )
+    validated = text_ops.validate_messages(messages)
     clean_out, dead_out = f"{out}/clean", f"{out}/dead_letter"
     route = fan_out({
         "clean": (lambda b: text_ops.route_messages(b)[0], clean_out),
         "dead_letter": (lambda b: text_ops.route_messages(b)[1], dead_out),
+        "metrics": (stage_counts, f"{out}/metrics"),
     })
     query = start(validated, route, f"{out}/_checkpoint", mode="append", every=every)
     run_to_end(query)
-    _save_flow_metrics(spark, query, f"{out}/metrics")
     clean = read_batches(spark, clean_out, "seq bigint, key string, value string, batch_id bigint")
     dead = read_batches(spark, dead_out, "seq bigint, key string, value string, reason string, "
                                          "batch_id bigint")
@@ -113,26 +113,19 @@ def clean_text_stream(spark: SparkSession, source: str, out: str,
     ).unionByName(dead.select("seq", "key", "value", F.lit("dead_letter").alias("output"), "reason"))
 
 
-def _save_flow_metrics(spark: SparkSession, query, path: str) -> None:
-    """Store the per-batch stage counts observed by the text stream."""
-    rows = []
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics or {}
-        batch_id = progress.batchId
-        if "input" in metrics:
-            rows.append((batch_id, "input", int(metrics["input"]["rows"])))
-        if "cleaned" in metrics:
-            m = metrics["cleaned"]
-            rows.append((batch_id, "cleaned", int(m["rows"])))
-            rows.append((batch_id, "clean", int(m["clean"])))
-            rows.append((batch_id, "dead_letter", int(m["dead_letter"])))
-    spark.createDataFrame(rows, "batch_id bigint, stage string, record_count bigint").write.mode(
-        "append"
-    ).parquet(path)
+def stage_counts(validated: DataFrame) -> DataFrame:
+    """Records of one micro-batch that reached each stage: read, cleaned, and routed either way."""
+    counts = validated.agg(F.count("*").alias("n"), F.count_if(F.col("reason").isNull()).alias("clean"))
+    stage = lambda name, n: F.struct(F.lit(name).alias("stage"), n.alias("record_count"))
+    return counts.select(F.inline(F.array(
+        stage("input", F.col("n")), stage("cleaned", F.col("n")), stage("clean", F.col("clean")),
+        stage("dead_letter", F.col("n") - F.col("clean")))))
 
 
 def flow_metrics(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/metrics")
+    """Records per micro-batch and stage; stored with each batch, so also while the stream runs."""
+    return read_batches(spark, f"{out}/metrics", "stage string, record_count bigint, batch_id bigint").select(
+        "batch_id", "stage", "record_count")
 
 
 # --- weather --------------------------------------------------------------------------

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from rillet.session import run_folder, use_utc
 from rillet.streaming import jobs
-from rillet.streaming.io import table_stream_source
+from rillet.sources.tables import read_table
+from rillet.streaming.io import last_batch, table_stream_source
+from rillet.streaming.replay import replay_files
 
 
 def rentals_by_station_stream(spark, data_dir):
@@ -73,3 +75,28 @@ def click_count_service(spark, data_dir):
     return jobs.click_count_service(
         spark, table_stream_source(data_dir, "click_records"), run_folder(spark, "click-service")
     )
+
+
+def _watch_sensors(spark, data_dir, outputs):
+    """Run the sensor job over the reading files as they arrived, one per batch; return its output folder."""
+    root = run_folder(spark, "sensor-stream")
+    files = replay_files(read_table(spark, data_dir, "sensor_readings"), f"{root}/landing", "source_file")
+    jobs.monitor_sensors(spark, files, f"{root}/out", outputs=outputs, fmt="parquet")
+    return f"{root}/out"
+
+
+def monitor_sensors(spark, data_dir):
+    """Statistics per sensor after the stream has read every arrival file."""
+    return last_batch(spark, f"{_watch_sensors(spark, data_dir, ('stats', 'alerts'))}/stats")
+
+
+def sensor_alerts_stream(spark, data_dir):
+    """Alert rows appended by the sensor stream over all arrival files."""
+    return jobs.sensor_alert_output(spark, _watch_sensors(spark, data_dir, ("alerts",)))
+
+
+def sensor_stats_snapshot(spark, data_dir):
+    """The stored statistics table after the last batch."""
+    stats = last_batch(spark, f"{_watch_sensors(spark, data_dir, ('stats',))}/stats")
+    return stats.select("capteur", "moyenne_valeur", "valeur_min", "valeur_max",
+                        F.col("nombre_mesures").cast("bigint"))

@@ -7,7 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.operators.common import dense_index, keep_rows, semi_join_bounded
+from rillet.functions.numbers import truncating_int
+from rillet.operators.common import dense_index, keep_rows, money_sum
 
 
 def test_keep_rows_keeps_matching_rows_once(spark):
@@ -28,12 +29,20 @@ def test_dense_index_matches_sorted_order(spark, partitions):
     assert got == {n: i for i, n in enumerate(sorted(set(names)))}
 
 
-@pytest.mark.parametrize("bound", [0, 10])
-def test_semi_join_bounded_both_strategies(spark, bound):
-    big = spark.createDataFrame([(k, i) for i, k in enumerate("aabbbcx")], "k string, i int")
-    small = spark.createDataFrame([("a",), ("c",), ("z",)], "k string")
-    out = semi_join_bounded(big, small, "k", max_broadcast_rows=bound)
-    assert sorted(r.i for r in out.collect()) == [0, 1, 5]
+@pytest.mark.parametrize("amounts, expected", [
+    ([0.1, 0.2, None], 0.3), ([1e30, 5.0], 1e30), ([3e-11, 3e-11], 6e-11), ([float("inf"), 1.0], float("inf")),
+    ([None], None), ([], None), ([150.0, 149.99], 299.99)])
+def test_money_sum(spark, amounts, expected):
+    df = spark.createDataFrame([(a,) for a in amounts], "amount double")
+    assert df.agg(money_sum(F.col("amount"))).first()[0] == expected
+
+
+@pytest.mark.parametrize("text, number", [
+    ("12.99999999999", 12), ("2147483647.99999999999", 2147483647), ("2147483648", None), ("-2147483648.5", -2147483648),
+    (".5", 0), ("-.5", 0), ("-12.", -12), ("+7", 7), (".", None), ("", None), ("-", None), ("1.2.3", None), ("1-2", None),
+    ("--1", None), ("1e2", None), (" 25 ", 25)])
+def test_integers_are_cut_at_the_dot(spark, text, number):
+    assert spark.createDataFrame([(text,)], "t string").select(truncating_int(F.col("t"))).first()[0] == number
 
 
 @pytest.mark.parametrize("partitions", [1, 4])
@@ -80,8 +89,7 @@ def test_row_index_on_many_rows_is_a_permutation(spark):
     assert [numbered[k] for k in ordered] == list(range(len(ordered)))
 
 
-@pytest.mark.parametrize("partitions", [1, 6, 19])
-def test_bike_idle_time_with_a_hot_bike(spark, partitions):
+def test_bike_idle_time_with_a_hot_bike(spark):
     import datetime as dt
 
     from rillet.operators.rentals import bike_idle_time
@@ -98,12 +106,15 @@ def test_bike_idle_time_with_a_hot_bike(spark, partitions):
     rows += [(5000, "BK-2", None, base), (5001, "BK-3", base, None), (5002, "BK-4", base, base)]
     df = spark.createDataFrame(rows, "rental_id int, bike_id string, start_time timestamp, end_time timestamp")
     got = {r.bike_id: (r.rental_count, r.max_idle_minutes)
-           for r in bike_idle_time(df, partitions).collect()}
+           for r in bike_idle_time(df).collect()}
     expected = {}
     for bike in {"BK-1", "BK-2", "BK-3", "BK-4"}:
         mine = sorted((s, e if e is not None else dt.datetime.min, i, e) for i, b, s, e in rows
                       if b == bike and s is not None)
-        idles = [(nxt[0] - cur[3]).total_seconds() / 60 for cur, nxt in zip(mine, mine[1:])
-                 if cur[3] is not None]
+        back, idles = None, []
+        for start, _, _, end in mine:
+            if back is not None and start >= back:
+                idles.append((start - back).total_seconds() / 60)
+            back = max((t for t in (back, end) if t is not None), default=None)
         expected[bike] = (len(mine), max(idles) if idles else None)
     assert got == expected

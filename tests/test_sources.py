@@ -75,3 +75,12 @@ def test_json_object_round_trip(spark, scratch):
 def test_query_view(spark):
     df = spark.createDataFrame([(1,), (2,)], "x int")
     assert query_view(df, "numbers_view", "SELECT sum(x) AS s FROM numbers_view").first().s == 3
+
+
+def test_zone_round_trip_keeps_line_breaks_and_marks(spark, scratch):
+    # Made-up values that CSV or the NULL mark could mangle.
+    values = ["a\nb", "a\r\nb", "\r", 'say "x", y', "\\N", "\\\\N", "N", "", None, " a ", "é\\", ",", '"']
+    df = spark.createDataFrame(list(enumerate(values)), "n int, ville string")
+    write_zone_csv(df, f"{scratch}/zone", ["n", "ville"])
+    back = read_zone_csv(spark, f"{scratch}/zone", "n int, ville string")
+    assert sorted(tuple(r) for r in back.collect()) == list(enumerate(values))

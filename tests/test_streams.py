@@ -296,3 +296,24 @@ def test_changelog_snapshots_give_the_same_table(spark, scratch):
     expected = sorted(map(tuple, everything.collect()), key=repr)
     assert sorted(map(tuple, current_table(spark, path, ["key"]).collect()), key=repr) == expected
     assert expected == sorted([("a", "3"), ("b", "2"), ("c", "1"), (None, "2")], key=repr)
+
+
+def test_sensor_stream_over_replayed_files_equals_batch(spark, scratch):
+    """Made-up readings whose sensor and file names would not survive as plain CSV text or visible files."""
+    import datetime as dt
+
+    from rillet.operators import sensors
+    from rillet.streaming.replay import replay_files
+
+    at = dt.datetime(2026, 1, 5)
+    rows = [(i, at, name, float(30 + i), "C", file) for i, (name, file) in enumerate([
+        ("A", "b.csv"), (" A ", "_a.csv"), ("", ".c.csv"), (None, "b.csv"), ("A", "_a.csv"), ("x,\n", "d e%.csv")])]
+    table = spark.createDataFrame(rows, sensors.SENSOR_SCHEMA + ", source_file string" if isinstance(
+        sensors.SENSOR_SCHEMA, str) else sensors.SENSOR_SCHEMA.add("source_file", "string"))
+    files = replay_files(table, f"{scratch}/landing", "source_file")
+    got = jobs.monitor_sensors(spark, files, f"{scratch}/out", fmt="parquet")
+    plain = lambda df: sorted((tuple(r) for r in df.drop("batch_id").collect()), key=repr)
+    assert plain(got) == plain(sensors.sensor_stats(table))
+    assert jobs.sensor_alert_output(spark, f"{scratch}/out").count() == sensors.threshold_alerts(table).count()
+    batches = {r.batch_id for r in jobs.sensor_stats_snapshots(spark, f"{scratch}/out").collect()}
+    assert batches == {0, 1, 2, 3}

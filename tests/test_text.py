@@ -70,12 +70,7 @@ def _words(spark, words):
     return spark.createDataFrame([(w,) for w in words], "word string")
 
 
-@pytest.mark.parametrize("max_inline,max_automaton", [
-    (blocklist.MAX_INLINE_WORDS, blocklist.MAX_AUTOMATON_WORDS),  # inline expression
-    (1, blocklist.MAX_AUTOMATON_WORDS),  # Aho-Corasick automaton
-    (1, 1),  # distributed prefix join
-])
-def test_blocklist_screening(spark, max_inline, max_automaton):
+def test_blocklist_screening(spark):
     # Made-up messages and blocklist entries for the test.
     msgs = spark.createDataFrame(
         [(1, "k", "Crédit facile ici"), (2, "k", "rien"), (3, "k", "STRASSE x"), (4, "k", None),
@@ -85,8 +80,7 @@ def test_blocklist_screening(spark, max_inline, max_automaton):
     words = _words(spark, [" crédit  facile ", "", "  ", "straße", "casino", "casino"])
     cleaned = ops.normalize_messages(msgs)
     got = {r.seq: r.blocked for r in
-           blocklist.screen_with_blocklist(
-               cleaned, words, max_inline=max_inline, max_automaton=max_automaton).collect()}
+           blocklist.screen_with_blocklist(cleaned, words).collect()}
     assert got == {1: True, 2: False, 3: True, 4: False, 5: True}
 
 
