@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rillet.session import run_folder
 
 
-def limit_batches(spark: SparkSession, rows: int = 1_000) -> None:
+def limit_batches(spark: SparkSession, rows: int = 500) -> None:
     """Hand Python at most so many rows at a time; whole texts make the default batch too large.
 
     This is a setting of the session and stays in force.

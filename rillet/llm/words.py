@@ -75,6 +75,8 @@ def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Texts]:
         yield Texts(slice(row, stop), data[offsets[row]:offsets[stop]],
                     offsets[row:stop + 1] - offsets[row])
         row = stop
+    # Python workers live on between tasks; give back what this batch needed.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: Texts, is_word: np.ndarray, lower: bool = True) -> Words:
