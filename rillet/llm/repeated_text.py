@@ -2,8 +2,10 @@
 
 Every string of a fixed length contains one anchor, its sixteen bytes with the
 smallest hash.  Equal strings have equal anchors, so only strings whose anchor
-occurs more than once need to be compared, and all strings with one anchor meet
-in one partition.
+occurs more than once need to be compared.  Neighbouring strings with one anchor
+form a run.  Runs that are equal as a whole, as in copied documents, are settled
+by one hash each; of every kind, one is then compared string by string with the
+other runs of its anchor.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.llm.tables import column, limit_batches
+from rillet.llm.tables import column, limit_batches, match_ids, stored
 from rillet.llm.words import Texts, mix, text_chunks
 
 GRAM = 16
@@ -74,9 +76,13 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             ids = column(batch, "doc_id")
             for part in text_chunks(column(batch, "text")):
                 anchor, text, first, last = anchor_runs(part, length)
+                # A run is shorter than a string, so its first and last string cover all of it.
+                found, base = window_hashes(part.data, length), part.offsets[text]
+                kind = mix(found[base + first] * FACTOR ^ found[base + last]) if len(text) else anchor
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor), ids[part.rows].take(pa.array(text)), pa.array(first), pa.array(last)],
-                    ["anchor", "doc_id", "first", "last"])
+                    [pa.array(anchor), pa.array((kind + (last - first).astype(kind.dtype)).view(np.int64)),
+                     ids[part.rows].take(pa.array(text)), pa.array(first), pa.array(last)],
+                    ["anchor", "kind", "doc_id", "first", "last"])
 
     def hashes(batches):
         for batch in batches:
@@ -105,12 +111,21 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         return pa.table([table["doc_id"].take(pa.array(run[first])), pa.array(base + place[first]),
                          pa.array(base + place[last] + length)], ["doc_id", "start", "end"])
 
-    runs = docs.mapInArrow(anchors, "anchor long, doc_id long, first long, last long")
-    shared = runs.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
-    asked = shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
+    runs = docs.mapInArrow(anchors, "anchor long, kind long, doc_id long, first long, last long")
+    same = Window.partitionBy("anchor")
+    alike = Window.partitionBy("anchor", "kind")
+    shared = stored(
+        runs.select("*", F.count("*").over(alike).alias("copies"), F.row_number().over(alike.orderBy("doc_id", "first")).alias("copy"))
+        .select("*", F.count("*").over(same).alias("n"), (F.min("kind").over(same) != F.max("kind").over(same)).alias("mixed"))
+        .where("n > 1"), "shared-anchors")
+    whole = shared.where("copies > 1").select("doc_id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    asked = stored(shared.where("mixed AND copy = 1").groupBy("doc_id").agg(
+        F.collect_list(F.struct("anchor", "first", "last")).alias("runs")), "compared-runs")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    return (docs.join(asked, "doc_id").mapInArrow(hashes, "anchor long, doc_id long, first long, hashes binary")
-            .groupBy(F.pmod("anchor", F.lit(partitions))).applyInArrow(repeats, "doc_id long, start long, end long"))
+    texts = match_ids(docs, asked.select("doc_id"), "doc_id")
+    return whole.union(
+        texts.join(asked, "doc_id").mapInArrow(hashes, "anchor long, doc_id long, first long, hashes binary")
+        .groupBy(F.pmod("anchor", F.lit(partitions))).applyInArrow(repeats, "doc_id long, start long, end long"))
 
 
 def remove_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -145,6 +160,10 @@ def remove_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
                     [pa.array(c, pa.binary() if k == 4 else pa.int64()) for k, c in enumerate(zip(*rows))],
                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return docs.join(spans, "doc_id", "left").mapInArrow(
+    spans = stored(repeated_spans(docs, length).groupBy("doc_id").agg(
+        F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
+    ids = spans.select("doc_id")
+    touched = match_ids(docs, ids, "doc_id").join(spans, "doc_id")
+    clean = match_ids(docs, ids, "doc_id", "left_anti").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return touched.union(clean).mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
