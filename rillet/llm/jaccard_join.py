@@ -45,22 +45,28 @@ def frequent_shingles(docs: DataFrame, n: int, limit: int) -> tuple[np.ndarray,
     """
 
     def count(batches):
-        held, size, total = [], 0, 0
+        held, size, total = np.empty(FLUSH, np.uint64), 0, 0
 
         def repeated():
-            values, counts = np.unique(np.concatenate(held), return_counts=True)
+            own = held[:size]
+            own.sort()
+            first = np.flatnonzero(np.diff(own, prepend=~own[:1]))
+            counts = np.diff(first, append=size)
             keep = counts > 1
             return pa.RecordBatch.from_arrays(
-                [pa.array(values[keep].view(np.int64)), pa.array(counts[keep])], ["shingle", "n"])
+                [pa.array(own[first[keep]].view(np.int64)), pa.array(counts[keep])], ["shingle", "n"])
 
         for batch in batches:
             for _, found in document_sets(column(batch, "text"), n):
-                held.append(found)
-                size, total = size + len(found), total + len(found)
-                if size > FLUSH:
+                total += len(found)
+                if size + len(found) > FLUSH and size:
                     yield repeated()
-                    held, size = [], 0
-        if held:
+                    size = 0
+                # A set larger than the buffer holds every shingle once.
+                if len(found) <= FLUSH:
+                    held[size:size + len(found)] = found
+                    size += len(found)
+        if size:
             yield repeated()
         yield pa.RecordBatch.from_arrays(
             [pa.array([None], pa.int64()), pa.array([total], pa.int64())], ["shingle", "n"])

@@ -51,7 +51,7 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     limit_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, INDEX)
-    return stored(rows.withColumn("segment", F.monotonically_increasing_id()), "phrase-index")
+    return stored(rows.withColumn("segment", F.monotonically_increasing_id()), "phrase-index", "zstd")
 
 
 def phrase_blocks(items: DataFrame, n: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[str]]]:

@@ -17,13 +17,14 @@ def limit_batches(spark: SparkSession, rows: int = 500) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once under the session's shared checkpoint folder and read it back.
 
-    Later steps then start from files that outlive any executor.
+    Later steps then start from files that outlive any executor.  Rows of
+    megabytes want ``zstd``, which needs no buffer as large as a page.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
