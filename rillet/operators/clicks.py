@@ -8,6 +8,7 @@ arrival order, which also combines partially.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -174,38 +175,28 @@ def late_share_by_day(records: DataFrame, late_after_seconds: int = 3600,
 
     A record is late when its ``ts`` is more than ``late_after_seconds``
     behind the latest ``ts`` of any record that arrived before it (smaller
-    ``seq``).  The running maximum over arrival order is computed without a
-    global window: records are range-partitioned by ``seq``, each partition
-    keeps its own running maximum, and the maxima of earlier partitions come
-    from a table with one row per partition.  Partitions are ranges of
-    ``seq`` computed from its bounds (no sampling), so every use of a row
-    agrees on its partition.
+    ``seq``).  Arrival order is cut into ranges at quantiles of ``seq``, so they
+    hold about equally many records however ``seq`` is spread.  Each range keeps
+    its own running maximum and takes that of all earlier ranges from a table
+    with one row per range.
     """
     spark = records.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lo, hi = records.agg(F.min("seq"), F.max("seq")).first()
-    if lo is None:
-        return spark.createDataFrame([], "day date, record_count bigint, late_count bigint, "
-                                         "late_share double")
-    width = (hi - lo) // n + 1
-    timed = records.select(
-        "seq", F.unix_micros("ts").alias("t"), F.to_date("ts").alias("day"),
-        ((F.col("seq") - F.lit(lo)) / F.lit(width)).cast("int").alias("_part"),
-    )
-    ranged = timed.repartition(n, "_part")
+    cuts = records.agg(F.percentile_approx("seq", [k / n for k in range(1, n + 1)])).first()[0]
+    splits = [float("-inf"), *sorted({float(c) for c in cuts or []}), float("inf")]
+    timed = records.select("seq", F.unix_micros("ts").alias("t"), F.to_date("ts").alias("day"),
+                           F.col("seq").cast("double").alias("_at"))
+    if len(splits) > 2:
+        ranged = Bucketizer(splits=splits, inputCol="_at", outputCol="_part", handleInvalid="keep").transform(timed)
+    else:
+        ranged = timed.withColumn("_part", F.lit(0.0))
     before = Window.partitionBy("_part").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local_max", F.max("t").over(before))
-    part_max = local.groupBy("_part").agg(F.max("t").alias("_m"))
-    earlier = part_max.select(
-        "_part",
-        F.max("_m").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_prev_max"),
-    )
-    # One row per partition: a bounded broadcast.
-    seen = local.join(F.broadcast(earlier), "_part").withColumn(
-        "_seen_max", F.greatest("_local_max", "_prev_max")
-    )
-    late = F.col("t") < F.col("_seen_max") - late_after_seconds * 1_000_000
+    ranges = ranged.groupBy("_part").agg(F.max("t").alias("_m"))
+    earlier = ranges.select("_part", F.max("_m").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_max"))
+    # One row per range: a bounded broadcast.
+    seen = ranged.withColumn("_local_max", F.max("t").over(before)).join(F.broadcast(earlier), "_part")
+    late = F.col("t") < F.greatest("_local_max", "_prev_max") - late_after_seconds * 1_000_000
     return seen.groupBy("day").agg(
         F.count(F.lit(1)).alias("record_count"),
         F.count_if(late).alias("late_count"),

@@ -3,10 +3,8 @@
 A landed file is accepted only as a whole: it must be non-empty, carry the
 exact expected header, and every one of its lines must parse.  File
 verdicts come from one partial aggregation of bad-line counts per file
-(skew-safe: a huge file costs one row per task).  The accepted file names
-are then broadcast to the lines after a bounded count, so the lines are
-never shuffled by file; a list beyond the bound falls back to a shuffle join
-with adaptive skew splitting.
+(skew-safe: a huge file costs one row per task).  Lines meet the accepted
+file names in a semi-join, whose kind Spark picks by size.
 """
 
 from __future__ import annotations

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import sales as ops
 from rillet.session import run_folder
-from rillet.sources.csv import read_zone_csv, write_zone_csv
+from rillet.sources.csv import read_csv_by_name, read_zone_csv, write_zone_csv
+from rillet.sources.files import file_headers, require_dataset, require_header
 from rillet.sources.tables import read_table
 
 CLEAN_SCHEMA = (
@@ -39,6 +39,12 @@ def _clean(spark, data_dir):
 
 # --- writers and readers of the zones ------------------------------------------------
 
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """Store a result as Parquet, replacing the last run's, and return the stored copy."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_clean_zone(clean: DataFrame, path: str) -> None:
     """Write accepted lines with amounts as the clean zone, in fixed column order."""
     write_zone_csv(clean, path, ops.CLEAN_COLUMNS)
@@ -110,7 +116,7 @@ def revenue_report_text(spark, data_dir):
     """The printed report, written as a text file; returns its numbered lines."""
     out = run_folder(spark, "sales-report")
     lines = ops.report_text(ops.revenue_by(_clean(spark, data_dir), "ville"))
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    lines = saved(lines, f"{out}/lines")
     write_report(lines, f"{out}/report")
     return lines
 
@@ -137,8 +143,8 @@ def run_sales_etl(lines: DataFrame, landed: DataFrame, root: str) -> DataFrame:
     Writes under ``root``: ``raw`` (landed lines), ``manifest`` (file and
     byte size), ``verdicts`` (every file's first failing check, if any),
     ``quarantine`` (rejected files with reason), ``clean``
-    (accepted lines with amounts, replaced on every run), ``revenue_by_city``
-    (one JSON object) and ``report`` (text).  Stops when no usable file
+    (accepted lines with amounts, replaced on every run), ``revenue`` (per
+    city), ``revenue_by_city`` (the same as one JSON object) and ``report`` (text).  Stops when no usable file
     exists.  Returns revenue per city computed from the clean zone.
     """
     spark = lines.sparkSession
@@ -158,10 +164,10 @@ def run_sales_etl(lines: DataFrame, landed: DataFrame, root: str) -> DataFrame:
     verdicts.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine")
     write_clean_zone(ops.with_amount(lines, landed, verdicts), f"{root}/clean")
     clean = read_clean_zone(spark, f"{root}/clean")
-    revenue = ops.revenue_by(clean, "ville").persist(StorageLevel.MEMORY_AND_DISK)
+    revenue = saved(ops.revenue_by(clean, "ville"), f"{root}/revenue")
     write_result_json(revenue, "ville", "revenue", f"{root}/revenue_by_city")
-    saved = read_result_json(spark, f"{root}/revenue_by_city", "ville", "revenue")
-    write_report(ops.report_text(saved), f"{root}/report")
+    loaded = read_result_json(spark, f"{root}/revenue_by_city", "ville", "revenue")
+    write_report(ops.report_text(loaded), f"{root}/report")
     return revenue
 
 
@@ -177,7 +183,7 @@ def run_sales_breakdown(clean: DataFrame, root: str) -> DataFrame:
     Saves each breakdown as a JSON object and one merged text report; returns
     the (section, label, revenue) rows.
     """
-    rows = ops.breakdown(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = saved(ops.breakdown(clean), f"{root}/revenue")
     for dim in ("ville", "produit"):
         part = rows.where(F.col("section") == dim)
         write_result_json(part, "label", "revenue", f"{root}/revenue_by_{dim}")
@@ -197,6 +203,44 @@ def sales_breakdown(spark, data_dir):
     return run_sales_breakdown(read_clean_zone(spark, f"{root}/clean"), root)
 
 
+def read_landed_csv(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    """Data lines and landed files of a folder of daily CSV files, as ``run_sales_etl`` takes them.
+
+    Stops when the folder is missing or holds no data.  Fields are bound by
+    position, because files with another header are rejected later as a whole.
+    ``line_no`` rises within a file but leaves gaps.  Zero-byte files are not
+    listed.
+    """
+    require_dataset(spark, source)
+    landed = file_headers(spark, source).select(
+        F.element_at(F.split("file_path", "/"), -1).alias("file_name"), "header", "size_bytes")
+    lines = (
+        spark.read.schema(", ".join(f"{c} string" for c in ops.RAW_COLUMNS))
+        .option("header", True).option("escape", '"').csv(source)
+        .select(F.element_at(F.split("_metadata.file_path", "/"), -1).alias("file_name"),
+                F.monotonically_increasing_id().alias("line_no"), *ops.RAW_COLUMNS)
+    )
+    return lines.na.fill("", ops.RAW_COLUMNS), landed
+
+
+def sales_etl_from_csv(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """The whole daily sales job over a folder of landed CSV files; returns revenue per city."""
+    return run_sales_etl(*read_landed_csv(spark, source), root)
+
+
+def sales_breakdown_from_csv(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """Revenue by city and by product from CSV files already validated.
+
+    Nothing is set aside here: a wrong header or a bad value stops the run.
+    """
+    require_dataset(spark, source)
+    require_header(spark, source, ops.RAW_COLUMNS)
+    typed = ops.typed_lines(read_csv_by_name(spark, source).na.fill(""))
+    bad = F.raise_error(F.concat(F.lit("bad price or quantity in sale "), F.col("id_vente")))
+    amount = F.when(F.col("bad"), bad).otherwise(F.col("prix_d") * F.col("quantite_l"))
+    return run_sales_breakdown(typed.withColumn("montant", amount), root)
+
+
 def landing_delay(spark, data_dir):
     """Per landed file, the day in its name, the day it landed and the delay."""
     return ops.landing_delay(_landed(spark, data_dir))

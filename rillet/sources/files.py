@@ -29,7 +29,7 @@ def require_dataset(spark: SparkSession, path: str) -> DataFrame:
 
 
 def file_headers(spark: SparkSession, path: str) -> DataFrame:
-    """First line of every text file under ``path``: (file_path, header).
+    """First line and byte size of every text file under ``path``: (file_path, header, size_bytes).
 
     Only the first block of each file is considered, and within it the line
     with the smallest row id, which is the first line of the file.
@@ -38,12 +38,13 @@ def file_headers(spark: SparkSession, path: str) -> DataFrame:
         "value",
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_size").alias("size_bytes"),
         F.monotonically_increasing_id().alias("row_id"),
     )
     return (
         lines.where(F.col("block_start") == 0)
         .groupBy("file_path")
-        .agg(F.min_by("value", "row_id").alias("header"))
+        .agg(F.min_by("value", "row_id").alias("header"), F.first("size_bytes").alias("size_bytes"))
     )
 
 

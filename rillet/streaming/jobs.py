@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from rillet.operators import clicks as clicks_ops
 from rillet.operators import rentals as rental_ops
@@ -24,7 +24,7 @@ from rillet.operators import text as text_ops
 from rillet.operators import weather as weather_ops
 from rillet.sources.csv import read_csv_stream
 from rillet.streaming.io import (
-    BATCH_COL, batch_folder_writer, changelog_writer, current_table, fan_out, last_batch,
+    BATCH_COL, MAX_FILE_AGE, batch_folder_writer, changelog_writer, current_table, fan_out, last_batch,
     read_batches, read_stream, run_to_end, start, write_snapshot,
 )
 
@@ -130,83 +130,90 @@ def flow_metrics(spark: SparkSession, out: str) -> DataFrame:
 
 # --- weather --------------------------------------------------------------------------
 
-AVERAGE_STATE = "reading_count bigint, sum_t double, sum_h double"
-AVERAGE_OUT = "station string, reading_count bigint, sum_t double, sum_h double"
+SUMS = "station string, reading_count bigint, sum_t double, sum_h double"
 
 
-def seq_order_fold():
-    """The per-station state function, built as a closure so it is shipped by value.
+def sums_in_order(rows: DataFrame) -> DataFrame:
+    """Count and sums per station, added one reading at a time in ``seq`` order.
 
-    It adds one station's hot readings of a micro-batch to the running
-    count and sums in ``seq`` order, so the sums are the same as a single
-    sequential loop over all readings in arrival order.
+    Spark sorts the rows of each task, on disk if need be, and Python sees a few
+    thousand at a time, so a busy station needs no more memory than a quiet one.
+    Rows with a NULL ``seq`` come first: sums carried over from earlier readings.
     """
 
-    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        count, sum_t, sum_h = state.get if state.exists else (0, 0.0, 0.0)
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-        # cumsum adds one value at a time, left to right.
-        sum_t = float(np.cumsum(np.concatenate(([sum_t], rows["temperature_f"].to_numpy())))[-1])
-        sum_h = float(np.cumsum(np.concatenate(([sum_h], rows["humidity"].to_numpy())))[-1])
-        count += len(rows)
-        state.update((count, sum_t, sum_h))
-        yield pd.DataFrame(
-            {"station": [key[0]], "reading_count": [count], "sum_t": [sum_t], "sum_h": [sum_h]}
-        )
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        station, count, sums = None, 0, np.zeros(2)
+        for batch in batches:
+            done = []
+            for name, part in batch.groupby("station", sort=False):
+                if name != station:
+                    done.append((station, count, *sums))
+                    station, count, sums = name, 0, np.zeros(2)
+                count += int(part["reading_count"].sum())
+                # cumsum adds one value at a time, from first to last.
+                sums = np.cumsum(np.vstack([sums, part[["sum_t", "sum_h"]].to_numpy()]), axis=0)[-1]
+            yield frame(done)
+        yield frame([(station, count, *sums)])
 
-    return fold
+    def frame(done: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame([d for d in done if d[0] is not None],
+                            columns=["station", "reading_count", "sum_t", "sum_h"])
+
+    ordered = rows.repartition("station").sortWithinPartitions("station", F.col("seq").asc_nulls_first())
+    return ordered.mapInPandas(fold, SUMS)
 
 
 def weather_stream(spark: SparkSession, source: str, out: str,
-                   files_per_batch: int | None = None, ordered_sums: bool = True,
-                   every: str | None = None) -> DataFrame:
+                   files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
     """Publish running per-station averages of hot readings, converted to Fahrenheit.
 
-    Lines are parsed; bad ones go to ``out/rejected``.  Hot readings are
-    grouped by station and added to per-station state, then each changed
-    station's averages are published as text to ``out/averages``.  Returns
-    the latest published value per station.
-
-    With ``ordered_sums`` (the default) each station's readings are added in
-    arrival (``seq``) order, so the published text is exactly that of a
-    sequential fold; a station's readings of one micro-batch are then
-    handled by one task, which the trigger size bounds.  Without it, Spark's
-    streaming aggregation adds partial sums per task (skew-proof, but the
-    last bits of a mean may depend on the split).
+    Every micro-batch is parsed once.  Bad lines go to ``out/rejected``; hot
+    readings are added to their station's sums in arrival (``seq``) order, so
+    the text is exactly that of a sequential loop over all readings.  The sums
+    and the published text of each changed station go to ``out/averages``,
+    from where the next batch takes them up; a replayed batch starts from the
+    sums before it.  Returns the latest published value per station.
     """
     lines = read_stream(spark, source, KEYED_RECORDS, files_per_batch=files_per_batch)
-    parsed = weather_ops.with_parse(lines)
-    rejected = parsed.where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason")
-    hot = weather_ops.hot_readings(parsed.where(F.col("reason").isNull())).select(
-        "station", "seq",
-        weather_ops.to_fahrenheit(F.col("temperature")).alias("temperature_f"), "humidity",
-    )
-    if ordered_sums:
-        sums = hot.groupBy("station").applyInPandasWithState(
-            seq_order_fold(), AVERAGE_OUT, AVERAGE_STATE, "update", GroupStateTimeout.NoTimeout
-        )
-    else:
-        sums = hot.groupBy("station").agg(
-            F.count(F.lit(1)).alias("reading_count"),
-            F.sum("temperature_f").alias("sum_t"),
-            F.sum("humidity").alias("sum_h"),
-        )
-    published = sums.select(
-        F.col("station").alias("key"),
-        weather_ops.format_averages(
-            F.col("sum_t") / F.col("reading_count"), F.col("sum_h") / F.col("reading_count")
-        ).alias("value"),
-    )
-    q_rejected = start(rejected, batch_folder_writer(f"{out}/rejected"),
-                       f"{out}/_checkpoints/rejected", mode="append", every=every)
-    q_averages = start(published, changelog_writer(f"{out}/averages", ["key"]),
-                       f"{out}/_checkpoints/averages", mode="update", every=every)
-    run_to_end(q_rejected, q_averages)
-    return current_table(spark, f"{out}/averages", ["key"])
+    averages = f"{out}/averages"
+    publish = changelog_writer(averages, ["key"])
+    write_rejected = batch_folder_writer(f"{out}/rejected")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        parsed = weather_ops.with_parse(batch).persist()
+        try:
+            bad = F.col("reason").isNotNull()
+            write_rejected(parsed.where(bad).select("seq", "key", "value", "reason"), batch_id)
+            rows = weather_ops.hot_readings(parsed.where(~bad)).select(
+                "station", "seq", F.lit(1).cast("bigint").alias("reading_count"),
+                weather_ops.to_fahrenheit(F.col("temperature")).alias("sum_t"), F.col("humidity").alias("sum_h"))
+            if batch_id:
+                known = current_table(batch.sparkSession, averages, ["key"], upto=batch_id - 1).select(
+                    F.col("key").alias("station"), F.lit(None).cast("bigint").alias("seq"),
+                    "reading_count", "sum_t", "sum_h")
+                rows = rows.unionByName(known.join(rows.select("station").distinct(), "station", "left_semi"))
+            text = weather_ops.format_averages(F.col("sum_t") / F.col("reading_count"),
+                                               F.col("sum_h") / F.col("reading_count"))
+            publish(sums_in_order(rows).select(
+                F.col("station").alias("key"), text.alias("value"), "reading_count", "sum_t", "sum_h"), batch_id)
+        finally:
+            parsed.unpersist()
+
+    run_to_end(start(lines, update, f"{out}/_checkpoint", mode="append", every=every))
+    return current_table(spark, averages, ["key"]).select("key", "value")
 
 
 # --- clicks ---------------------------------------------------------------------------
 
+def start_click_counts(spark: SparkSession, source: str, out: str, variant: str = "user",
+                       files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
+    """Start counting clicks; each changed count is published as text to ``out/changes``."""
+    records = read_stream(spark, source, CLICK_RECORDS, files_per_batch=files_per_batch)
+    counts = clicks_ops.click_counts(records, variant, count_col="count")
+    changelog = counts.select("key", clicks_ops.count_to_text(F.col("count")).alias("value"))
+    return start(changelog, changelog_writer(f"{out}/changes", ["key"]), f"{out}/_checkpoint", every=every)
+
+
 def click_stream(spark: SparkSession, source: str, out: str, variant: str = "user",
                  files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
     """Count clicks as they arrive and publish each changed count as text to ``out/changes``.
@@ -214,23 +221,20 @@ def click_stream(spark: SparkSession, source: str, out: str, variant: str = "use
     The variant 'global' (any letter case) counts everything under 'total';
     anything else counts per user.  Returns the latest published count per key.
     """
-    records = read_stream(spark, source, CLICK_RECORDS, files_per_batch=files_per_batch)
-    counts = clicks_ops.click_counts(records, variant, count_col="count")
-    changelog = counts.select("key", clicks_ops.count_to_text(F.col("count")).alias("value"))
-    changes = f"{out}/changes"
-    run_to_end(start(changelog, changelog_writer(changes, ["key"]), f"{out}/_checkpoint", every=every))
-    return current_table(spark, changes, ["key"])
+    run_to_end(start_click_counts(spark, source, out, variant, files_per_batch, every))
+    return current_table(spark, f"{out}/changes", ["key"])
 
 
 def count_listener(spark: SparkSession, source: str, out: str,
                    files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
     """Consume a count changelog of (seq, key, value) records into a latest-count table."""
     updates = read_stream(spark, source, KEYED_RECORDS, files_per_batch=files_per_batch)
-    return listen(spark, updates, out, every)
+    run_to_end(*start_listening(updates, out, every))
+    return latest_table(spark, out)
 
 
-def listen(spark: SparkSession, updates: DataFrame, out: str, every: str | None = None) -> DataFrame:
-    """Keep the latest valid count per key of a changelog stream.
+def start_listening(updates: DataFrame, out: str, every: str | None = None) -> list[StreamingQuery]:
+    """Start keeping the latest valid count per key of a changelog stream.
 
     Bad updates are skipped and written to ``out/rejected``; the latest valid
     count per key (by ``seq``) is kept as streaming state, and the keys it
@@ -239,12 +243,12 @@ def listen(spark: SparkSession, updates: DataFrame, out: str, every: str | None
     """
     rejected = clicks_ops.rejected_count_updates(updates)
     latest = clicks_ops.latest_by_key(clicks_ops.parse_count_updates(updates))
-    q_rejected = start(rejected, batch_folder_writer(f"{out}/rejected"),
-                       f"{out}/_checkpoints/rejected", mode="append", every=every)
-    q_latest = start(latest, changelog_writer(f"{out}/latest", ["key"]),
-                     f"{out}/_checkpoints/latest", mode="update", every=every)
-    run_to_end(q_rejected, q_latest)
-    return latest_table(spark, out)
+    return [
+        start(rejected, batch_folder_writer(f"{out}/rejected"),
+              f"{out}/_checkpoints/rejected", mode="append", every=every),
+        start(latest, changelog_writer(f"{out}/latest", ["key"]),
+              f"{out}/_checkpoints/latest", mode="update", every=every),
+    ]
 
 
 def latest_table(spark: SparkSession, out: str) -> DataFrame:
@@ -253,20 +257,29 @@ def latest_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def click_count_service(spark: SparkSession, source: str, out: str,
-                        files_per_batch: int | None = None) -> DataFrame:
+                        files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
     """Per-user click counts, published as a changelog and consumed into a latest-count table.
 
     The counting stage writes its changelog to ``out/counts/changes``; the
     listener stage reads that changelog as a stream (its batch number is the
-    publication order) and keeps ``out/listener``.  The total and the sorted
-    snapshot are served from the table and stored beside it.
+    publication order) and keeps ``out/listener``.  With ``every`` both stages
+    run side by side until stopped; without it the listener follows once the
+    available clicks are counted.  At the end the total and the sorted snapshot
+    are stored beside the table.
     """
-    click_stream(spark, source, f"{out}/counts", "user", files_per_batch)
-    changes = spark.readStream.schema(f"key string, value string, {BATCH_COL} bigint").parquet(
-        f"{out}/counts/changes"
-    )
-    table = listen(spark, changes.select(F.col(BATCH_COL).alias("seq"), "key", "value"),
-                   f"{out}/listener")
+    changes = f"{out}/counts/changes"
+    counting = start_click_counts(spark, source, f"{out}/counts", "user", files_per_batch, every)
+    if every:
+        # An empty batch, so that the listener finds the folder before the first count.
+        spark.createDataFrame([], "key string, value string").write.mode("ignore").parquet(f"{changes}/{BATCH_COL}=-1")
+    else:
+        run_to_end(counting)
+    published = spark.readStream.schema(f"key string, value string, {BATCH_COL} bigint").option(
+        "maxFileAge", MAX_FILE_AGE).parquet(changes)
+    listening = start_listening(published.select(F.col(BATCH_COL).alias("seq"), "key", "value"),
+                                f"{out}/listener", every)
+    run_to_end(counting, *listening)
+    table = latest_table(spark, f"{out}/listener")
     clicks_ops.total_clicks(table).write.mode("overwrite").parquet(f"{out}/total")
     clicks_ops.count_snapshot(table).write.mode("overwrite").parquet(f"{out}/snapshot")
     return table

@@ -54,8 +54,7 @@ def test_row_index_numbers_rows_null_first(spark, partitions):
     assert got == [(None, 2, 0), ("a", 3, 1), ("b", 1, 2), ("c", 4, 3)]
 
 
-@pytest.mark.parametrize("partitions", [1, 5, 23])
-def test_longest_gaps_with_a_hot_sensor(spark, partitions):
+def test_longest_gaps_with_a_hot_sensor(spark):
     import datetime as dt
 
     from rillet.operators.sensors import longest_gaps
@@ -68,7 +67,7 @@ def test_longest_gaps_with_a_hot_sensor(spark, partitions):
     rows += [("ONE", base), (None, base + dt.timedelta(seconds=40)), (None, base), ("HOT", None)]
     df = spark.createDataFrame(rows, "capteur string, timestamp timestamp")
     got = {r.capteur: (r.reading_count, r.max_gap_seconds)
-           for r in longest_gaps(df, partitions).collect()}
+           for r in longest_gaps(df).collect()}
     expected = {}
     for sensor in {"HOT", "RARE", "ONE", None}:
         times = sorted(t for c, t in rows if c == sensor and t is not None)

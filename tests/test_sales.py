@@ -132,3 +132,43 @@ def test_breakdown_job_saves_both_json_objects(spark, scratch):
         f = [x for x in os.listdir(f"{root}/revenue_by_{dim}") if x.endswith(".txt")][0]
         obj = json.loads(open(f"{root}/revenue_by_{dim}/{f}", encoding="utf-8").read())
         assert expected in obj.values()
+
+
+def write_csv(folder, name, header, rows):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+        f.write("".join(",".join(r) + "\n" for r in [header.split(","), *rows]) if header else "")
+
+
+def test_etl_from_csv_files_equals_the_table_version(spark, scratch):
+    swapped = "ville,id_vente,produit,prix,quantite"
+    files = {
+        "a_swapped.csv": (swapped, 1, [("Rabat", "1", "PC", "5", "1")]),
+        "b.csv": (HEADER, 1, GOLDEN),
+        "c.csv": (HEADER, 1, [("7", "", "PC", "10", "2"), ("8", "Rabat", "PC", "0.5", "1")]),
+        "d_bad.csv": (HEADER, 1, [("9", "Rabat", "PC", "abc", "1")]),
+        "e_empty.csv": (None, 0, []),
+    }
+    for name, (header, _, rows) in files.items():
+        write_csv(f"{scratch}/in", name, header, rows)
+    got = plans.sales_etl_from_csv(spark, f"{scratch}/in", f"{scratch}/out")
+    table = plans.run_sales_etl(*landing(spark, files), f"{scratch}/out2")
+    expected = {"Casablanca": 23500.0, "Rabat": 6100.5, "Marrakech": 1500.0, "Tanger": 8500.0, "": 20.0}
+    assert dict(map(tuple, got.collect())) == dict(map(tuple, table.collect())) == expected
+    quarantine = spark.read.parquet(f"{scratch}/out/quarantine").collect()
+    assert {(r.file_name, r.reason) for r in quarantine} == {("a_swapped.csv", "bad_header"), ("d_bad.csv", "bad_value")}
+    with pytest.raises(FileNotFoundError):
+        plans.sales_etl_from_csv(spark, f"{scratch}/missing", f"{scratch}/out3")
+
+
+def test_breakdown_from_csv_stops_at_a_bad_file(spark, scratch):
+    write_csv(f"{scratch}/in", "a.csv", HEADER, GOLDEN)
+    rows = plans.sales_breakdown_from_csv(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    assert {r.label: r.revenue for r in rows if r.section == "produit"} == {
+        "PC": 24500.0, "Clavier": 1500.0, "Souris": 1500.0, "Ecran": 12100.0}
+    write_csv(f"{scratch}/in", "b.csv", HEADER, [("7", "Rabat", "PC", "abc", "1")])
+    with pytest.raises(Exception, match="bad price or quantity in sale 7"):
+        plans.sales_breakdown_from_csv(spark, f"{scratch}/in", f"{scratch}/out2").collect()
+    write_csv(f"{scratch}/in", "c.csv", HEADER.upper(), GOLDEN)
+    with pytest.raises(ValueError):
+        plans.sales_breakdown_from_csv(spark, f"{scratch}/in", f"{scratch}/out3")

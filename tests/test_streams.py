@@ -248,15 +248,65 @@ def test_click_count_service_across_restart(spark, scratch):
     assert sorted(tuple(r) for r in spark.read.parquet(f"{out}/snapshot").collect()) == [("u1", 2), ("u2", 2)]
 
 
-def test_weather_stream_with_partial_sums(spark, scratch):
-    src = os.path.join(scratch, "lines")
+def test_weather_sums_follow_arrival_order_across_small_batches(spark, scratch):
+    import random
+
+    from pyspark.sql import functions as F
+
+    # Made-up readings, most of them of one station, whose sum depends on their order.
+    rng = random.Random(3)
+    rows = [(i, rng.choice(["HOT"] * 8 + ["S1", "S2"]), rng.choice([1e16, 0.1, 3.7, -1e16]), rng.random())
+            for i in range(2000)]
+    expected = {}
+    for _, station, t, h in rows:
+        n, a, b = expected.get(station, (0, 0.0, 0.0))
+        expected[station] = (n + 1, a + t, b + h)
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "seq bigint, station string, sum_t double, sum_h double").withColumn(
+        "reading_count", F.lit(1).cast("bigint"))
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        got = {r.station: (r.reading_count, r.sum_t, r.sum_h) for r in jobs.sums_in_order(df).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert got == expected
+
+
+def test_click_count_service_counts_clicks_that_arrive_while_it_runs(spark, scratch):
+    import threading
+    import time
+
+    src, out = os.path.join(scratch, "clicks"), os.path.join(scratch, "out")
     os.makedirs(src)
-    lines = ["Station1, 25.3, 60", "Station2, 35.0, 50", "Station2, 40.0, 45", "Station1, 32.0, 70"]
-    write_records(spark, src, 0, [(i, None, line) for i, line in enumerate(lines)], KEYED)
-    got = {r.key: r.value for r in
-           jobs.weather_stream(spark, src, os.path.join(scratch, "out"), ordered_sums=False).collect()}
-    assert got == {"Station2": "Temperature moyenne = 99.5 F, Humidite moyenne = 47.5 %",
-                   "Station1": "Temperature moyenne = 89.6 F, Humidite moyenne = 70.0 %"}
+    write_records(spark, src, 0, click_rows(0, [("u1", "click")]), CLICKS)
+    service = threading.Thread(target=jobs.click_count_service, args=(spark, src, out),
+                               kwargs={"every": "1 second"})
+    service.start()
+
+    def wait_for(expected):
+        table = None
+        for _ in range(60):
+            time.sleep(1)
+            if os.path.isdir(f"{out}/listener/latest/batch_id=0"):
+                try:
+                    table = {r.key: r["count"] for r in jobs.latest_table(spark, f"{out}/listener").collect()}
+                except Exception:  # a batch folder is being written
+                    continue
+                if table == expected:
+                    return
+        raise AssertionError(table)
+
+    try:
+        wait_for({"u1": 1})
+        write_records(spark, src, 1, click_rows(10, [("u1", "click"), ("u2", "click")]), CLICKS)
+        wait_for({"u1": 2, "u2": 1})
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+        service.join(60)
+    assert spark.read.parquet(f"{out}/total").first()[0] == 3
 
 
 def test_failing_query_stops_its_siblings(spark, scratch):
