@@ -261,17 +261,13 @@ def station_balance(rentals: DataFrame) -> DataFrame:
     """Departures, arrivals and arrivals minus departures per station and UTC day.
 
     Departures count by start station and start day, arrivals by end station
-    and end day; both sides are one union and one partial aggregation.
+    and end day; one scan gives both events of a rental.
     """
-    departures = rentals.select(
-        F.col("start_station").alias("station"), F.to_date("start_time").alias("day"),
-        F.lit(1).alias("dep"), F.lit(0).alias("arr"),
-    )
-    arrivals = rentals.select(
-        F.col("end_station").alias("station"), F.to_date("end_time").alias("day"),
-        F.lit(0).alias("dep"), F.lit(1).alias("arr"),
-    )
-    return departures.unionByName(arrivals).groupBy("station", "day").agg(
+    event = lambda side, dep, arr: F.struct(
+        F.col(f"{side}_station").alias("station"), F.to_date(f"{side}_time").alias("day"),
+        F.lit(dep).alias("dep"), F.lit(arr).alias("arr"))
+    events = rentals.select(F.inline(F.array(event("start", 1, 0), event("end", 0, 1))))
+    return events.groupBy("station", "day").agg(
         F.sum("dep").cast("bigint").alias("departures"),
         F.sum("arr").cast("bigint").alias("arrivals"),
         (F.sum("arr") - F.sum("dep")).cast("bigint").alias("balance"),

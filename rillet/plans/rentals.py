@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rillet.operators import rentals as ops
 from rillet.session import run_folder
@@ -28,20 +28,24 @@ def typed_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.type_rentals(raw_rentals(spark, data_dir))
 
 
-def load_rentals_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a rental CSV export, type it and keep it for the analyses.
+def store_typed(typed: DataFrame, path: str) -> DataFrame:
+    """Write the typed rentals once and return the stored copy, which every analysis can read.
 
-    The typed table is persisted and counted over all columns at once, so a
-    malformed line fails the run before any analysis produces a result.
+    The write reads every column, so a malformed line fails the run before any
+    analysis produces a result.
     """
-    typed = ops.type_rentals(read_csv_strict(spark, path)).persist(StorageLevel.MEMORY_AND_DISK)
-    typed.count()
-    return typed
+    typed.write.mode("overwrite").parquet(path)
+    return typed.sparkSession.read.schema(typed.schema).parquet(path)
+
+
+def load_rentals_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a rental CSV export, type it and keep it for the analyses."""
+    return store_typed(ops.type_rentals(read_csv_strict(spark, path)), run_folder(spark, "rentals"))
 
 
 def rentals_load(spark, data_dir):
-    """The typed rental table, one row per exported row."""
-    return typed_rentals(spark, data_dir)
+    """The typed rental table, one row per exported row, stored once for all analyses."""
+    return store_typed(typed_rentals(spark, data_dir), run_folder(spark, "rentals"))
 
 
 def rental_count(spark, data_dir):
@@ -168,13 +172,13 @@ def run_rentals_report(typed: DataFrame, out_dir: str, parallel_jobs: int = 4) -
     were written.
     """
     spark = typed.sparkSession
-    typed.write.mode("overwrite").parquet(f"{out_dir}/typed")
-    typed = spark.read.parquet(f"{out_dir}/typed")
+    typed = store_typed(typed, f"{out_dir}/typed")
     rows = [(name, f"{out_dir}/{name}") for name in ANALYSES]
 
     def store(name: str, path: str) -> int:
-        ANALYSES[name](typed).write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path).count()
+        written = Observation()
+        ANALYSES[name](typed).observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        return written.get["rows"]
 
     # The analyses are independent jobs; submitting them together lets the
     # scheduler run their stages side by side instead of one after another.
