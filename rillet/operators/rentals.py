@@ -10,11 +10,14 @@ row per task, not a hot task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.numbers import dot_decimal, parse_time, truncating_int
 from rillet.operators.common import money_sum
+from rillet.session import checkpoint_root
 
 BOM = "\ufeff"  # byte-order mark
 
@@ -282,8 +285,6 @@ def bike_idle_time(rentals: DataFrame) -> DataFrame:
     Rentals are ordered within a bike's day, and days are joined up by their
     latest returns, so a busy bike spreads over as many partitions as days.
     """
-    from pyspark.sql import Window
-
     day = ["bike_id", "day"]
     timed = rentals.where(F.col("start_time").isNotNull()).select(
         "bike_id", F.to_date("start_time").alias("day"), "rental_id",
@@ -298,3 +299,106 @@ def bike_idle_time(rentals: DataFrame) -> DataFrame:
     idle = F.col("r.s") - F.greatest("r.back", "k.known")
     return stepped.alias("r").join(known.alias("k"), same_day).groupBy(F.col("r.bike_id").alias("bike_id")).agg(
         F.count(F.lit(1)).alias("rental_count"), (F.max(F.when(idle >= 0, idle)) / 60_000_000).alias("max_idle_minutes"))
+
+
+def merge_copies(rentals: DataFrame) -> DataFrame:
+    """Typed rentals with equal rows merged into one; ``copies`` is how many there were."""
+    return rentals.groupBy(*RENTAL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def with_id_status(merged: DataFrame) -> DataFrame:
+    """Merged rentals with a ``status``: 'no_id', 'conflict' (other values under the same id) or 'clean'."""
+    reused = merged.where(F.col("rental_id").isNotNull()).groupBy("rental_id").agg(
+        F.count(F.lit(1)).alias("versions")).where("versions > 1")
+    status = F.when(F.col("rental_id").isNull(), "no_id").when(
+        F.col("versions").isNotNull(), "conflict").otherwise("clean")
+    return merged.join(reused, "rental_id", "left").select(*RENTAL_COLUMNS, "copies", status.alias("status"))
+
+
+def grouped_median(values: DataFrame, key: str, value: str, width: int) -> DataFrame:
+    """Exact median of a whole-number column per key (NULL its own group): (key, n, median).
+
+    Values are counted in ranges of ``width``; the ranges that hold the middle
+    ranks are found first, and only their values are put in order.  So a key
+    with a large share of the rows never has them all in one task.
+    """
+    counts = values.groupBy(key, F.floor(F.col(value) / width).alias("_range"), value).agg(
+        F.count(F.lit(1)).alias("_n"))
+    by_key = Window.partitionBy(key)
+    ranges = counts.groupBy(key, "_range").agg(F.sum("_n").alias("_size")).select(
+        F.col(key).alias("_key"), F.col("_range").alias("_r"), "_size",
+        F.sum("_size").over(by_key).alias("n"),
+        (F.sum("_size").over(by_key.orderBy("_range")) - F.col("_size")).alias("_before"))
+    low, high = F.expr("(n + 1) div 2"), F.expr("n div 2 + 1")
+    middle = ranges.where((F.col("_before") < high) & (F.col("_before") + F.col("_size") >= low))
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_r"))
+    rank = F.col("_before") + F.sum("_n").over(Window.partitionBy(key, "_range").orderBy(value))
+    ordered = counts.join(middle, same).withColumn("_rank", rank)
+    return ordered.groupBy(key, "n").agg(
+        ((F.min(F.when(F.col("_rank") >= low, F.col(value))) + F.min(F.when(F.col("_rank") >= high, F.col(value))))
+         / 2).alias("median"))
+
+
+def station_dwell(rentals: DataFrame) -> DataFrame:
+    """Per end station: stays of returned bikes until their next rental, and the median in minutes.
+
+    A rental that ends no later than it starts is no return.  The next rental
+    is looked for among the starts of the same day and, failing that, at the
+    first start of a later day, so a busy bike spreads over as many tasks as days.
+    """
+    start, end = F.unix_micros("start_time"), F.unix_micros("end_time")
+    returned = end.isNotNull() & F.coalesce(start < end, F.lit(True))
+    event = lambda time, at, s, e: F.struct(
+        F.to_date(time).alias("day"), at.alias("t"), s.alias("s"), e.alias("e"), F.col("end_station"))
+    none = F.lit(None).cast("bigint")
+    events = rentals.where(F.col("bike_id").isNotNull()).select("bike_id", F.inline(F.array_compact(F.array(
+        F.when(start.isNotNull(), event("start_time", start, start, none)),
+        F.when(returned, event("end_time", end, none, end))))))
+    day = ["bike_id", "day"]
+    # Latest first: the smallest start so far, that of the same instant included.
+    following = Window.partitionBy(*day).orderBy(F.col("t").desc())
+    returns = events.withColumn("next_today", F.min("s").over(following)).where(F.col("e").isNotNull())
+    later = Window.partitionBy("bike_id").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy(*day).agg(F.min("s").alias("first_start")).select(
+        *day, F.min("first_start").over(later).alias("next_later"))
+    stays = returns.join(days, day).select(
+        "end_station", (F.coalesce("next_today", "next_later") - F.col("e")).alias("stay"))
+    return grouped_median(stays.where(F.col("stay").isNotNull()), "end_station", "stay", 3_600_000_000).select(
+        "end_station", F.col("n").cast("bigint").alias("stays"),
+        (F.col("median") / 60_000_000).alias("median_dwell_minutes"))
+
+
+def demand_forecast(rentals: DataFrame, days: int = 7, prior_days: float = 7.0) -> DataFrame:
+    """Hourly rentals per start station in the latest ``days`` dates, and their forecast from the time before.
+
+    The forecast is the station's mean for that hour of day.  It is drawn
+    towards the station's mean demand spread like that of all stations, which
+    weighs as much as ``prior_days`` of observations: stations with few rentals
+    borrow the common daily profile.  Rentals without a start time are left out.
+    """
+    checkpoint_root(rentals.sparkSession)
+    hourly = rentals.where(F.col("start_time").isNotNull()).groupBy(
+        "start_station", F.date_trunc("hour", "start_time").alias("hour_start")
+    ).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    first, last = hourly.agg(F.to_date(F.min("hour_start")), F.to_date(F.max("hour_start"))).first()
+    week = (last or date.max) - timedelta(days=days - 1)
+    past_days = (week - (first or week)).days
+    past = hourly.where(F.to_date("hour_start") < F.lit(week)).groupBy(
+        "start_station", F.hour("hour_start").alias("hour")).agg(F.sum("n").alias("n"))
+    profile = past.groupBy("hour").agg(F.sum("n").alias("of_hour"))
+    profile = profile.select("hour", (F.col("of_hour") / F.sum("of_hour").over(Window.partitionBy())).alias("share"))
+    stations = past.groupBy("start_station").agg(
+        F.sum("n").alias("of_station"), F.map_from_entries(F.collect_list(F.struct("hour", "n"))).alias("by_hour"))
+    hours = F.sequence(F.lit(week).cast("timestamp"),
+                       F.lit(week).cast("timestamp") + F.expr(f"INTERVAL {24 * days - 1} HOURS"),
+                       F.expr("INTERVAL 1 HOUR"))
+    grid = stations.withColumn("hour_start", F.explode(hours)).withColumn("hour", F.hour("hour_start"))
+    usual = F.col("of_station") / max(past_days, 1) * F.coalesce("share", F.lit(0.0))
+    seen = F.coalesce(F.element_at("by_hour", F.col("hour")), F.lit(0))
+    expected = (seen + prior_days * usual) / (past_days + prior_days)
+    same = F.col("g.start_station").eqNullSafe(F.col("a.start_station")) & (
+        F.col("g.hour_start") == F.col("a.hour_start"))
+    # One row per hour of the day: a bounded broadcast.
+    return grid.join(F.broadcast(profile), "hour", "left").alias("g").join(hourly.alias("a"), same, "left").select(
+        "g.start_station", "g.hour_start", F.coalesce("a.n", F.lit(0)).cast("bigint").alias("rental_count"),
+        expected.alias("forecast"))

@@ -221,3 +221,32 @@ def station_balance(spark, data_dir):
 def bike_idle_time(spark, data_dir):
     """Per bike, the longest time between a return and its next rental, to find unused bikes."""
     return ops.bike_idle_time(typed_rentals(spark, data_dir))
+
+
+def reconcile(typed: DataFrame, out_dir: str) -> DataFrame:
+    """Merge repeated rentals and part the clean ones from those with a missing or reused id.
+
+    ``out_dir/clean`` holds each clean rental once; ``out_dir/quarantine`` holds
+    every version of a reused id, and rows without an id.  Returns both, with
+    the number of copies and the status.
+    """
+    spark = typed.sparkSession
+    judged = ops.with_id_status(store_typed(ops.merge_copies(typed), f"{out_dir}/merged"))
+    judged.where("status = 'clean'").write.mode("overwrite").parquet(f"{out_dir}/clean")
+    judged.where("status <> 'clean'").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return spark.read.schema(judged.schema).parquet(f"{out_dir}/clean", f"{out_dir}/quarantine")
+
+
+def rentals_reconcile(spark, data_dir):
+    """Every distinct rental with its copies, and whether its id is clean, reused or missing."""
+    return reconcile(typed_rentals(spark, data_dir), run_folder(spark, "rentals-reconcile"))
+
+
+def station_dwell(spark, data_dir):
+    """Per end station, the median time bikes stay before their next rental, for rebalancing."""
+    return ops.station_dwell(typed_rentals(spark, data_dir))
+
+
+def station_demand_forecast(spark, data_dir):
+    """Hourly demand per start station in the latest week, forecast from the weeks before, beside the counts."""
+    return ops.demand_forecast(typed_rentals(spark, data_dir))

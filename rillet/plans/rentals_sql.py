@@ -191,3 +191,25 @@ BIKE_IDLE_TIME_SQL = _typed("""
 SELECT bike_id, CAST(count(*) AS BIGINT) AS rental_count, max(idle) FILTER (idle >= 0) / 60000000.0 AS max_idle_minutes
 FROM ordered GROUP BY bike_id
 """)
+
+RENTALS_RECONCILE_SQL = _typed("""
+, merged AS (
+  SELECT *, CAST(count(*) AS BIGINT) AS copies FROM typed GROUP BY ALL
+)
+SELECT *, CASE WHEN rental_id IS NULL THEN 'no_id'
+               WHEN count(*) OVER (PARTITION BY rental_id) > 1 THEN 'conflict' ELSE 'clean' END AS status
+FROM merged
+""")
+
+STATION_DWELL_SQL = _typed("""
+, returned AS (
+  SELECT end_station, bike_id, end_time FROM typed
+  WHERE bike_id IS NOT NULL AND end_time IS NOT NULL AND (start_time IS NULL OR start_time < end_time)
+), stays AS (
+  SELECT r.end_station, epoch_us(s.start_time) - epoch_us(r.end_time) AS stay
+  FROM returned r ASOF JOIN (SELECT DISTINCT bike_id, start_time FROM typed WHERE start_time IS NOT NULL) s
+    ON r.bike_id = s.bike_id AND r.end_time <= s.start_time
+)
+SELECT end_station, CAST(count(*) AS BIGINT) AS stays, median(stay) / 60000000.0 AS median_dwell_minutes
+FROM stays GROUP BY end_station
+""")

@@ -57,3 +57,8 @@ def sensor_gaps(spark, data_dir):
 def sensor_hourly_profile(spark, data_dir):
     """Readings and mean, minimum, maximum value per sensor kind and UTC hour of day."""
     return ops.hourly_profile(_readings(spark, data_dir))
+
+
+def sensor_alert_episodes(spark, data_dir):
+    """Each sensor's consecutive alerts as one incident with start, end, alerts and peak."""
+    return ops.alert_episodes(_readings(spark, data_dir))

@@ -101,3 +101,16 @@ SELECT split_part(capteur, '_', 2) AS kind, CAST(hour(timestamp) AS INTEGER) AS
        min(valeur) AS min_value, max(valeur) AS max_value
 FROM sensor_readings GROUP BY 1, 2
 """
+
+# An episode's alert times share the number of quiet times before them.
+SENSOR_ALERT_EPISODES_SQL = """
+WITH times AS (
+  SELECT capteur, timestamp AS t, count(*) FILTER (WHERE valeur > 35.0) AS alerts, max(valeur) AS peak
+  FROM sensor_readings WHERE timestamp IS NOT NULL AND valeur IS NOT NULL GROUP BY ALL
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE alerts = 0) OVER (PARTITION BY capteur ORDER BY t) AS episode FROM times
+)
+SELECT capteur, min(t) AS first_alert, max(t) AS last_alert, CAST(sum(alerts) AS BIGINT) AS alert_count,
+       max(peak) AS valeur_max
+FROM numbered WHERE alerts > 0 GROUP BY capteur, episode
+"""

@@ -85,3 +85,52 @@ def test_late_share_with_dense_and_sparse_arrival_numbers(spark, partitions, spr
            for r in clicks.late_share_by_day(df, partitions=partitions).collect()}
     assert got == {dt.date(2026, 3, 1): (7, 3, 3 / 7), dt.date(2026, 3, 2): (2, 0, 0.0), None: (1, 0, 0.0)}
     assert clicks.late_share_by_day(df.limit(0), partitions=partitions).collect() == []
+
+
+def test_alert_episodes(spark):
+    nan, inf = float("nan"), float("inf")
+    rows = [(at(1, 1), "A", 40.0), (at(1, 2), "A", 50.0), (at(1, 2), "A", 10.0), (at(1, 3), "A", 35.0),
+            (at(1, 4), "A", 36.0), (at(3, 4), "A", inf), (at(5, 4), "A", nan), (at(5, 5), "A", None),
+            (at(5, 6), "A", 1.0), (None, "A", 99.0), (at(5, 7), "A", 37.0), (at(1, 1), None, 40.0), (at(1), "B", 3.0)]
+    got = sensors.alert_episodes(spark.createDataFrame(rows, "timestamp timestamp, capteur string, valeur double"))
+    assert {(r[0], r[1], r[2], r[3], str(r[4])) for r in got.collect()} == {
+        ("A", at(1, 1), at(1, 2), 2, "50.0"), ("A", at(1, 4), at(5, 4), 3, "nan"),
+        ("A", at(5, 7), at(5, 7), 1, "37.0"), (None, at(1, 1), at(1, 1), 1, "40.0")}
+
+
+def trips(spark, rows):
+    """Typed rentals with the given (id, bike, end station, start, end)."""
+    short = spark.createDataFrame(
+        rows, "rental_id int, bike_id string, end_station string, start_time timestamp, end_time timestamp")
+    return short.selectExpr("rental_id", "30 AS age", "'F' AS gender", "'S' AS start_station", "end_station",
+                            "start_time", "end_time", "5 AS duration_minutes", "1.5D AS price", "bike_id")
+
+
+def test_station_dwell(spark):
+    got = rentals.station_dwell(trips(spark, [
+        (1, "b", "X", at(1, 8), at(1, 9)),      # next start at 9:00 exactly: 0 minutes
+        (2, "b", "X", at(1, 9), at(1, 10)),     # next start two days later: 2880 minutes
+        (3, "b", None, at(3, 10), at(3, 11)),   # never rented again
+        (4, "b", "X", at(1, 12), at(1, 11)),    # ends before it starts: no return, but a start
+        (5, "c", None, None, at(2, 1)),         # an unknown start is no obstacle
+        (6, "c", "Y", at(2, 1, 30), None),
+        (7, None, "X", at(1, 1), at(1, 2)),
+    ]))
+    assert {tuple(r) for r in got.collect()} == {("X", 2, 60.0), (None, 1, 30.0)}
+
+
+def test_reconciled_ids(spark):
+    rows = [(1, "b", "X", at(1), at(2)), (1, "b", "X", at(1), at(2)), (2, "b", "X", at(1), at(2)),
+            (2, "b", "X", at(1), None), (None, "b", "X", at(1), None), (None, "b", "X", at(1), None)]
+    got = rentals.with_id_status(rentals.merge_copies(trips(spark, rows)))
+    assert sorted((r.rental_id or 0, r.copies, r.status) for r in got.collect()) == [
+        (0, 2, "no_id"), (1, 2, "clean"), (2, 1, "conflict"), (2, 1, "conflict")]
+
+
+def test_demand_forecast(spark):
+    past = [(d, "b", "X", at(d, 8, 5), None) for d in range(1, 15)]
+    got = rentals.demand_forecast(trips(spark, past + [(99, "b", "X", at(21, 8, 59), None)])).collect()
+    assert len(got) == 168 and sum(r.rental_count for r in got) == 1
+    assert {(r.hour_start.hour == 8, round(r.forecast, 9)) for r in got} == {(True, 1.0), (False, 0.0)}
+    assert rentals.demand_forecast(trips(spark, past[:3])).count() == 0
+    assert rentals.demand_forecast(trips(spark, past).limit(0)).count() == 0
