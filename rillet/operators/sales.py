@@ -40,10 +40,14 @@ def landing_manifest(landed: DataFrame) -> DataFrame:
     return landed.select("file_name", "size_bytes", (F.col("size_bytes") > 0).alias("usable"))
 
 
+class NoUsableFiles(RuntimeError):
+    """Nothing has landed, or every landed file is empty."""
+
+
 def require_usable(manifest: DataFrame) -> DataFrame:
     """Stop the run when no landed file exists or every one is empty."""
     if manifest.where(F.col("usable")).limit(1).count() == 0:
-        raise RuntimeError("no usable landed sales file: nothing exists or every file is empty")
+        raise NoUsableFiles("no usable landed sales file: nothing exists or every file is empty")
     return manifest
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from rillet.operators import sales as ops
 from rillet.session import run_folder
 from rillet.sources.csv import read_csv_by_name, read_zone_csv, write_zone_csv
-from rillet.sources.files import file_headers, require_dataset, require_header
+from rillet.sources.files import exact_headers, list_files, require_dataset, require_header
+from rillet.sources.landing import land_sales_files
 from rillet.sources.tables import read_table
 
 CLEAN_SCHEMA = (
@@ -207,18 +208,18 @@ def read_landed_csv(spark: SparkSession, source: str) -> tuple[DataFrame, DataFr
     """Data lines and landed files of a folder of daily CSV files, as ``run_sales_etl`` takes them.
 
     Stops when the folder is missing or holds no data.  Fields are bound by
-    position, because files with another header are rejected later as a whole.
-    ``line_no`` rises within a file but leaves gaps.  Zero-byte files are not
-    listed.
+    position, because files with another header are rejected later as a whole;
+    they may hold line breaks, and an empty field is empty text.  ``line_no``
+    rises within a file but leaves gaps.
     """
-    require_dataset(spark, source)
-    landed = file_headers(spark, source).select(
-        F.element_at(F.split("file_path", "/"), -1).alias("file_name"), "header", "size_bytes")
+    name = lambda path: F.element_at(F.split(path, "/"), -1).alias("file_name")
+    listed = list_files(spark, source).select(name("path"), "size_bytes")
+    ops.require_usable(ops.landing_manifest(listed))
+    landed = listed.join(exact_headers(spark, source).select(name("path"), "header"), "file_name", "left")
     lines = (
         spark.read.schema(", ".join(f"{c} string" for c in ops.RAW_COLUMNS))
-        .option("header", True).option("escape", '"').csv(source)
-        .select(F.element_at(F.split("_metadata.file_path", "/"), -1).alias("file_name"),
-                F.monotonically_increasing_id().alias("line_no"), *ops.RAW_COLUMNS)
+        .option("header", True).option("escape", '"').option("multiLine", True).option("lineSep", "\n").csv(source)
+        .select(name("_metadata.file_path"), F.monotonically_increasing_id().alias("line_no"), *ops.RAW_COLUMNS)
     )
     return lines.na.fill("", ops.RAW_COLUMNS), landed
 
@@ -228,6 +229,39 @@ def sales_etl_from_csv(spark: SparkSession, source: str, root: str) -> DataFrame
     return run_sales_etl(*read_landed_csv(spark, source), root)
 
 
+def run_sales_days(spark: SparkSession, landing: str, root: str, days: list[str],
+                   parallel_runs: int = 8) -> DataFrame:
+    """One run of the sales job per day, each over the CSV files in ``landing/<day>``.
+
+    A run writes under ``root/run_date=<day>`` alone, so repeating a day replaces
+    that day only.  A day without usable files fails alone; ``root/runs`` holds the
+    outcome of each day of this call.  Returns revenue per day and city.
+    """
+    def run(day: str) -> tuple[str, str | None]:
+        try:
+            sales_etl_from_csv(spark, f"{landing}/{day}", f"{root}/run_date={day}")
+        except (FileNotFoundError, ops.NoUsableFiles) as e:
+            return day, str(e)
+        return day, None
+
+    # Days are independent; side by side, small ones do not wait for each other.
+    with ThreadPoolExecutor(max_workers=parallel_runs) as pool:
+        outcomes = list(pool.map(run, days))
+    spark.createDataFrame(outcomes, "run_date string, error string").write.mode("overwrite").parquet(f"{root}/runs")
+    done = [f"{root}/run_date={day}/revenue" for day, error in outcomes if error is None]
+    revenue = "ville string, revenue double, run_date date"
+    if not done:
+        return spark.createDataFrame([], revenue).select("run_date", "ville", "revenue")
+    return spark.read.schema(revenue).option("basePath", root).parquet(*done).select("run_date", "ville", "revenue")
+
+
+def sales_daily_runs(spark, data_dir):
+    """Revenue per city of each day's run over the CSV files that landed that day."""
+    root = run_folder(spark, "sales-days")
+    days = land_sales_files(_lines(spark, data_dir), _landed(spark, data_dir), f"{root}/landing")
+    return run_sales_days(spark, f"{root}/landing", f"{root}/runs", days)
+
+
 def sales_breakdown_from_csv(spark: SparkSession, source: str, root: str) -> DataFrame:
     """Revenue by city and by product from CSV files already validated.
 

@@ -89,3 +89,8 @@ SELECT TRY_CAST(regexp_extract(file_name, '_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})_'
        CAST(count(*) AS BIGINT) AS line_count, {_MONEY} AS revenue
 FROM clean GROUP BY 1
 """
+
+SALES_DAILY_RUNS_SQL = VERDICTS_CTE + f"""
+SELECT CAST(f.landed_at AS DATE) AS run_date, coalesce(c.ville, '') AS ville, {_MONEY} AS revenue
+FROM clean c JOIN landed_files f USING (file_name) GROUP BY 1, 2
+"""

@@ -48,6 +48,30 @@ def file_headers(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Path and byte size of every file directly in a folder, zero-byte files included.
+
+    The driver lists names and sizes only.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        raise FileNotFoundError(f"dataset not found: {folder}")
+    found = [(f.getPath().toString(), f.getLen()) for f in files.listStatus(path) if f.isFile()]
+    return spark.createDataFrame(found, "path string, size_bytes bigint")
+
+
+def exact_headers(spark: SparkSession, path: str, longest: int = 65536) -> DataFrame:
+    """First line of every non-empty file, with any byte-order mark: (path, header).
+
+    Spark's text readers remove the mark.  A task holds one file at a time, so
+    this is for files of a moderate size, such as those that arrive daily.
+    """
+    start = F.substring("content", 1, longest).cast("string")
+    return spark.read.format("binaryFile").load(path).select(
+        "path", F.split(start, "\\r?\\n", 2)[0].alias("header"))
+
+
 def require_header(spark: SparkSession, path: str, expected: Sequence[str]) -> DataFrame:
     """Fail unless every file's header is exactly the expected names, order and case."""
     wanted = ",".join(expected)

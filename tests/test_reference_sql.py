@@ -21,6 +21,10 @@ STREAM_QUERIES = [
 ]
 
 
+# One Spark run per day: compared on the smallest tables only.
+DAILY_JOBS = {"sales_daily_runs"}
+
+
 def _batch_cases():
     cases = []
     for m in BATCH_MODULES:
@@ -28,7 +32,7 @@ def _batch_cases():
         sql = importlib.import_module(f"rillet.plans.{m}_sql")
         for const in sorted(dir(sql)):
             name = const[:-4].lower()
-            if const.endswith("_SQL") and hasattr(plans, name):
+            if const.endswith("_SQL") and hasattr(plans, name) and name not in DAILY_JOBS:
                 cases.append(pytest.param(m, name, id=name))
     return cases
 
@@ -42,6 +46,10 @@ def test_batch_query(spark, data_root, folder, module, name):
     assert_same_rows(getattr(plans, name)(spark, d), getattr(sql, name.upper() + "_SQL"), d)
 
 
+def test_daily_runs(spark, data_root):
+    test_batch_query(spark, data_root, "sf0.001", "sales", "sales_daily_runs")
+
+
 @pytest.mark.parametrize("module,name", [pytest.param(m, n, id=n) for m, n in STREAM_QUERIES])
 def test_stream_query(spark, data_root, module, name):
     from rillet.streaming import queries

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
@@ -9,6 +10,7 @@ import pytest
 
 from rillet.operators import sales as ops
 from rillet.plans import sales as plans
+from rillet.sources.landing import land_sales_files
 
 # Sales lines below are made up for the test, including deliberately bad values.
 HEADER = "id_vente,ville,produit,prix,quantite"
@@ -156,7 +158,8 @@ def test_etl_from_csv_files_equals_the_table_version(spark, scratch):
     expected = {"Casablanca": 23500.0, "Rabat": 6100.5, "Marrakech": 1500.0, "Tanger": 8500.0, "": 20.0}
     assert dict(map(tuple, got.collect())) == dict(map(tuple, table.collect())) == expected
     quarantine = spark.read.parquet(f"{scratch}/out/quarantine").collect()
-    assert {(r.file_name, r.reason) for r in quarantine} == {("a_swapped.csv", "bad_header"), ("d_bad.csv", "bad_value")}
+    assert {(r.file_name, r.reason) for r in quarantine} == {
+        ("a_swapped.csv", "bad_header"), ("d_bad.csv", "bad_value"), ("e_empty.csv", "empty_file")}
     with pytest.raises(FileNotFoundError):
         plans.sales_etl_from_csv(spark, f"{scratch}/missing", f"{scratch}/out3")
 
@@ -172,3 +175,30 @@ def test_breakdown_from_csv_stops_at_a_bad_file(spark, scratch):
     write_csv(f"{scratch}/in", "c.csv", HEADER.upper(), GOLDEN)
     with pytest.raises(ValueError):
         plans.sales_breakdown_from_csv(spark, f"{scratch}/in", f"{scratch}/out3")
+
+
+def test_daily_runs_from_csv(spark, scratch):
+    """Made-up files of three days: odd names and texts, a marked header, and a day with an empty file only."""
+    day = lambda d: dt.datetime(2026, 3, d, 20)
+    odd = 'a "b", c\r\n d\n'
+    landed = spark.createDataFrame([
+        ("_x/1.csv", HEADER, 9, day(1)), ("x*1.csv", HEADER, 9, day(1)), ("bom.csv", "\ufeff" + HEADER, 9, day(1)),
+        ("none.csv", None, 0, day(2)), ("late.csv", HEADER, 9, day(3))],
+        "file_name string, header string, size_bytes bigint, landed_at timestamp")
+    lines = spark.createDataFrame([
+        ("_x/1.csv", 2, "1", odd, "PC", "2.5", "2"), ("_x/1.csv", 3, "1", odd, "PC", "2.5", " 2 "),
+        ("x*1.csv", 2, None, None, None, "1", "1"), ("x*1.csv", 3, "", "", "", "3", "1"),
+        ("bom.csv", 2, "1", "Rabat", "PC", "1", "1"), ("late.csv", 2, "1", " Rabat", "PC", "7", "1")],
+        "file_name string, line_no bigint, id_vente string, ville string, produit string, prix string, quantite string")
+    days = land_sales_files(lines, landed, f"{scratch}/in")
+    assert days == ["2026-03-01", "2026-03-02", "2026-03-03"]
+    rows = lambda df: {(r.run_date.day, r.ville, r.revenue) for r in df.collect()}
+    expected = {(1, odd, 10.0), (1, "", 4.0), (3, " Rabat", 7.0)}
+    assert rows(plans.run_sales_days(spark, f"{scratch}/in", f"{scratch}/out", days)) == expected
+    failed = spark.read.parquet(f"{scratch}/out/runs").where("error is not null").collect()
+    assert [r.run_date for r in failed] == ["2026-03-02"]
+    reasons = spark.read.parquet(f"{scratch}/out/run_date=2026-03-01/quarantine").collect()
+    assert [r.reason for r in reasons] == ["bad_header"]
+    again = plans.run_sales_days(spark, f"{scratch}/in", f"{scratch}/out", days[2:])
+    assert rows(again) == {(3, " Rabat", 7.0)}
+    assert spark.read.parquet(f"{scratch}/out/run_date=2026-03-01/revenue").count() == 2
