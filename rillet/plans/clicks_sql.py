@@ -118,3 +118,14 @@ SELECT day, CAST(count(*) AS BIGINT) AS record_count,
        count(*) FILTER (WHERE t < m - 3600000000) / count(*) AS late_share
 FROM seen GROUP BY day
 """
+
+# A record belongs to the latest day seen up to it in arrival order.
+CLICK_SERVICE_HISTORY_SQL = """
+WITH r AS (
+  SELECT *, CAST(ts AS DATE) AS day, max(CAST(ts AS DATE)) OVER (ORDER BY seq) AS current_day FROM click_records
+), counted AS (
+  SELECT key, current_day FROM r WHERE key IS NOT NULL AND value IS NOT NULL
+)
+SELECT d.day, CAST(count(c.key) AS BIGINT) AS total_clicks, CAST(count(DISTINCT c.key) AS BIGINT) AS users
+FROM (SELECT DISTINCT day FROM r) d LEFT JOIN counted c ON c.current_day <= d.day GROUP BY d.day
+"""

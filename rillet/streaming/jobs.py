@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -256,6 +256,16 @@ def latest_table(spark: SparkSession, out: str) -> DataFrame:
     return current_table(spark, f"{out}/latest", ["key"])
 
 
+def follow(spark: SparkSession, query: StreamingQuery, path: str, schema: str, every: str | None) -> DataFrame:
+    """What a query writes to ``path``, as a stream with its ``batch_id``; without ``every``, once it has ended."""
+    if every:
+        # An empty batch, so that the reader finds the folder before the first output.
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/{BATCH_COL}=-1")
+    else:
+        run_to_end(query)
+    return spark.readStream.schema(f"{schema}, {BATCH_COL} bigint").option("maxFileAge", MAX_FILE_AGE).parquet(path)
+
+
 def click_count_service(spark: SparkSession, source: str, out: str,
                         files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
     """Per-user click counts, published as a changelog and consumed into a latest-count table.
@@ -267,15 +277,8 @@ def click_count_service(spark: SparkSession, source: str, out: str,
     available clicks are counted.  At the end the total and the sorted snapshot
     are stored beside the table.
     """
-    changes = f"{out}/counts/changes"
     counting = start_click_counts(spark, source, f"{out}/counts", "user", files_per_batch, every)
-    if every:
-        # An empty batch, so that the listener finds the folder before the first count.
-        spark.createDataFrame([], "key string, value string").write.mode("ignore").parquet(f"{changes}/{BATCH_COL}=-1")
-    else:
-        run_to_end(counting)
-    published = spark.readStream.schema(f"key string, value string, {BATCH_COL} bigint").option(
-        "maxFileAge", MAX_FILE_AGE).parquet(changes)
+    published = follow(spark, counting, f"{out}/counts/changes", "key string, value string", every)
     listening = start_listening(published.select(F.col(BATCH_COL).alias("seq"), "key", "value"),
                                 f"{out}/listener", every)
     run_to_end(counting, *listening)
@@ -283,3 +286,54 @@ def click_count_service(spark: SparkSession, source: str, out: str,
     clicks_ops.total_clicks(table).write.mode("overwrite").parquet(f"{out}/total")
     clicks_ops.count_snapshot(table).write.mode("overwrite").parquet(f"{out}/snapshot")
     return table
+
+
+def click_service_history(spark: SparkSession, source: str, out: str,
+                          files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
+    """The click service kept running, with the total it answers at the end of each UTC day.
+
+    A day ends, in arrival order, with the first click of a later day.  The
+    counting stage publishes each batch's clicks per user and current day; the
+    listener adds them up in ``out/latest``.  Totals therefore do not depend on
+    where a batch ends.  With ``every`` both run side by side until stopped,
+    and ``click_history`` answers meanwhile.
+    """
+    days, changes = f"{out}/days", f"{out}/changes"
+    write_days, write_changes = batch_folder_writer(days), batch_folder_writer(changes)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        # One row per calendar day.
+        found = batch.groupBy(F.to_date("ts").alias("day")).agg(F.min("seq").alias("first")).orderBy("first").collect()
+        latest = None
+        if batch_id:
+            latest = read_batches(session, days).where(F.col(BATCH_COL) < batch_id).agg(F.max("day")).first()[0]
+        current = F.lit(latest).cast("date")
+        for row in found:
+            if latest is None or row.day > latest:
+                latest = row.day
+                current = F.when(F.col("seq") >= row["first"], F.lit(latest)).otherwise(current)
+        write_changes(clicks_ops.counted_clicks(batch).groupBy("key", current.alias("day")).agg(
+            F.count(F.lit(1)).alias("clicks")), batch_id)
+        write_days(session.createDataFrame([(r.day,) for r in found], "day date"), batch_id)
+
+    records = read_stream(spark, source, CLICK_RECORDS, files_per_batch=files_per_batch)
+    counting = start(records, count, f"{out}/_checkpoints/counting", mode="append", every=every)
+    published = follow(spark, counting, changes, "key string, day date, clicks bigint", every)
+    counts = published.groupBy("key", "day").agg(F.sum("clicks").alias("clicks"))
+    run_to_end(counting, start(counts, changelog_writer(f"{out}/latest", ["key", "day"]),
+                               f"{out}/_checkpoints/listening", every=every))
+    return click_history(spark, out)
+
+
+def click_history(spark: SparkSession, out: str) -> DataFrame:
+    """Total clicks and users counted by the end of each day, from the listener's table."""
+    table = current_table(spark, f"{out}/latest", ["key", "day"])
+    clicks = table.groupBy("day").agg(F.sum("clicks").alias("clicks"))
+    users = table.groupBy("key").agg(F.min("day").alias("day")).groupBy("day").agg(F.count(F.lit(1)).alias("users"))
+    days = read_batches(spark, f"{out}/days", f"day date, {BATCH_COL} bigint").select("day").distinct()
+    # One row per calendar day.
+    so_far = Window.orderBy("day")
+    return days.join(clicks, "day", "left").join(users, "day", "left").select(
+        "day", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("bigint").alias(name)
+                 for c, name in (("clicks", "total_clicks"), ("users", "users"))])

@@ -77,6 +77,14 @@ def click_count_service(spark, data_dir):
     )
 
 
+def click_service_history(spark, data_dir):
+    """Total clicks and users that the running click service answers at the end of each day."""
+    use_utc(spark)
+    return jobs.click_service_history(
+        spark, table_stream_source(data_dir, "click_records"), run_folder(spark, "click-history")
+    )
+
+
 def _watch_sensors(spark, data_dir, outputs):
     """Run the sensor job over the reading files as they arrived, one per batch; return its output folder."""
     root = run_folder(spark, "sensor-stream")

@@ -16,6 +16,7 @@ STREAM_QUERIES = [
     ("clicks", "click_stream_global"),
     ("clicks", "count_listener"),
     ("clicks", "click_count_service"),
+    ("clicks", "click_service_history"),
     ("text", "clean_text_stream"),
     ("weather", "weather_stream"),
 ]

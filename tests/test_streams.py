@@ -309,6 +309,28 @@ def test_click_count_service_counts_clicks_that_arrive_while_it_runs(spark, scra
     assert spark.read.parquet(f"{out}/total").first()[0] == 3
 
 
+def test_click_history_does_not_depend_on_batches(spark, scratch):
+    """Made-up clicks over four days, with late ones, in one batch or in four with a restart."""
+    import datetime as dt
+
+    day = lambda d: dt.datetime(2026, 3, d, 12)
+    rows = [(1, day(2), None, "click"), (2, day(2), "u1", "click"), (3, day(1), "u2", "click"), (4, day(3), "u1", None),
+            (5, day(2), "u3", "click"), (6, day(3), "u1", "click"), (7, day(5), "u1", "click"), (8, day(3), "u4", "x")]
+    expected = {(1, 0, 0), (2, 2, 2), (3, 4, 3), (5, 6, 4)}
+    one, many = os.path.join(scratch, "one"), os.path.join(scratch, "many")
+    os.makedirs(one)
+    os.makedirs(many)
+    write_records(spark, one, 0, rows, CLICKS)
+    history = lambda src: {(r.day.day, r.total_clicks, r.users) for r in jobs.click_service_history(
+        spark, src, f"{src}-out", files_per_batch=1).collect()}
+    assert history(one) == expected
+    for k in range(4):
+        write_records(spark, many, k, rows[2 * k:2 * k + 2], CLICKS)
+        if k == 1:
+            assert history(many) == {(1, 0, 0), (2, 2, 2), (3, 2, 2)}
+    assert history(many) == history(many) == expected
+
+
 def test_failing_query_stops_its_siblings(spark, scratch):
     from rillet.streaming.io import read_stream, run_to_end, start
 
