@@ -31,12 +31,21 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+#: Between two lines of a key: white space, or the escapes of a key inside a string.
+BREAK = r"(?:[\x20\t\r\n]|\\[rn])++"
+#: A private key from its first line to its last.  A key cut off before its last line goes as far as
+#: its lines of base64, of which the final one may be short.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{BREAK}[A-Za-z-]++:\x20[^\r\n]*+)*+(?:{BREAK}[A-Za-z0-9+/]{{20,}}+={{0,2}}+)++"
+    rf"""(?:{BREAK}[A-Za-z0-9+/]++={{0,2}}+(?![^\r\n\\"']))?)?""")
+
 RULES = [
     Rule("assign", 1, r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          2, 8),
     Rule("access", 1, r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", 1, r"[0-9a-f]{32,}"),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", 2, PRIVATE_KEY),
 ]
 BASE_KINDS = ["assign", "access", "hex"]
 
