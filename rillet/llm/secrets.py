@@ -103,11 +103,15 @@ def scan(docs: DataFrame, rules: list[Rule] | None = None, ledger: str | None =
     ]).alias("findings")).write.mode("append").parquet(ledger)
 
     kinds = F.create_map(*[x for k, r in enumerate(rules) for x in (F.lit(r.kind), F.lit(k))])
-    wanted = F.filter("findings", lambda f: F.array_contains(F.lit([r.kind for r in rules]), f["kind"]))
+    # A ledger row names the rule versions it was scanned with; findings of other versions are out of date.
+    current = F.array(*[F.when(F.array_contains("rules", r.key), F.lit(r.kind)) for r in rules])
+    wanted = F.filter("findings", lambda f: F.array_contains(F.array_compact(current), f["kind"]))
     found = spark.read.schema(LEDGER).parquet(ledger).where(F.size("findings") > 0).groupBy("digest").agg(
         F.flatten(F.collect_list(wanted)).alias("findings"))
-    ordered = F.array_sort(F.transform(F.coalesce("f.findings", F.array().cast(f"array<{FINDING}>")), lambda f: F.struct(
-        f["start"].alias("start"), kinds[f["kind"]].alias("rank"), f["kind"].alias("kind"), f["end"].alias("end"))))
+    # Two runs at one time can both scan a text, so the ledger may hold a finding twice.
+    ordered = F.array_sort(F.array_distinct(F.transform(
+        F.coalesce("f.findings", F.array().cast(f"array<{FINDING}>")), lambda f: F.struct(
+            f["start"].alias("start"), kinds[f["kind"]].alias("rank"), f["kind"].alias("kind"), f["end"].alias("end")))))
     kept = [c for c in docs.columns if c != "findings"]
     rows = docs.select(F.struct(*kept).alias("row"), F.sha2(text, 256).alias("digest"))
     return rows.alias("d").join(found.alias("f"), "digest", "left").select("d.row.*", ordered.alias("findings"))
