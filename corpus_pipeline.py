@@ -40,9 +40,17 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without ten consecutive words of any benchmark item, or a whole shorter item."""
-    found = phrase_index.find_phrases(phrase_index.build_index(docs), read_table(spark, data_dir, "benchmark"))
-    leaked = stored(found.where("size(hits) > 0").select("doc_id").distinct(), "contaminated")
+    """Documents without ten consecutive words of any benchmark item.
+
+    An item of fewer words may be common speech, so it only counts in a
+    document of which one occurrence makes up more than half.
+    """
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    # Items go by their number of words, so the search tells how long the ones it finds are.
+    items = read_table(spark, data_dir, "benchmark").select(words.alias("item_id"), "text")
+    found = phrase_index.find_phrases(phrase_index.build_index(docs), items, n=10)
+    telling = F.exists("items", lambda size: (size.cast("int") >= 10) | (size.cast("int") * 2 > F.col("n_words")))
+    leaked = stored(found.where(telling).select("doc_id").distinct(), "contaminated")
     return match_ids(docs, leaked, "doc_id", "left_anti").select(docs.columns)
 
 
