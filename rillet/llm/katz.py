@@ -1,52 +1,35 @@
-"""Katz back-off language model: trained and evaluated where the counts lie.
+"""Katz back-off language model, kept as tables of n-grams and back-off weights.
 
-Counts are Good-Turing discounted, and what a history loses goes to the words
-never seen after it, in proportion to their unigram probability, so the
+Counts are Good-Turing discounted, with one set of discounts per order, and
+what a history loses goes to the words never seen after it, in proportion to
+their probability after the history without its first word.  So the
 probabilities after every history add up to one.
 
-The corpus is coded once as word numbers, in chunks of a few megabytes.  Chunks
-send their distinct words to the partition that owns them and get back corpus
-counts.  Then they send their distinct word pairs, with the documents they occur
-in, to the partition that owns the first word.  That partition knows all that
-the back-off needs, and returns one sum per document.
+N-grams are named by 64-bit hashes.  The history of an n-gram is the shorter
+n-gram that ends one word earlier, and the n-gram it backs off to is the shorter
+one that ends at the same word.  Every table is dealt out by n-gram and sums
+over a history are added up in parts, so no task holds all that follows a word.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.tables import column, limit_batches, stored
-from rillet.llm.words import NOT_SPACE, mix, split_words, text_chunks
+from rillet.llm.tables import column, limit_batches
+from rillet.llm.words import NOT_SPACE, Texts, mix, split_words, text_chunks
+from rillet.session import run_folder
 
 CHUNK_BYTES = 12 << 20
-PAIRS_PER_PARTITION = 1_500_000
 RELIABLE = 5
-#: The end of a text; also the history of the next text's first word.
+#: The end of a text; also stands in for the words before its first one.
 END = np.uint64(1)
-
-CHUNKS = "chunk long, doc_ids array<long>, held_out array<boolean>, bounds binary, tokens binary, words binary"
-COUNTS = "chunk long, bucket long, counts binary, statistics array<long>"
-PAIRS = ("bucket long, chunk long, histories binary, seen binary, followers binary, words binary, word_counts binary, "
-         "repeats binary, places binary, train binary, doc_ids array<long>, facts binary")
-SUMS = "chunk long, sums binary, doc_ids array<long>, facts binary"
-
-
-def packed(values: np.ndarray, width: int) -> bytes:
-    """Whole numbers as ``width`` rows of bytes, lowest first, compressed: the high rows are mostly empty."""
-    rows = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-    return len(values).to_bytes(8, "little") + pa.compress(rows, "zstd", asbytes=True)
-
-
-def unpacked(data: bytes, width: int) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little")
-    rows = np.frombuffer(pa.decompress(data[8:], size * width, "zstd"), np.uint8).reshape(width, size)
-    out = np.zeros((size, 8), np.uint8)
-    out[:, :width] = rows.T
-    return out.view("<u8").ravel()
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -64,208 +47,149 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return out
 
 
-def discounted(counts: np.ndarray, factor: np.ndarray) -> np.ndarray:
-    return counts * factor[np.where(counts <= RELIABLE, counts, 0)]
-
-
-class Unigrams:
-    """Word probabilities from counts; all unseen words share what the discount leaves."""
+def text_grams(texts: Texts, order: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Of every token: its text, the n-grams that end with it, and their histories, by order from 1."""
+    words = split_words(texts, NOT_SPACE)
+    hashes = np.where(words.hashes == END, np.uint64(2), words.hashes)
+    tokens = np.insert(hashes, np.concatenate([np.repeat(words.bounds[:-1], order - 1), words.bounds[1:]]), END)
+    size = np.diff(words.bounds) + order
+    text = np.repeat(np.arange(len(size)), size)
+    real = np.arange(len(tokens)) - np.repeat(np.cumsum(size) - size, size) >= order - 1
+    keys, pasts = [tokens], [np.zeros_like(tokens)]
+    for _ in range(1, order):
+        pasts.append(np.roll(keys[-1], 1))
+        keys.append(mix(pasts[-1] * FACTOR ^ tokens))
+    return text[real], [k[real].view(np.int64) for k in keys], [p[real].view(np.int64) for p in pasts]
 
-    def __init__(self, statistics: np.ndarray):
-        self.tokens, self.types = int(statistics[0]), int(statistics[1])
-        self.factor = discounts(statistics[2:])
-        r = np.arange(RELIABLE + 2)
-        kept = float(self.tokens - ((1 - self.factor[1:]) * r[1:-1] * statistics[3:3 + RELIABLE]).sum())
-        # Without a discount, one more token stands for the unseen words.
-        self.total = self.tokens if kept < self.tokens else self.tokens + 1
-        self.unseen = 1 - kept / self.total
 
-    def __call__(self, counts: np.ndarray) -> np.ndarray:
-        return np.where(counts > 0, discounted(counts, self.factor) / self.total, self.unseen)
+def count_grams(docs: DataFrame, order: int) -> DataFrame:
+    """(order, key, past, shorter, n) of every n-gram: its history, the n-gram it backs off to, and its count."""
 
-
-def code_corpus(docs: DataFrame, held_out: Column) -> DataFrame:
-    """The corpus as chunks of word numbers; each text ends with the end token."""
-
-    def code(batches):
-        chunk = TaskContext.get().partitionId() << 32
+    def count(batches):
         for batch in batches:
-            ids, held = column(batch, "doc_id"), column(batch, "held_out")
             for part in text_chunks(column(batch, "text"), CHUNK_BYTES):
-                words = split_words(part, NOT_SPACE)
-                hashes = np.insert(np.where(words.hashes == END, np.uint64(2), words.hashes), words.bounds[1:], END)
-                names, number, count = np.unique(hashes, return_inverse=True, return_counts=True)
-                order = np.argsort(-count, kind="stable")
-                rank = np.empty(len(order), np.int64)
-                rank[order] = np.arange(len(order))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([chunk]), pa.array([ids[part.rows].to_pylist()], pa.list_(pa.int64())),
-                    pa.array([held[part.rows].to_pylist()], pa.list_(pa.bool_())),
-                    pa.array([packed(words.bounds + np.arange(len(words.bounds)), 4)], pa.binary()),
-                    pa.array([packed(rank[number], 4)], pa.binary()), pa.array([names[order].tobytes()], pa.binary()),
-                ], [c.split()[0] for c in CHUNKS.split(", ")])
-                chunk += 1
+                _, keys, pasts = text_grams(part, order)
+                for k in range(order):
+                    key, first, n = np.unique(keys[k], return_index=True, return_counts=True)
+                    shorter = keys[k - 1][first] if k else np.zeros_like(key)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(key), k + 1, np.int32)), pa.array(key), pa.array(pasts[k][first]),
+                         pa.array(shorter), pa.array(n)], ["order", "key", "past", "shorter", "n"])
 
-    limit_batches(docs.sparkSession, 4_000)
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    return stored(rows.mapInArrow(code, CHUNKS), "coded-corpus")
+    found = docs.select("text").mapInArrow(count, "order int, key long, past long, shorter long, n long")
+    return found.groupBy("order", "key").agg(
+        F.first("past").alias("past"), F.first("shorter").alias("shorter"), F.sum("n").alias("n"))
 
 
-def training(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of a chunk: token numbers, the document of each token, the first token of each, and which documents train."""
-    bounds = unpacked(row["bounds"], 4).astype(np.int64)
-    return (unpacked(row["tokens"], 4).astype(np.int32),
-            np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds)),
-            bounds[:-1], ~np.array(row["held_out"], bool))
+class Model:
+    """A trained model in a folder, with a part for each order in every table.
 
+    ``counts`` has the n-grams as counted, ``chances`` the probability of each
+    n-gram's last word after its history, with that word's own count
+    (``seen``), and ``weights`` what each history passes on to shorter ones.
+    """
 
-def count_words(chunks: DataFrame, partitions: int) -> DataFrame:
-    """Corpus counts of every chunk's words, and rows of statistics (without a chunk) of the counts."""
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self.order, self.tokens, self.types, self.unseen = spark.read.parquet(f"{folder}/summary").first()
+
+    def table(self, name: str, order: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{name}/order={order}")
+
+
+def train(docs: DataFrame, order: int = 3, folder: str | None = None) -> Model:
+    """Train on the ``text`` of all ``docs`` and write the model to ``folder``, by default a new one."""
+    if order < 1:
+        raise ValueError("order must be at least 1")
+    spark = docs.sparkSession
+    folder = folder or run_folder(spark, "language-model")
+    limit_batches(spark, 4_000)
+    for k in range(1, order + 1):  # so that every order can be read, also without any text
+        spark.createDataFrame([], "key long, past long, shorter long, n long").write.parquet(f"{folder}/counts/order={k}")
+    count_grams(docs, order).write.mode("append").partitionBy("order").parquet(f"{folder}/counts")
+    counts = [spark.read.parquet(f"{folder}/counts/order={k}") for k in range(1, order + 1)]
+
+    lower = None
+    for k, grams in enumerate(counts, 1):
+        often = dict(grams.where(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect())
+        factor = discounts(np.array([often.get(r, 0) for r in range(RELIABLE + 2)]))
+        kept = F.col("n") * F.coalesce(F.get(F.array(*map(F.lit, factor.tolist())), F.col("n").cast("int")), F.lit(1.0))
+        if k == 1:
+            tokens, types, left = grams.agg(F.sum("n"), F.count("*"), F.sum(kept)).first()
+            tokens, left = tokens or 0, left or 0.0
+            # Without a discount, one more token stands for the unseen words.
+            size = tokens + 1 if left > tokens * (1 - 1e-9) or not tokens else tokens
+            unseen = 1 - left / size
+            chances = grams.select("key", (kept / size).alias("chance"), F.col("n").alias("seen"))
+        else:
+            # A history whose counts were all left whole gives one more occurrence to the unseen.
+            size = F.sum("n") + F.when(F.sum(kept) > F.sum("n") * (1 - 1e-9), 1).otherwise(0)
+            known = grams.join(lower.withColumnRenamed("key", "shorter"), "shorter")
+            known.groupBy("past").agg(
+                size.alias("size"), ((1 - F.sum(kept) / size) / F.greatest(1 - F.sum("chance"), F.lit(1e-300))).alias("weight")
+            ).write.parquet(f"{folder}/weights/order={k}")
+            weights = spark.read.parquet(f"{folder}/weights/order={k}")
+            chances = known.join(weights, "past").select("key", (kept / F.col("size")).alias("chance"), "seen")
+        chances.write.parquet(f"{folder}/chances/order={k}")
+        lower = spark.read.parquet(f"{folder}/chances/order={k}")
+    spark.createDataFrame([(order, tokens, types, unseen)], "order int, tokens long, types long, unseen double").coalesce(1) \
+        .write.parquet(f"{folder}/summary")
+    return Model(spark, folder)
+
+
+def score(docs: DataFrame, model: Model, trained: bool = False) -> DataFrame:
+    """Score ``docs`` (doc_id, text), one row each, as in ``score_documents``.
+
+    ``trained`` says that the model was trained on all of them: then it has all their
+    longest n-grams, and nothing needs to be looked up but those.
+    """
+    order = model.order
+    names = [f"key{order}"] if trained else [f"key{k}" for k in range(1, order + 1)] + [f"past{k}" for k in range(2, order + 1)]
 
-    def send(batches):
+    def tokens(batches):
+        place = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for row in batch.to_pylist():
-                tokens, doc, _, train = training(row)
-                names = np.frombuffer(row["words"], np.uint64)
-                counts = np.bincount(tokens[train[doc]], minlength=len(names))
-                for bucket in range(partitions):
-                    own = names % np.uint64(partitions) == bucket
-                    yield pa.RecordBatch.from_pylist([{
-                        "bucket": bucket, "chunk": row["chunk"], "names": names[own].tobytes(), "counts": packed(counts[own], 4)}])
-
-    def merge(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        names = [np.frombuffer(r["names"], np.uint64) for r in rows]
-        _, place = np.unique(np.concatenate(names), return_inverse=True)
-        total = np.bincount(place, weights=np.concatenate([unpacked(r["counts"], 4) for r in rows])).astype(np.int64)
-        cut = np.cumsum([0] + [len(n) for n in names])
-        often = np.bincount(np.minimum(total, RELIABLE + 2), minlength=RELIABLE + 3)[:RELIABLE + 2]
-        out = [{"chunk": r["chunk"], "bucket": r["bucket"], "counts": packed(total[place[a:b]], 8), "statistics": None}
-               for r, a, b in zip(rows, cut, cut[1:])]
-        out.append({"chunk": None, "bucket": None, "counts": None,
-                    "statistics": [int(total.sum()), int((total > 0).sum()), *often.tolist()]})
-        return pa.Table.from_pylist(out, pa.schema([
-            ("chunk", pa.int64()), ("bucket", pa.int64()), ("counts", pa.binary()), ("statistics", pa.list_(pa.int64()))]))
-
-    sent = chunks.mapInArrow(send, "bucket long, chunk long, names binary, counts binary")
-    return stored(sent.groupBy("bucket").applyInArrow(merge, COUNTS), "word-counts")
-
-
-def pair_requests(row: dict, replies: list[dict], words: int, pairs: int, model: Unigrams) -> list[dict]:
-    """What one chunk tells each partition of histories about its word pairs."""
-    tokens, doc, first, train = training(row)
-    names, counts = np.frombuffer(row["words"], np.uint64), np.zeros(len(row["words"]) // 8, np.int64)
-    for reply in replies:
-        counts[names % np.uint64(words) == reply["bucket"]] = unpacked(reply["counts"], 8)
-    history = np.roll(tokens, 1)
-    history[first] = np.flatnonzero(names == END)[0]
-    # Order by history's partition, history, word, document.
-    owner = (mix(names) % np.uint64(pairs)).astype(np.int64)
-    by_owner = np.lexsort((np.arange(len(names)), owner))
-    rank = np.empty(len(names), np.int64)
-    rank[by_owner] = np.arange(len(names))
-    pair = rank[history] * len(names) + tokens
-    order = np.argsort(pair, kind="stable")
-    pair, doc_of = pair[order], doc[order]
-    del order, history
-    begin = np.flatnonzero(np.diff(pair, prepend=-1))
-    repeats = np.diff(begin, append=len(pair))
-    past, word = by_owner[pair[begin] // len(names)], pair[begin] % len(names)
-    group = np.flatnonzero(np.diff(past, prepend=-1))
-    followers = np.diff(group, append=len(past))
-    pair_cut = np.searchsorted(owner[past], np.arange(pairs + 1))
-    group_cut = np.searchsorted(owner[past[group]], np.arange(pairs + 1))
-    place_cut = np.append(begin, len(pair))[pair_cut]
-    known = np.bincount(doc, weights=counts[tokens] > 0, minlength=len(train))
-    base = np.log10((counts + 1) / (model.tokens + model.types + 1))
-    facts = np.stack([np.bincount(doc, minlength=len(train)), known, np.bincount(doc, base[tokens], len(train))])
-    out = []
-    for k in range(pairs):
-        g, p, o = (slice(c[k], c[k + 1]) for c in (group_cut, pair_cut, place_cut))
-        out.append({
-            "bucket": k, "chunk": row["chunk"], "histories": packed(names[past[group[g]]], 6), "seen": packed(counts[past[group[g]]], 8),
-            "followers": packed(followers[g], 4), "words": packed(names[word[p]], 5), "word_counts": packed(counts[word[p]], 8),
-            "repeats": packed(repeats[p], 4), "places": packed(doc_of[o], 4), "train": np.packbits(train).tobytes(),
-            "doc_ids": None if k else row["doc_ids"], "facts": None if k else facts.tobytes()})
-    return out
+            ids = column(batch, "doc_id")
+            for part in text_chunks(column(batch, "text")):
+                text, keys, pasts = text_grams(part, order)
+                found = keys[-1:] if trained else keys + pasts[1:]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(place + text), ids[part.rows].take(pa.array(text)), *map(pa.array, found)], ["place", "doc_id", *names])
+                place += len(part.offsets) - 1
 
-
-def evaluate(rows: list[dict], model: Unigrams) -> list[np.ndarray]:
-    """For each chunk's pairs: log10 probability of the word after its history."""
-    names = [unpacked(r["histories"], 6) for r in rows]
-    followers = np.concatenate([unpacked(r["followers"], 4) for r in rows]).astype(np.int64)
-    _, which, past = np.unique(np.concatenate(names), return_index=True, return_inverse=True)
-    seen = np.concatenate([unpacked(r["seen"], 8) for r in rows]).astype(np.int64)[which]
-    past = np.repeat(past, followers)
-    word = np.concatenate([unpacked(r["words"], 5) for r in rows])
-    repeats = [unpacked(r["repeats"], 4).astype(np.int64) for r in rows]
-    trained = []
-    for r, n in zip(rows, repeats):
-        places = unpacked(r["places"], 4).astype(np.int64)
-        train = np.unpackbits(np.frombuffer(r["train"], np.uint8))[places]
-        total = np.concatenate([[0], np.cumsum(train, dtype=np.int64)])
-        end = np.cumsum(n)
-        trained.append(total[end] - total[end - n])
-    _, one, pair = np.unique(mix(past.astype(np.uint64) + np.uint64(1)) ^ mix(word), return_index=True, return_inverse=True)
-    count = np.bincount(pair, weights=np.concatenate(trained), minlength=len(one)).astype(np.int64)
-    past = past[one]
-    lower = model(np.concatenate([unpacked(r["word_counts"], 8) for r in rows]).astype(np.int64)[one])
-
-    factor = discounts(np.bincount(np.minimum(count, RELIABLE + 2), minlength=RELIABLE + 3)[:RELIABLE + 2])
-    kept = np.bincount(past, discounted(count, factor), len(seen))
-    # A history whose counts were all left whole gives one more occurrence to the unseen.
-    whole = kept > seen - 1e-9 * np.maximum(seen, 1)
-    size = np.maximum(np.where(whole, seen + 1, seen), 1).astype(float)
-    rest = 1 - np.bincount(past, np.where(count > 0, lower, 0), len(seen))
-    weight = np.where(seen > 0, (1 - kept / size) / np.maximum(rest, 1e-300), 1)
-    chance = np.where(count > 0, discounted(count, factor) / size[past], weight[past] * lower)
-    return np.split(np.log10(np.maximum(chance, 1e-300))[pair], np.cumsum([len(n) for n in repeats])[:-1])
-
-
-def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
+    limit_batches(docs.sparkSession, 4_000)
+    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        tokens, ", ".join(f"{c} long" for c in ["place", "doc_id", *names]))
+    if trained:
+        rows = rows.join(model.table("chances", order).withColumnRenamed("key", names[0]), names[0]).withColumn("log", F.log10("chance"))
+    else:
+        rows = rows.join(model.table("chances", 1).withColumnRenamed("key", "key1"), "key1", "left").withColumns({
+            "seen": F.coalesce("seen", F.lit(0)), "log": F.log10(F.coalesce("chance", F.lit(model.unseen)))}).drop("key1", "chance")
+        for k in range(2, order + 1):
+            chances = model.table("chances", k).select(F.col("key").alias(f"key{k}"), "chance")
+            weights = model.table("weights", k).select(F.col("past").alias(f"past{k}"), "weight")
+            rows = rows.join(chances, f"key{k}", "left").join(weights, f"past{k}", "left").withColumn("log", F.coalesce(
+                F.log10("chance"), F.col("log") + F.log10(F.coalesce("weight", F.lit(1.0))))).drop(f"key{k}", f"past{k}", "chance", "weight")
+    return rows.groupBy("place", "doc_id").agg(
+        F.count("*").alias("n_tokens"), F.count_if(F.col("seen") > 0).alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.sum(F.log10((F.col("seen") + 1) / F.lit(model.tokens + model.types + 1))).alias("base_score"), F.sum("log").alias("score"),
+    ).drop("place")
+
+
+def score_documents(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
     """Train on all documents but the held-out ones, and score all of them.
 
     ``docs`` has ``doc_id`` and ``text``; ``held_out`` is a condition on ``docs``.  Tokens are
     the words between ASCII white space, with A-Z lower-cased, and one end per
-    text; NULL texts have only the end.  Returns one row per document:
+    text; NULL texts have only the end.  Words are judged by the ``order`` - 1 tokens
+    before them.  Returns one row per document:
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that occur in training),
     ``train_tokens``, ``base_score`` (add-one unigrams) and ``score`` (this model), both
     the log10 probability of the whole text.  All words unseen in training are
     one word to both models.  Repeated rows count and are scored each time.
     """
-    words = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = code_corpus(docs, held_out)
-    counts = count_words(chunks, words)
-    found = np.array([r[0] for r in counts.where("chunk IS NULL").select("statistics").collect()], np.int64)
-    model = Unigrams(found.sum(axis=0) if len(found) else np.zeros(RELIABLE + 4, np.int64))
-    size = chunks.agg(F.sum(F.octet_length("tokens") / 4)).first()[0] or 0
-    pairs = max(1, int(-(-size // PAIRS_PER_PARTITION)))
-
-    def ask(left: pa.Table, right: pa.Table) -> pa.Table:
-        rows = [x for row in left.to_pylist() for x in pair_requests(row, right.to_pylist(), words, pairs, model)]
-        kinds = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
-        return pa.Table.from_pylist(rows, pa.schema([(c.split()[0], kinds[c.split()[1]]) for c in PAIRS.split(", ")]))
-
-    def answer(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        sums = []
-        for row, logs in zip(rows, evaluate(rows, model)):
-            places = unpacked(row["places"], 4).astype(np.int64)
-            each = np.repeat(logs, unpacked(row["repeats"], 4).astype(np.int64))
-            sums.append(np.bincount(places, each, len(row["train"]) * 8).tobytes())
-        return pa.table([table["chunk"], pa.array(sums, pa.binary()), table["doc_ids"], table["facts"]],
-                        ["chunk", "sums", "doc_ids", "facts"])
-
-    def total(left: pa.Table, right: pa.Table) -> pa.Table:
-        score = sum(np.frombuffer(s, float) for s in right["sums"].to_pylist())
-        row = next(r for r in right.to_pylist() if r["facts"] is not None)
-        n, known, base = np.frombuffer(row["facts"], float).reshape(3, -1)
-        return pa.table([
-            pa.array(row["doc_ids"], pa.int64()), pa.array(left["held_out"].to_pylist()[0], pa.bool_()), pa.array(n.astype(np.int64)),
-            pa.array(known.astype(np.int64)), pa.array(np.full(len(n), model.tokens)), pa.array(base), pa.array(score[:len(n)]),
-        ], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    asked = chunks.groupBy("chunk").cogroup(counts.where("chunk IS NOT NULL").groupBy("chunk")).applyInArrow(ask, PAIRS)
-    answered = asked.groupBy("bucket").applyInArrow(answer, SUMS)
-    return chunks.select("chunk", "held_out").groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(
-        total, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    held = F.coalesce(held_out, F.lit(False))
+    model = train(docs.where(~held), order)
+    parts = [score(docs.where(held if out else ~held), model, trained=not out).select(
+        "doc_id", F.lit(out).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score") for out in (False, True)]
+    return reduce(DataFrame.union, parts)
