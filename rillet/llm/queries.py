@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm import (
-    jaccard_join, katz, knn_join, packing, phrase_index, records, repeated_text, secrets, token_counts, toxicity,
+    hard_negatives, jaccard_join, katz, knn_join, language_crf, packing, phrase_index, ranked_search, records,
+    repeated_text, secrets, token_counts, toxicity,
 )
 from rillet.llm.encoder import tokenizer_file
 from rillet.session import run_folder
@@ -94,3 +95,29 @@ def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return jaccard_join.similar_groups(docs, n=3, percent=90)
+
+
+def rank_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    index = ranked_search.build_index(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return ranked_search.rank_documents(index, read_table(spark, data_dir, "benchmark"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main language of every document, learned from three quarters of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = fold("doc_id", 4) == 2
+    model = language_crf.fit(docs.where(~held_out))
+    return language_crf.label_words(docs.drop("lang"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of another label that score nearly as high as the positives of every fiftieth vector.
+
+    Every seventh vector takes part under the next label, so that labels and
+    neighbourhoods do not coincide.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    points = hard_negatives.labelled_vectors(read_table(spark, data_dir, "embeddings"), label)
+    return hard_negatives.mine(points, points.where("vec_id % 50 = 0"))
