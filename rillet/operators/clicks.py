@@ -169,36 +169,53 @@ def clicks_by_user_day(records: DataFrame) -> DataFrame:
     )
 
 
-def late_share_by_day(records: DataFrame, late_after_seconds: int = 3600,
-                      partitions: int | None = None) -> DataFrame:
-    """Per UTC day of ``ts``: records, late records and their share.
-
-    A record is late when its ``ts`` is more than ``late_after_seconds``
-    behind the latest ``ts`` of any record that arrived before it (smaller
-    ``seq``).  Arrival order is cut into ranges at quantiles of ``seq``, so they
-    hold about equally many records however ``seq`` is spread.  Each range keeps
-    its own running maximum and takes that of all earlier ranges from a table
-    with one row per range.
+def with_lateness(records: DataFrame, late_after_seconds: int = 3600, partitions: int | None = None,
+                  seen: int | None = None) -> DataFrame:
+    """Add ``late``: whether ``ts`` lies more than ``late_after_seconds`` behind an earlier arrival's.
+
+    Earlier arrivals are the records with a smaller ``seq``, and those before this
+    table, whose latest time is ``seen`` (microseconds).  Arrival order is cut into ranges at
+    quantiles of ``seq``, so they hold about equally many records however ``seq``
+    is spread.  Each range keeps its own running maximum and takes that of all
+    earlier ranges from a table with one row per range.
     """
     spark = records.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = records.agg(F.percentile_approx("seq", [k / n for k in range(1, n + 1)])).first()[0]
     splits = [float("-inf"), *sorted({float(c) for c in cuts or []}), float("inf")]
-    timed = records.select("seq", F.unix_micros("ts").alias("t"), F.to_date("ts").alias("day"),
-                           F.col("seq").cast("double").alias("_at"))
+    timed = records.withColumns({"_t": F.unix_micros("ts"), "_at": F.col("seq").cast("double")})
     if len(splits) > 2:
         ranged = Bucketizer(splits=splits, inputCol="_at", outputCol="_part", handleInvalid="keep").transform(timed)
     else:
         ranged = timed.withColumn("_part", F.lit(0.0))
     before = Window.partitionBy("_part").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranged.groupBy("_part").agg(F.max("t").alias("_m"))
+    ranges = ranged.groupBy("_part").agg(F.max("_t").alias("_m"))
     earlier = ranges.select("_part", F.max("_m").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_max"))
     # One row per range: a bounded broadcast.
-    seen = ranged.withColumn("_local_max", F.max("t").over(before)).join(F.broadcast(earlier), "_part")
-    late = F.col("t") < F.greatest("_local_max", "_prev_max") - late_after_seconds * 1_000_000
-    return seen.groupBy("day").agg(
-        F.count(F.lit(1)).alias("record_count"),
-        F.count_if(late).alias("late_count"),
-        (F.count_if(late) / F.count(F.lit(1))).alias("late_share"),
+    found = ranged.withColumn("_local_max", F.max("_t").over(before)).join(F.broadcast(earlier), "_part")
+    latest = F.greatest("_local_max", "_prev_max", F.lit(seen).cast("bigint"))
+    late = F.coalesce(F.col("_t") < latest - late_after_seconds * 1_000_000, F.lit(False))
+    return found.select(*records.columns, late.alias("late"))
+
+
+def late_share_by_day(records: DataFrame, late_after_seconds: int = 3600,
+                      partitions: int | None = None) -> DataFrame:
+    """Per UTC day of ``ts``: records, those that arrived late (``with_lateness``), and their share."""
+    marked = with_lateness(records.select("seq", "ts"), late_after_seconds, partitions)
+    late = F.count_if("late")
+    return marked.groupBy(F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("record_count"), late.alias("late_count"),
+        (late / F.count(F.lit(1))).alias("late_share"),
+    )
+
+
+def merge_sessions(sessions: DataFrame, gap_seconds: int) -> DataFrame:
+    """Sessions (key, session_start, session_end, click_count) of a key joined where at most a gap lies between."""
+    length = (F.unix_micros("session_end") - F.unix_micros("session_start")) / 1_000_000 + gap_seconds
+    return (
+        sessions.groupBy("key", F.session_window("session_start", F.make_interval(secs=length.cast("decimal(18,6)"))))
+        .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+             F.sum("click_count").alias("click_count"))
+        .drop("session_window")
     )

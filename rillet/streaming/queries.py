@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from rillet.operators.common import row_index
 from rillet.session import run_folder, use_utc
-from rillet.streaming import jobs
 from rillet.sources.tables import read_table
+from rillet.streaming import jobs, saved_counts, sessions
+from rillet.streaming.incidents import sensor_incidents
 from rillet.streaming.io import last_batch, table_stream_source
-from rillet.streaming.replay import replay_files
+from rillet.streaming.replay import replay_files, replayed_name
 
 
 def rentals_by_station_stream(spark, data_dir):
@@ -108,3 +110,33 @@ def sensor_stats_snapshot(spark, data_dir):
     stats = last_batch(spark, f"{_watch_sensors(spark, data_dir, ('stats',))}/stats")
     return stats.select("capteur", "moyenne_valeur", "valeur_min", "valeur_max",
                         F.col("nombre_mesures").cast("bigint"))
+
+
+def sensor_incidents_live(spark, data_dir):
+    """Notices of each sensor incident's opening and closing over all arrival files, read eight at a time."""
+    root = run_folder(spark, "sensor-incidents")
+    files = replay_files(read_table(spark, data_dir, "sensor_readings"), f"{root}/landing", "source_file")
+    return sensor_incidents(spark, files, f"{root}/out", 8, fmt="parquet", file_name=replayed_name())
+
+
+def click_sessions(spark, data_dir):
+    """Every user's visits over the click stream, those still open included."""
+    use_utc(spark)
+    return sessions.click_sessions(
+        spark, table_stream_source(data_dir, "click_records"), run_folder(spark, "click-sessions"))
+
+
+def click_counts_restored(spark, data_dir):
+    """Counts per user as the counting job saved them when it stopped half way and at the end."""
+    root = run_folder(spark, "click-counts")
+    landing, out = f"{root}/landing", f"{root}/out"
+    numbered = row_index(read_table(spark, data_dir, "click_records"), "seq")
+    n = numbered.count()
+    arrived = 0
+    for stop in (n // 2, n):
+        part = numbered.where(F.col("index").between(arrived, stop - 1)).drop("index")
+        part.write.parquet(f"{landing}/upto={stop}")
+        jobs.click_stream(spark, f"{landing}/*/*.parquet", out)
+        saved_counts.keep_saved_counts(spark, out, stop)
+        arrived = stop
+    return saved_counts.kept_counts(spark, out)
