@@ -7,10 +7,11 @@ blocked when it contains any word as a substring.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.text import clean_text
+from rillet.session import run_folder
 
 
 def clean_words(words: DataFrame, word_col: str = "word") -> DataFrame:
@@ -27,3 +28,73 @@ def screen_with_blocklist(cleaned: DataFrame, words: DataFrame, word_col: str =
     found = F.exists("_words", lambda w: F.instr("value", w) > 0)
     return cleaned.withColumn("_words", listed).withColumn(
         "blocked", F.coalesce(found, F.lit(False))).drop("_words")
+
+
+# Lengths of the runs of characters by which entries are looked up.
+RUNS = (1, 2, 3, 8)
+
+
+def pieces(text: Column, size: int) -> Column:
+    """The different runs of ``size`` characters in a text."""
+    chars = F.split(text, "")
+    joined = chars
+    for k in range(1, size):
+        # Where the text ends, the shorter side gives NULL and so does the whole run.
+        joined = F.zip_with(joined, F.slice(chars, F.lit(k + 1), F.length(text)), lambda a, b: F.concat(a, b))
+    return F.array_distinct(F.array_compact(joined))
+
+
+def entry_hits(texts: DataFrame, entries: DataFrame) -> DataFrame:
+    """(text_id, entry) for every text that contains an entry; texts are (text_id, value), entries (entry).
+
+    Made for long lists.  Each entry waits at its rarest run of characters,
+    counted over all texts, and is only compared with the texts that have this
+    run.  Runs are as long as the largest of ``RUNS`` that fits the entry.
+    """
+    found = None
+    for size, longer in zip(RUNS, [*RUNS[1:], None]):
+        length = F.length("entry")
+        own = entries.where((length >= size) & (length < longer) if longer else length >= size)
+        runs = texts.select("text_id", F.explode(pieces(F.col("value"), size)).alias("run"))
+        common = runs.groupBy("run").agg(F.count(F.lit(1)).alias("texts"))
+        # A run that no text has rules its entry out.
+        rarest = (
+            own.select("entry", F.explode(pieces(F.col("entry"), size)).alias("run")).join(common, "run", "left")
+            .groupBy("entry").agg(F.min_by("run", F.struct(F.coalesce("texts", F.lit(0)), "run")).alias("run"))
+        )
+        near = runs.join(rarest, "run").select("text_id", "entry")
+        hits = near.join(texts, "text_id").where(F.col("value").contains(F.col("entry"))).select("text_id", "entry")
+        found = hits if found is None else found.union(hits)
+    return found
+
+
+def entry_usage(cleaned: DataFrame, entries: DataFrame, entry_col: str = "entry") -> DataFrame:
+    """For each blocklist entry, the messages that contain it, and those that contain no other entry.
+
+    ``cleaned`` has cleaned text as ``value``; entries are cleaned here, blank
+    ones dropped and repeats removed.  Messages with equal text are compared
+    once and counted each.  Entries that hit nothing are returned with zeros.
+    """
+    spark = cleaned.sparkSession
+    listed = clean_words(entries, entry_col).withColumnRenamed("word", "entry")
+    out = run_folder(spark, "blocklist")
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{out}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
+
+    listed = store(listed, "entries")
+    # Stored, so that every use sees the same numbers.  Texts are short, but each gives many
+    # rows to compare: a given number of partitions is not merged into a few large ones.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = store(cleaned.groupBy("value").agg(F.count(F.lit(1)).alias("messages")).repartition(n)
+                  .withColumn("text_id", F.monotonically_increasing_id()), "texts")
+    hits = store(entry_hits(texts.select("text_id", "value"), listed), "hits")
+    per_text = hits.groupBy("text_id").agg(F.count(F.lit(1)).alias("entries"), F.min("entry").alias("only"))
+    weights = texts.select("text_id", "messages")
+    total = hits.join(weights, "text_id").groupBy("entry").agg(F.sum("messages").alias("message_count"))
+    sole = (per_text.where("entries = 1").join(weights, "text_id").groupBy(F.col("only").alias("entry"))
+            .agg(F.sum("messages").alias("sole_count")))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return listed.join(total, "entry", "left").join(sole, "entry", "left").select(
+        "entry", count("message_count"), count("sole_count"))

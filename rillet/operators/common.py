@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,8 +31,6 @@ def row_index(df: DataFrame, col: str, index_col: str = "index",
     come from a sample, so the partitioned rows are checkpointed once and
     both the numbering and the offsets read the same assignment.
     """
-    from pyspark.sql import Window
-
     from rillet.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
@@ -76,3 +76,30 @@ def money_sum(c: Column) -> Column:
 def rekey(df: DataFrame, key: Column) -> DataFrame:
     """Replace the record key of keyed records, e.g. with a station or the constant 'total'."""
     return df.withColumn("key", key)
+
+
+def same_keys(keys: list[str], left: str, right: str) -> Column:
+    """Equality of several columns of two aliased tables, NULL matching NULL."""
+    return reduce(Column.__and__, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
+
+
+def exact_median(values: DataFrame, keys: list[str], value: str, accuracy: int = 1000) -> DataFrame:
+    """(keys, n, median) of a column without NULL or NaN; the mean of the two middle values for even ``n``.
+
+    A quantile sketch first gives two values close around the middle.  Those
+    below are only counted and those between put in order, so a key with a
+    large share of the rows never has more than a few hundredths of them in one
+    task.  ``accuracy`` changes the work, not the result.
+    """
+    near = values.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(value, [0.5 - 2 / accuracy, 0.5 + 2 / accuracy], accuracy).alias("_q"))
+    joined = values.alias("v").join(near.alias("m"), same_keys(keys, "v", "m")).select(
+        *[f"v.{k}" for k in keys], "n", F.when(F.col(value) >= F.col("_q")[0], F.col(value)).alias("_value"), "_q")
+    # NULL stands for everything below the first value; the second only ends the list.
+    counts = joined.where(F.col("_value").isNull() | (F.col("_value") <= F.col("_q")[1])).groupBy(
+        *keys, "n", "_value").agg(F.count(F.lit(1)).alias("_count"))
+    upto = F.sum("_count").over(Window.partitionBy(*keys).orderBy(F.col("_value").asc_nulls_first()))
+    at = lambda rank: F.min(F.when(F.col("_upto") >= F.expr(rank), F.col("_value")))
+    return counts.withColumn("_upto", upto).groupBy(*keys, "n").agg(
+        ((at("(n + 1) div 2") + at("n div 2 + 1")) / 2).alias("median"))

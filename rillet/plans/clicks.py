@@ -6,7 +6,9 @@ is the changelog of per-key counts (seq, key, value as text).
 
 from __future__ import annotations
 
+from rillet.operators import active_users as users
 from rillet.operators import clicks as ops
+from rillet.session import run_folder
 from rillet.sources.tables import read_table
 
 
@@ -85,3 +87,10 @@ def click_counts_by_day(spark, data_dir):
 def late_click_share(spark, data_dir):
     """Per UTC day, click records more than an hour behind earlier arrivals, and their share."""
     return ops.late_share_by_day(_clicks(spark, data_dir))
+
+
+def active_users(spark, data_dir):
+    """Estimated different users per UTC day, and over the 7 and 28 days ending with it."""
+    path = run_folder(spark, "daily-users")
+    users.add_daily_users(_clicks(spark, data_dir), path)
+    return users.active_users(users.daily_users(spark, path), daily_users=1, weekly_users=7, monthly_users=28)

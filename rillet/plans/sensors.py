@@ -62,3 +62,8 @@ def sensor_hourly_profile(spark, data_dir):
 def sensor_alert_episodes(spark, data_dir):
     """Each sensor's consecutive alerts as one incident with start, end, alerts and peak."""
     return ops.alert_episodes(_readings(spark, data_dir))
+
+
+def sensor_drift(spark, data_dir):
+    """Sensors whose level shifted for good, with the time and the medians before and after."""
+    return ops.level_shifts(_readings(spark, data_dir))

@@ -114,3 +114,21 @@ SELECT capteur, min(t) AS first_alert, max(t) AS last_alert, CAST(sum(alerts) AS
        max(peak) AS valeur_max
 FROM numbered WHERE alerts > 0 GROUP BY capteur, episode
 """
+
+SENSOR_DRIFT_SQL = """
+WITH r AS (
+  SELECT capteur, "timestamp" AS t, valeur FROM sensor_readings
+  WHERE "timestamp" IS NOT NULL AND valeur IS NOT NULL AND isfinite(valeur)
+), s AS (
+  SELECT *, sign(valeur - median(valeur) OVER (PARTITION BY capteur)) AS score FROM r
+), c AS (
+  SELECT *, sum(score) OVER (PARTITION BY capteur ORDER BY t) AS running FROM s
+), x AS (
+  SELECT capteur, t AS shift_time, running AS shift_score FROM c
+  QUALIFY row_number() OVER (PARTITION BY capteur ORDER BY abs(running) DESC, t) = 1
+)
+SELECT r.capteur, count(*) AS readings, shift_time, CAST(shift_score AS BIGINT) AS shift_score,
+  abs(shift_score) > 1.358 * sqrt(count(*)) AS drifted,
+  median(valeur) FILTER (t <= shift_time) AS median_before, median(valeur) FILTER (t > shift_time) AS median_after
+FROM r JOIN x ON r.capteur IS NOT DISTINCT FROM x.capteur GROUP BY r.capteur, shift_time, shift_score
+"""

@@ -98,3 +98,30 @@ def test_snapshot_json(spark):
     assert list(json.loads(body).items()) == [("user10", 4), ("user2", 1), ("é\"q", 2)]
     empty = ops.latest_by_key(ops.parse_count_updates(updates(spark, [("k", "x")])))
     assert ops.count_snapshot_json(ops.count_snapshot(empty)).first()[0] == "{}"
+
+
+def test_users_of_any_range_from_daily_summaries(spark, scratch):
+    import random
+    from datetime import date, datetime, timedelta
+
+    from rillet.operators import active_users
+
+    rng, path = random.Random(4), f"{scratch}/users"
+    clicks = [(i, datetime(2026, 1, 1) + timedelta(days=rng.choice([0, 1, 2, 3, 9, 40])), f"user{rng.randrange(3000)}", "click")
+              for i in range(12_000)] + [(99_999, datetime(2026, 1, 5), None, "click")]
+    table = spark.createDataFrame(clicks, "seq long, ts timestamp, key string, value string")
+    # Half of the clicks come later, and some of them twice.
+    active_users.add_daily_users(table.where("seq < 7000"), path)
+    active_users.add_daily_users(table.where("seq > 5000"), path)
+    stored = active_users.daily_users(spark, path)
+
+    def exact(first, last):
+        return len({k for _, ts, k, _ in clicks if k and first <= ts.date() <= last})
+
+    for first, last in ((date(2026, 1, 1), date(2026, 1, 3)), (date(2026, 1, 4), date(2026, 3, 1)), (date(2027, 1, 1), date(2027, 1, 2))):
+        assert abs(active_users.users_between(stored, first, last) - exact(first, last)) <= 0.05 * exact(first, last)
+    found = active_users.active_users(stored, users=1, week=7).collect()
+    assert {r.day for r in found} == {ts.date() for _, ts, k, _ in clicks if k}
+    for r in found:
+        assert abs(r.users - exact(r.day, r.day)) <= 0.05 * exact(r.day, r.day)
+        assert abs(r.week - exact(r.day - timedelta(days=6), r.day)) <= 0.05 * exact(r.day - timedelta(days=6), r.day)

@@ -117,3 +117,18 @@ def test_bike_idle_time_with_a_hot_bike(spark):
             back = max((t for t in (back, end) if t is not None), default=None)
         expected[bike] = (len(mine), max(idles) if idles else None)
     assert got == expected
+
+
+@pytest.mark.parametrize("accuracy", [5, 1000])
+def test_exact_median(spark, accuracy):
+    import random
+    import statistics
+
+    from rillet.operators.common import exact_median
+
+    rng = random.Random(accuracy)
+    rows = [("a", rng.choice([1.5, 2.25, 1e300])) for _ in range(501)] + [(None, rng.random()) for _ in range(1000)]
+    rows += [("b", 1.0), ("b", 2.0), ("c", -4.0)]
+    got = exact_median(spark.createDataFrame(rows, "k string, v double"), ["k"], "v", accuracy).collect()
+    groups = {k: [v for key, v in rows if key == k] for k in ("a", "b", "c", None)}
+    assert {r.k: (r.n, r.median) for r in got} == {k: (len(v), statistics.median(v)) for k, v in groups.items()}

@@ -88,3 +88,18 @@ def test_empty_blocklist_blocks_nothing(spark):
     msgs = spark.createDataFrame([(1, "k", "spam")], "seq bigint, key string, value string")
     got = blocklist.screen_with_blocklist(ops.normalize_messages(msgs), _words(spark, [" "]))
     assert [r.blocked for r in got.collect()] == [False]
+
+
+def test_blocklist_entry_usage(spark):
+    from rillet.operators import blocklist
+
+    texts = ["AB CD EFGH IJK", "AB CD EFGH IJK", "AB", "X", "", "ÉTÉ 😀 AB", "CD EFGH IJKL", "😀"]
+    entries = [" ab", "AB", "cd efgh ijk", "CD EFGH IJK", "x", "nowhere", "no", "", None, "😀", "É", "EFG", "H I"]
+    got = blocklist.entry_usage(spark.createDataFrame([(t,) for t in texts], "value string"),
+                                spark.createDataFrame([(e,) for e in entries], "entry string"))
+    cleaned = {" ".join((e or "").split()).upper() for e in entries} - {""}
+    hits = [[e for e in cleaned if e in t] for t in texts]
+    want = {(e, sum(e in h for h in hits), sum(h == [e] for h in hits)) for e in cleaned}
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+    none = blocklist.entry_usage(spark.createDataFrame([], "value string"), spark.createDataFrame([("a",)], "entry string"))
+    assert [tuple(r) for r in none.collect()] == [("A", 0, 0)]
