@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.tables import column, limit_batches, stored
-from rillet.llm.words import ALNUM, Texts, Words, hash_spans, split_words, text_chunks, LOWER
+from rillet.llm.words import ALNUM, LOWER, Texts, Words, hash_spans, mix, shingles, split_words, text_chunks
 
 STEM_BYTES = 6
 PRIOR = 2.0
-CLEAR = 3.0
+CLEAR = 4.0  # standard errors: about 100,000 words are tested, and few may pass by chance
 DRIFT = 0.1
-MOST_SEGMENTS = 16
+COPY_WORDS = 5
 
 
 @dataclass
@@ -86,7 +86,7 @@ def maximal_segments(places: np.ndarray, scores: np.ndarray, drift: float = DRIF
 def surprise(segments: list[float], length: int, model: Model) -> float:
     """Negative log of the chance of segments this good in a clean text of this length."""
     best, total = 0.0, 0.0
-    for r, score in enumerate(sorted(segments, reverse=True)[:MOST_SEGMENTS], 1):
+    for r, score in enumerate(sorted(segments, reverse=True), 1):
         total += model.decay * score - model.size - math.log(max(length, 1))
         if total <= 0:
             break
@@ -111,21 +111,52 @@ def evidence(model: Model, texts: pa.Array) -> list[tuple[float, float, int, lis
     return out
 
 
+def without_copies(examples: DataFrame) -> DataFrame:
+    """One text of each label (``text``, ``toxic``) for every group of copies, with a ``content`` number.
+
+    Copies are no independent evidence, and would stand on both sides of any
+    split.  Texts count as copies if the smallest hash of their five-word
+    shingles agrees, under either of two hash functions; of near copies with
+    four fifths in common, 96% do.
+    """
+
+    def mark(batches):
+        for batch in batches:
+            marks = [np.zeros((0, 2), np.uint64)]
+            for part in text_chunks(column(batch, "text")):
+                hashes, bounds = shingles(split_words(part, ALNUM), COPY_WORDS)
+                least = np.zeros((len(bounds) - 1, 2), np.uint64)
+                filled = bounds[:-1] < bounds[1:]
+                for k, values in enumerate((hashes, mix(hashes))):
+                    least[filled, k] = np.minimum.reduceat(values, bounds[:-1][filled]) if filled.any() else 0
+                marks.append(least)
+            marks = np.concatenate(marks).view(np.int64)
+            yield pa.RecordBatch.from_arrays([column(batch, "text"), column(batch, "toxic"), pa.array(marks[:, 0]), pa.array(marks[:, 1])],
+                                             ["text", "toxic", "content", "other"])
+
+    texts = examples.select("text", "toxic").mapInArrow(mark, "text string, toxic int, content long, other long")
+    for key in ("content", "other"):
+        texts = texts.groupBy("toxic", key).agg(F.min(F.struct(F.xxhash64("text"), "content", "other", "text")).alias("kept")).select(
+            "toxic", "kept.content", "kept.other", "kept.text")
+    return texts.select("text", "toxic", "content")
+
+
 def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> Model:
     """Learn word scores and calibration from labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; NULL is skipped).  At most
-    ``max_examples`` documents are used, chosen by a hash of their id; two
-    thirds give the word scores, the rest the calibration.  Without both kinds
-    of documents, the model finds nothing toxic.
+    ``max_examples`` documents are used, chosen by a hash of their id, and copies
+    among them count once.  Two thirds, parted by content, give the word scores,
+    the rest the calibration.  Without both kinds of documents, the model finds
+    nothing toxic.
     """
     limit_batches(docs.sparkSession)
     chosen = stored(labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("long"))
                     .agg(F.max("toxic").cast("int").alias("toxic"))
                     .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "toxicity-labels")
-    examples = stored(docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
-                      .select("text", "toxic", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) < 2).alias("first")),
-                      "toxicity-examples")
+    known = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
+    examples = stored(without_copies(known).select(
+        "text", "toxic", (F.pmod(F.xxhash64("content"), F.lit(3)) < 2).alias("first")), "toxicity-examples")
 
     def count(batches):
         for batch in batches:
@@ -170,11 +201,12 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> Model
     rest = examples.where("NOT first")
     toxic, best, length, _ = measured(rest)
     clean = (toxic == 0) & (length > 0)
-    # Best scores of clean texts follow a Gumbel law: the spread gives its decay, the mean its size.
+    # Best scores of clean texts follow a Gumbel law: the spread of the middle half gives its decay,
+    # the median its size.  A few wrong labels move neither.
     if clean.sum() > 1:
-        spread = best[clean].std()
-        model.decay = min(1.0, math.pi / math.sqrt(6) / spread) if spread > 0 else 1.0
-        model.size = float(np.mean(model.decay * best[clean] - np.log(length[clean]))) - 0.5772
+        low, high = np.quantile(best[clean], [0.25, 0.75])
+        model.decay = min(1.0, math.log(math.log(4) / math.log(4 / 3)) / (high - low)) if high > low else 1.0
+        model.size = float(np.median(model.decay * best[clean] - np.log(length[clean]))) + math.log(math.log(2))
     toxic, _, _, x = measured(rest)
     model.slope, model.offset = logistic(x, toxic)
     return model
