@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm import jaccard_join, packing, phrase_index, secrets, toxicity
 from rillet.llm.encoder import tokenizer_file
-from rillet.llm.tables import match_ids, stored
+from rillet.llm.tables import stored
 from rillet.sources.tables import read_table
 
 
@@ -36,7 +36,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """
     groups = jaccard_join.similar_groups(docs, n=5, percent=80)
     copies = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    return match_ids(docs, copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     found = phrase_index.find_phrases(phrase_index.build_index(docs), items, n=10)
     telling = F.exists("items", lambda size: (size.cast("int") >= 10) | (size.cast("int") * 2 > F.col("n_words")))
     leaked = stored(found.where(telling).select("doc_id").distinct(), "contaminated")
-    return match_ids(docs, leaked, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
