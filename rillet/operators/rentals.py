@@ -10,6 +10,7 @@ row per task, not a hot task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -402,3 +403,37 @@ def demand_forecast(rentals: DataFrame, days: int = 7, prior_days: float = 7.0)
     return grid.join(F.broadcast(profile), "hour", "left").alias("g").join(hourly.alias("a"), same, "left").select(
         "g.start_station", "g.hour_start", F.coalesce("a.n", F.lit(0)).cast("bigint").alias("rental_count"),
         expected.alias("forecast"))
+
+
+SUMMARY_KEYS = ["start_station", "start_hour", "gender", "age_group"]
+
+
+def rental_summary(rentals: DataFrame) -> DataFrame:
+    """Counts and measures of all rentals, and per start station, start hour, gender and age group, in one scan.
+
+    ``part`` names the column a row is grouped by, 'all' for the whole table.
+    """
+    keyed = rentals.select("start_station", F.hour("start_time").alias("start_hour"), "gender",
+                           age_band(F.col("age")).alias("age_group"), "duration_minutes", "price", "age")
+    part = F.coalesce(*[F.when(F.grouping(k) == 0, F.lit(k)) for k in SUMMARY_KEYS], F.lit("all"))
+    return keyed.groupingSets([[k] for k in SUMMARY_KEYS] + [[]], *SUMMARY_KEYS).agg(
+        part.alias("part"), F.count(F.lit(1)).alias("rental_count"),
+        F.count_if(F.col("start_hour").between(7, 12)).alias("morning_count"),
+        round_money(money_sum(F.col("price"))).alias("total_revenue"),
+        rounded_mean(F.col("duration_minutes")).alias("avg_duration_minutes"), rounded_mean(F.col("age")).alias("average_age"))
+
+
+def from_summary(key: str, metric: str, of: str | None = None, k: int | None = None) -> Callable[[DataFrame], DataFrame]:
+    """An analysis read off a summary: a metric per value of ``key``, highest first, or of all rentals.
+
+    ``of`` names the summary's column if it differs; groups without any rental in it are left out.
+    """
+    def analysis(summary: DataFrame) -> DataFrame:
+        rows = summary.where(F.col("part") == key)
+        if key == "all":
+            value = F.max(metric)
+            return rows.agg((F.coalesce(value, F.lit(0)) if metric == "rental_count" else value).alias(metric))
+        rows = rows.where(F.col(of) > 0) if of else rows
+        return ranked(rows.select(key, F.col(of or metric).alias(metric)), metric, key, k)
+
+    return analysis

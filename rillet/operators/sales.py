@@ -36,8 +36,9 @@ def header_check(landed: DataFrame) -> DataFrame:
     return landed.select("file_name", header_ok(F.col("header")).alias("header_ok"))
 
 
-def landing_manifest(landed: DataFrame) -> DataFrame:
-    return landed.select("file_name", "size_bytes", (F.col("size_bytes") > 0).alias("usable"))
+def landing_manifest(landed: DataFrame, *more: str) -> DataFrame:
+    """Landed files with their size and whether they hold anything, and further columns by name."""
+    return landed.select("file_name", "size_bytes", (F.col("size_bytes") > 0).alias("usable"), *more)
 
 
 class NoUsableFiles(RuntimeError):

@@ -160,24 +160,41 @@ ANALYSES = {
     "rentals_by_age_group": ops.rentals_by_age_group,
 }
 
+# Those that follow from one summary of the table; the others list single rentals.
+FROM_SUMMARY = {
+    "rental_count": ops.from_summary("all", "rental_count"),
+    "total_revenue": ops.from_summary("all", "total_revenue"),
+    "rentals_by_station": ops.from_summary("start_station", "rental_count"),
+    "avg_duration_by_station": ops.from_summary("start_station", "avg_duration_minutes"),
+    "top_station": ops.from_summary("start_station", "rental_count", k=1),
+    "rentals_by_hour": ops.from_summary("start_hour", "rental_count"),
+    "top_morning_station": ops.from_summary("start_station", "rental_count", of="morning_count", k=1),
+    "average_age": ops.from_summary("all", "average_age"),
+    "rentals_by_gender": ops.from_summary("gender", "rental_count"),
+    "rentals_by_age_group": ops.from_summary("age_group", "rental_count"),
+}
+
 
 def run_rentals_report(typed: DataFrame, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """Type the export once, keep it as a table, then run and store every analysis.
 
     The typed table is written once to ``out_dir/typed`` (Parquet): the write
     reads every column, so a malformed input line fails the run before any
-    analysis, and each analysis then scans only the columns it needs from a
-    durable copy that survives the loss of executors.  Returns a manifest
+    analysis.  All counts, sums and means come from one further scan, whose
+    result is kept in ``out_dir/summary``; the lists of single rentals scan only
+    the columns they need.  Returns a manifest
     with one row per analysis: its name, its row count and where its rows
     were written.
     """
     spark = typed.sparkSession
     typed = store_typed(typed, f"{out_dir}/typed")
+    summary = store_typed(ops.rental_summary(typed), f"{out_dir}/summary")
     rows = [(name, f"{out_dir}/{name}") for name in ANALYSES]
 
     def store(name: str, path: str) -> int:
         written = Observation()
-        ANALYSES[name](typed).observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        found = FROM_SUMMARY[name](summary) if name in FROM_SUMMARY else ANALYSES[name](typed)
+        found.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         return written.get["rows"]
 
     # The analyses are independent jobs; submitting them together lets the

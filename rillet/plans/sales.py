@@ -141,15 +141,15 @@ def sales_clean_zone(spark, data_dir):
 def run_sales_etl(lines: DataFrame, landed: DataFrame, root: str) -> DataFrame:
     """Land, check, derive, aggregate and report one day's sales files.
 
-    Writes under ``root``: ``raw`` (landed lines), ``manifest`` (file and
-    byte size), ``verdicts`` (every file's first failing check, if any),
+    Writes under ``root``: ``raw`` (landed lines), ``manifest`` (file, byte
+    size and, if ``landed`` has it, path), ``verdicts`` (every file's first failing check, if any),
     ``quarantine`` (rejected files with reason), ``clean``
     (accepted lines with amounts, replaced on every run), ``revenue`` (per
     city), ``revenue_by_city`` (the same as one JSON object) and ``report`` (text).  Stops when no usable file
     exists.  Returns revenue per city computed from the clean zone.
     """
     spark = lines.sparkSession
-    manifest = ops.landing_manifest(landed)
+    manifest = ops.landing_manifest(landed, *{"path"}.intersection(landed.columns))
     manifest.write.mode("overwrite").parquet(f"{root}/manifest")
     ops.require_usable(spark.read.parquet(f"{root}/manifest"))
     # The raw zone and the file verdicts (one per landed file, stored so that the
@@ -213,7 +213,7 @@ def read_landed_csv(spark: SparkSession, source: str) -> tuple[DataFrame, DataFr
     rises within a file but leaves gaps.
     """
     name = lambda path: F.element_at(F.split(path, "/"), -1).alias("file_name")
-    listed = list_files(spark, source).select(name("path"), "size_bytes")
+    listed = list_files(spark, source).select(name("path"), "size_bytes", "path")
     ops.require_usable(ops.landing_manifest(listed))
     landed = listed.join(exact_headers(spark, source).select(name("path"), "header"), "file_name", "left")
     lines = (

@@ -73,10 +73,16 @@ def exact_headers(spark: SparkSession, path: str, longest: int = 65536) -> DataF
 
 
 def require_header(spark: SparkSession, path: str, expected: Sequence[str]) -> DataFrame:
-    """Fail unless every file's header is exactly the expected names, order and case."""
+    """Fail unless every file's header is exactly the expected names, order and case.
+
+    A byte-order mark before the first name and a file without any line fail too.
+    Returns (path, size_bytes, header) of every file; those whose name begins with
+    ``_`` or ``.`` are not data.
+    """
     wanted = ",".join(expected)
-    headers = file_headers(spark, path)
-    bad = headers.where(F.col("header") != wanted).limit(5).collect()
+    listed = list_files(spark, path).where(~F.element_at(F.split("path", "/"), -1).rlike("^[_.]"))
+    headers = listed.join(exact_headers(spark, path), "path", "left")
+    bad = headers.where(~F.col("header").eqNullSafe(wanted)).limit(5).collect()
     if bad:
-        raise ValueError(f"unexpected header in {[r['file_path'] for r in bad]}")
+        raise ValueError(f"unexpected header in {[r['path'] for r in bad]}")
     return headers

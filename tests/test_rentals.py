@@ -163,3 +163,16 @@ def test_csv_export_types_like_the_table(spark, data_root, scratch):
     a = sorted(map(tuple, from_csv.select(*typed).collect()), key=repr)
     b = sorted(map(tuple, ops.type_rentals(raw).select(*typed).collect()), key=repr)
     assert a == b
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", None])
+def test_summary_gives_the_same_analyses(spark, data_root, folder):
+    from rillet.plans import rentals as plans
+
+    typed = plans.typed_rentals(spark, os.path.join(data_root, folder or "odd"))
+    typed = typed if folder else typed.limit(0)
+    summary = ops.rental_summary(typed).checkpoint()
+    for name, analysis in plans.FROM_SUMMARY.items():
+        got, want = analysis(summary), plans.ANALYSES[name](typed)
+        assert got.dtypes == want.dtypes, name
+        assert got.collect() == want.collect(), name

@@ -47,6 +47,24 @@ def test_headers_are_first_lines(spark, scratch):
     assert require_header(spark, f"{scratch}/in/a.csv", HEADER).count() == 1
 
 
+@pytest.mark.parametrize("content", ["", "\ufeff" + ",".join(HEADER) + "\n1,X,P,2,3\n"])
+def test_header_check_stops_on_mark_or_empty_file(spark, scratch, content):
+    write(f"{scratch}/in/a.csv", ",".join(HEADER) + "\r\n1,X,P,2,3\r\n")
+    write(f"{scratch}/in/_SUCCESS", "")
+    assert require_header(spark, f"{scratch}/in", HEADER).count() == 1
+    write(f"{scratch}/in/b.csv", content)
+    with pytest.raises(ValueError, match="b.csv"):
+        require_header(spark, f"{scratch}/in", HEADER)
+
+
+def test_preview_prints_schema_and_rows(spark, capsys):
+    from rillet.sources.views import preview
+
+    preview(spark.range(3).selectExpr("id", "repeat('x', 40) AS name"), 2)
+    out = capsys.readouterr().out
+    assert "|-- name: string" in out and out.count("x" * 40) == 2
+
+
 def test_zone_round_trip_keeps_spaces_empty_and_null(spark, scratch):
     df = spark.createDataFrame(
         [("1", "", "P", 1.5, 2, 3.0), ("2", None, " Q ", 0.1, 3, 0.30000000000000004),
