@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import rentals as ops
+from rillet.operators import station_network
 from rillet.session import run_folder
 from rillet.sources.csv import read_csv_strict
 from rillet.sources.tables import read_table
@@ -267,3 +268,13 @@ def station_dwell(spark, data_dir):
 def station_demand_forecast(spark, data_dir):
     """Hourly demand per start station in the latest week, forecast from the weeks before, beside the counts."""
     return ops.demand_forecast(typed_rentals(spark, data_dir))
+
+
+def bike_routes(spark, data_dir):
+    """Chains of stations that at least 1% of the bikes ran through in successive rentals."""
+    return station_network.common_routes(typed_rentals(spark, data_dir))
+
+
+def station_long_run_share(spark, data_dir):
+    """Each station's long-run share of all bikes beside its share of departures."""
+    return station_network.long_run_shares(raw_rentals(spark, data_dir))
