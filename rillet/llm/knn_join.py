@@ -25,10 +25,11 @@ QUERIES_PER_TASK = 2_000
 def whole_numbers(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """(vec_id, vector) with every component x as floor(scale * x).
 
-    Vectors that are NULL, or hold NULL, NaN or infinite components, are left out.
+    Rows without an id, and vectors that are NULL or hold NULL, NaN or infinite
+    components, are left out.
     """
     ok = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.where(F.col("embedding").isNotNull() & ok).select(
+    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ok).select(
         F.col("vec_id").cast("long"),
         F.transform("embedding", lambda x: F.floor(scale * x.cast("double"))).alias("vector"))
 

@@ -34,7 +34,8 @@ def test_neighbours_equal_full_comparison(spark, monkeypatch, n, k, pivots, task
 def test_vectors_that_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     table = spark.createDataFrame(
-        [(0, [0.5, -0.001]), (1, None), (2, [nan, 1.0]), (3, [None, 1.0]), (4, [inf, 0.0]), (5, [1.0, 1.0])],
+        [(0, [0.5, -0.001]), (1, None), (2, [nan, 1.0]), (3, [None, 1.0]), (4, [inf, 0.0]), (5, [1.0, 1.0]),
+         (None, [1.0, 1.0])],
         "vec_id long, embedding array<float>")
     rows = sorted((r.vec_id, r.vector) for r in knn_join.whole_numbers(table).collect())
     assert rows == [(0, [128, -1]), (5, [256, 256])]
