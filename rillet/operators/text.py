@@ -50,13 +50,6 @@ def route_messages(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, dead
 
 
-def with_output(validated: DataFrame) -> DataFrame:
-    """Name the output each record goes to: 'clean' or 'dead_letter'."""
-    return validated.withColumn(
-        "output", F.when(F.col("reason").isNull(), "clean").otherwise("dead_letter")
-    )
-
-
 def outcome_counts(validated: DataFrame) -> DataFrame:
     return validated.groupBy(F.coalesce(F.col("reason"), F.lit(VALID)).alias("outcome")).agg(
         F.count(F.lit(1)).alias("record_count")

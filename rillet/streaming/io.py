@@ -192,14 +192,6 @@ def write_topic(df: DataFrame, servers: str, topic: str, checkpoint: str,
     return w.start()
 
 
-def tap(df: DataFrame, name: str) -> DataFrame:
-    """Count the records passing this point of a stream without changing them.
-
-    The count appears per micro-batch in the query progress under ``name``.
-    """
-    return df.observe(name, F.count(F.lit(1)).alias("rows"))
-
-
 def fan_out(outputs: dict[str, tuple[Callable[[DataFrame], DataFrame], str]]
             ) -> Callable[[DataFrame, int], None]:
     """foreachBatch function feeding several outputs from one micro-batch.
