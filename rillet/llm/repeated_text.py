@@ -5,7 +5,9 @@ smallest hash.  Equal strings have equal anchors, so only strings whose anchor
 occurs more than once need to be compared.  Neighbouring strings with one anchor
 form a run.  Runs that are equal as a whole, as in copied documents, are settled
 by one hash each; of every kind, one is then compared string by string with the
-other runs of its anchor.
+other runs of its anchor.  A common phrase with ever new text around it gives its
+anchor one run per document; the strings of such a busy anchor are dealt out by
+their own hashes, so that many tasks share them.
 """
 
 from __future__ import annotations
@@ -15,11 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.llm.tables import column, limit_batches, match_ids, stored
+from rillet.llm.tables import column, limit_batches, stored
 from rillet.llm.words import Texts, mix, text_chunks
 
 GRAM = 16
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: An anchor with more kinds of runs than this is busy.
+BUSY = 1_000
+#: Mean number of strings compared at once, and how many a task holds before it hands them on.
+STRINGS_PER_GROUP, HELD = 2_000_000, 2_000_000
+COMPARED = ["doc_ids", "firsts", "sizes", "hashes"]
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -68,6 +75,47 @@ def anchor_runs(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return low[first].view(np.int64), text[first], start[first] - base, start[last] - base if len(first) else first
 
 
+def deal(runs: list[tuple], groups: int) -> pa.RecordBatch:
+    """Deal runs (doc_id, first start, anchor, busy, string hashes) out to groups, one row for each.
+
+    All runs of an anchor go to one group; of a busy one, every string goes to the group of its hash.
+    """
+    doc, first, anchor, busy = (np.array(c) for c in list(zip(*runs))[:4])
+    hashes, size = np.concatenate([r[4] for r in runs]), np.array([len(r[4]) for r in runs])
+    pieces = np.where(busy, size, 1)
+    run = np.repeat(np.arange(len(runs)), pieces)
+    inside = np.arange(len(run)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    begin = (np.cumsum(size) - size)[run] + inside
+    group = mix(np.where(busy[run], hashes[begin], anchor.view(np.uint64)[run])) % np.uint64(groups)
+    order = np.argsort(group, kind="stable")
+    run, inside, begin, group = run[order], inside[order], begin[order], group[order]
+    size = np.where(busy[run], 1, size[run])
+    ends = np.cumsum(size)
+    hashes = hashes[np.repeat(begin - ends + size, size) + np.arange(ends[-1])]
+    cuts = np.append(np.flatnonzero(np.diff(group, prepend=group[:1] + np.uint64(1))), len(group))
+    columns = [[values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])] for values in (doc[run], first[run] + inside, size)]
+    bounds = np.append(0, ends)[cuts]
+    columns.append([hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(group[cuts[:-1]].view(np.int64)), *(pa.array(c, pa.binary()) for c in columns)], ["group", *COMPARED])
+
+
+def compare(table: pa.Table, length: int) -> pa.Table:
+    """(doc_id, start, end) of the ranges covered by strings that stand more than once in a group."""
+    doc, begin, size, hashes = (
+        np.frombuffer(b"".join(table[c].to_pylist()), np.uint64 if c == "hashes" else np.int64) for c in COMPARED)
+    _, which, count = np.unique(hashes, return_inverse=True, return_counts=True)
+    again = count[which] > 1
+    run = np.repeat(np.arange(len(size)), size)[again]
+    place = np.flatnonzero(again) - (np.cumsum(size) - size)[run]
+    new = np.ones(len(run), bool)
+    new[1:] = (run[1:] != run[:-1]) | (place[1:] != place[:-1] + 1)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(run))[:len(first)] - 1
+    base = begin[run[first]]
+    return pa.table([doc[run[first]], base + place[first], base + place[last] + length], ["doc_id", "start", "end"])
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """(doc_id, start, end) of byte ranges covered by strings that occur elsewhere too; they may overlap."""
 
@@ -85,47 +133,36 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                     ["anchor", "kind", "doc_id", "first", "last"])
 
     def hashes(batches):
+        held, size = [], 0
         for batch in batches:
             for row in batch.to_pylist():
                 found = window_hashes(np.frombuffer(row["text"].encode(), np.uint8), length)
-                runs = row["runs"]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r["anchor"] for r in runs], pa.int64()), pa.array([row["doc_id"]] * len(runs), pa.int64()),
-                     pa.array([r["first"] for r in runs], pa.int64()),
-                     pa.array([found[r["first"]:r["last"] + 1].tobytes() for r in runs], pa.binary())],
-                    ["anchor", "doc_id", "first", "hashes"])
-
-    def repeats(table: pa.Table) -> pa.Table:
-        blocks = [np.frombuffer(b, np.uint64) for b in table["hashes"].to_pylist()]
-        size = np.array([len(b) for b in blocks])
-        _, which, count = np.unique(np.concatenate(blocks), return_inverse=True, return_counts=True)
-        run = np.repeat(np.arange(len(blocks)), size)
-        place = np.arange(len(run)) - np.repeat(np.cumsum(size) - size, size)
-        again = count[which] > 1
-        run, place = run[again], place[again]
-        new = np.ones(len(run), bool)
-        new[1:] = (run[1:] != run[:-1]) | (place[1:] != place[:-1] + 1)
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(run))[:len(first)] - 1
-        base = table["first"].to_numpy()[run[first]]
-        return pa.table([table["doc_id"].take(pa.array(run[first])), pa.array(base + place[first]),
-                         pa.array(base + place[last] + length)], ["doc_id", "start", "end"])
+                held += [(row["doc_id"], r["first"], r["anchor"], r["busy"], found[r["first"]:r["last"] + 1]) for r in row["runs"]]
+                size += len(found)
+                if size > HELD:
+                    yield deal(held, groups)
+                    held, size = [], 0
+        if held:
+            yield deal(held, groups)
 
     runs = docs.mapInArrow(anchors, "anchor long, kind long, doc_id long, first long, last long")
     same = Window.partitionBy("anchor")
     alike = Window.partitionBy("anchor", "kind")
     shared = stored(
         runs.select("*", F.count("*").over(alike).alias("copies"), F.row_number().over(alike.orderBy("doc_id", "first")).alias("copy"))
-        .select("*", F.count("*").over(same).alias("n"), (F.min("kind").over(same) != F.max("kind").over(same)).alias("mixed"))
+        .select("*", F.count("*").over(same).alias("n"), (F.min("kind").over(same) != F.max("kind").over(same)).alias("mixed"),
+                (F.count_if(F.col("copy") == 1).over(same) > BUSY).alias("busy"))
         .where("n > 1"), "shared-anchors")
     whole = shared.where("copies > 1").select("doc_id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     asked = stored(shared.where("mixed AND copy = 1").groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "first", "last")).alias("runs")), "compared-runs")
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    texts = match_ids(docs, asked.select("doc_id"), "doc_id")
+        F.collect_list(F.struct("anchor", "first", "last", "busy")).alias("runs")), "compared-runs")
+    strings = asked.select(F.explode("runs").alias("r")).agg(F.sum(F.col("r.last") - F.col("r.first") + 1)).first()[0]
+    groups = 1 + (strings or 0) // STRINGS_PER_GROUP
+    texts = docs.join(stored(asked.select("doc_id"), "compared-ids"), "doc_id", "left_semi")
+    schema = "group long, " + ", ".join(f"{c} binary" for c in COMPARED)
     return whole.union(
-        texts.join(asked, "doc_id").mapInArrow(hashes, "anchor long, doc_id long, first long, hashes binary")
-        .groupBy(F.pmod("anchor", F.lit(partitions))).applyInArrow(repeats, "doc_id long, start long, end long"))
+        texts.join(asked, "doc_id").mapInArrow(hashes, schema)
+        .groupBy("group").applyInArrow(lambda table: compare(table, length), "doc_id long, start long, end long"))
 
 
 def remove_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -162,8 +199,8 @@ def remove_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
 
     spans = stored(repeated_spans(docs, length).groupBy("doc_id").agg(
         F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
-    ids = spans.select("doc_id")
-    touched = match_ids(docs, ids, "doc_id").join(spans, "doc_id")
-    clean = match_ids(docs, ids, "doc_id", "left_anti").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    ids = stored(spans.select("doc_id"), "repeated-ids")
+    touched = docs.join(ids, "doc_id", "left_semi").join(spans, "doc_id")
+    clean = docs.join(ids, "doc_id", "left_anti").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
     return touched.union(clean).mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,3 +41,25 @@ def test_removal_equals_table_of_strings(spark, length):
 
 def test_empty_table(spark):
     assert repeated_text.remove_repeated(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_common_phrase_with_different_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "BUSY", 3)
+    monkeypatch.setattr(repeated_text, "STRINGS_PER_GROUP", 100)
+    rng = random.Random(5)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    phrase, longer = text(40), text(90)
+    texts = [text(70) + phrase + text(70) if k % 3 else text(50) + longer for k in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = repeated_text.remove_repeated(docs, 50).collect()
+    assert sorted(tuple(r) for r in got) == expected([(i, t.encode()) for i, t in enumerate(texts)], 50)
+
+
+def test_strings_of_a_busy_anchor_are_spread():
+    rng = np.random.default_rng(1)
+    runs = [(k, 10 * k, 7, True, rng.integers(0, 1 << 60, 100, np.uint64)) for k in range(200)]
+    dealt = repeated_text.deal(runs, 16)
+    sizes = [len(b) // 8 for b in dealt.column("hashes").to_pylist()]
+    assert len(sizes) == 16 and sum(sizes) == 20_000 and max(sizes) < 2 * min(sizes)
+    together = repeated_text.deal([(*r[:3], False, r[4]) for r in runs], 16)
+    assert len(together) == 1 and together.column("hashes")[0].as_py() == b"".join(r[4].tobytes() for r in runs)
