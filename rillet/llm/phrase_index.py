@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from rillet.llm.tables import column, limit_batches, stored
 from rillet.llm.words import ALNUM, split_words, text_chunks
 
-BLOCK_CHARS = 64_000_000
+#: Test items are searched in blocks of about this many characters: some 30 MB of phrases in a task.
+BLOCK_CHARS = 2_000_000
 SEGMENT_BYTES = 1 << 20
 SEGMENTS_AT_ONCE = 16
 INDEX = ("segment long, doc_ids array<long>, bounds binary, terms binary, counts binary, "
@@ -177,9 +178,12 @@ def find_phrases(index: DataFrame, items: DataFrame, n: int = 10, slack: int = 0
 
         part = index.mapInArrow(search, "segment long, place long, doc_id long, n_words long, "
                                         "hits array<long>, items array<string>")
+        if found is not None:  # the first block has a row for every document
+            part = part.where(F.size("hits") > 0)
         limit_batches(index.sparkSession, SEGMENTS_AT_ONCE)
         part = stored(part, "phrase-matches")
         limit_batches(index.sparkSession)
+        shared.destroy()
         found = part if found is None else found.union(part)
     return found.groupBy("segment", "place").agg(
         F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
