@@ -158,10 +158,9 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         F.collect_list(F.struct("anchor", "first", "last", "busy")).alias("runs")), "compared-runs")
     strings = asked.select(F.explode("runs").alias("r")).agg(F.sum(F.col("r.last") - F.col("r.first") + 1)).first()[0]
     groups = 1 + (strings or 0) // STRINGS_PER_GROUP
-    texts = docs.join(stored(asked.select("doc_id"), "compared-ids"), "doc_id", "left_semi")
     schema = "group long, " + ", ".join(f"{c} binary" for c in COMPARED)
     return whole.union(
-        texts.join(asked, "doc_id").mapInArrow(hashes, schema)
+        docs.join(asked.hint("merge"), "doc_id").mapInArrow(hashes, schema)
         .groupBy("group").applyInArrow(lambda table: compare(table, length), "doc_id long, start long, end long"))
 
 
@@ -199,8 +198,6 @@ def remove_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
 
     spans = stored(repeated_spans(docs, length).groupBy("doc_id").agg(
         F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
-    ids = stored(spans.select("doc_id"), "repeated-ids")
-    touched = docs.join(ids, "doc_id", "left_semi").join(spans, "doc_id")
-    clean = docs.join(ids, "doc_id", "left_anti").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
-    return touched.union(clean).mapInArrow(
+    # The spans grow with the corpus, so no size of it has them broadcast.
+    return docs.join(spans.hint("merge"), "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
