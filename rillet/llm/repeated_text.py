@@ -107,13 +107,15 @@ def compare(table: pa.Table, length: int) -> pa.Table:
     _, which, count = np.unique(hashes, return_inverse=True, return_counts=True)
     again = count[which] > 1
     run = np.repeat(np.arange(len(size)), size)[again]
-    place = np.flatnonzero(again) - (np.cumsum(size) - size)[run]
-    new = np.ones(len(run), bool)
-    new[1:] = (run[1:] != run[:-1]) | (place[1:] != place[:-1] + 1)
+    start = begin[run] + np.flatnonzero(again) - (np.cumsum(size) - size)[run]
+    order = np.lexsort((start, doc[run]))
+    doc, start = doc[run][order], start[order]
+    # Strings that touch or overlap cover one range.
+    new = np.ones(len(doc), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + length)
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(run))[:len(first)] - 1
-    base = begin[run[first]]
-    return pa.table([doc[run[first]], base + place[first], base + place[last] + length], ["doc_id", "start", "end"])
+    last = np.append(first[1:], len(doc))[:len(first)] - 1
+    return pa.table([doc[first], start[first], start[last] + length], ["doc_id", "start", "end"])
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
