@@ -63,8 +63,13 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 def file_verdicts(lines: DataFrame, landed: DataFrame) -> DataFrame:
     """Per landed file: its first failing check (NULL when accepted) and its bad-line count."""
+    return verdicts_of(typed_lines(lines), landed)
+
+
+def verdicts_of(typed: DataFrame, landed: DataFrame) -> DataFrame:
+    """``file_verdicts`` of lines that ``typed_lines`` has parsed."""
     bad_counts = (
-        typed_lines(lines)
+        typed
         .groupBy("file_name")
         .agg(F.count_if(F.col("bad")).alias("bad_line_count"))
     )
@@ -83,15 +88,17 @@ def rejected_files(lines: DataFrame, landed: DataFrame) -> DataFrame:
     return file_verdicts(lines, landed).where(F.col("reason").isNotNull())
 
 
-def with_amount(lines: DataFrame, landed: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
-    """Typed lines of accepted files with ``montant = prix * quantite``.
+def with_amount(lines: DataFrame, landed: DataFrame) -> DataFrame:
+    """Typed lines of accepted files with ``montant = prix * quantite``."""
+    typed = typed_lines(lines)
+    return accepted_lines(typed, verdicts_of(typed, landed))
 
-    ``verdicts`` (from ``file_verdicts``) can be passed when already computed.
-    """
-    verdicts = verdicts if verdicts is not None else file_verdicts(lines, landed)
+
+def accepted_lines(typed: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``with_amount`` of lines that ``typed_lines`` has parsed, given the verdict on each file."""
     accepted = verdicts.where(F.col("reason").isNull()).select("file_name")
     return (
-        typed_lines(lines).join(accepted, "file_name", "left_semi")
+        typed.join(accepted, "file_name", "left_semi")
         .select(
             "file_name", "line_no", "id_vente", "ville", "produit",
             F.col("prix_d").alias("prix"),

@@ -42,6 +42,19 @@ def validate_messages(messages: DataFrame, max_length: int = MAX_LENGTH,
     return cleaned.withColumn("reason", reason_of(F.col("value"), max_length, forbidden))
 
 
+def stands_alone(value: Column, words: Sequence[str] = FORBIDDEN) -> Column:
+    """Whether any word occurs with neither a letter nor a decimal digit, of any script, beside it."""
+    # The character before a word is matched itself: looking behind, Java sees only half of
+    # one beyond U+FFFF.  Such a half is a surrogate (Cs) and cannot stand for the character.
+    quoted = "|".join(f"\\Q{w}\\E" for w in words)
+    return value.rlike(f"(?:\\A|[^\\p{{L}}\\p{{Nd}}\\p{{Cs}}])(?:{quoted})(?![\\p{{L}}\\p{{Nd}}])")
+
+
+def judge_dead_letters(dead: DataFrame, forbidden: Sequence[str] = FORBIDDEN) -> DataFrame:
+    """Dead letters with ``released``: rejected only for a forbidden word inside a longer, harmless one."""
+    return dead.withColumn("released", (F.col("reason") == "forbidden") & ~stands_alone(F.col("value"), forbidden))
+
+
 def route_messages(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split validated messages into (clean, dead_letter); both carry the cleaned text."""
     clean_cols = [c for c in validated.columns if c != "reason"]

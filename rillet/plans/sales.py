@@ -141,7 +141,8 @@ def sales_clean_zone(spark, data_dir):
 def run_sales_etl(lines: DataFrame, landed: DataFrame, root: str) -> DataFrame:
     """Land, check, derive, aggregate and report one day's sales files.
 
-    Writes under ``root``: ``raw`` (landed lines), ``manifest`` (file, byte
+    Writes under ``root``: ``typed`` (landed lines, parsed once for all later
+    steps), ``raw`` (the same as they landed), ``manifest`` (file, byte
     size and, if ``landed`` has it, path), ``verdicts`` (every file's first failing check, if any),
     ``quarantine`` (rejected files with reason), ``clean``
     (accepted lines with amounts, replaced on every run), ``revenue`` (per
@@ -152,18 +153,19 @@ def run_sales_etl(lines: DataFrame, landed: DataFrame, root: str) -> DataFrame:
     manifest = ops.landing_manifest(landed, *{"path"}.intersection(landed.columns))
     manifest.write.mode("overwrite").parquet(f"{root}/manifest")
     ops.require_usable(spark.read.parquet(f"{root}/manifest"))
+    typed = saved(ops.typed_lines(lines), f"{root}/typed")
     # The raw zone and the file verdicts (one per landed file, stored so that the
     # quarantine and the clean zone both read them) are independent jobs.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        raw = pool.submit(write_zone_csv, lines, f"{root}/raw", RAW_ZONE_COLUMNS)
+        raw = pool.submit(write_zone_csv, typed, f"{root}/raw", RAW_ZONE_COLUMNS)
         verdicts_done = pool.submit(
-            lambda: ops.file_verdicts(lines, landed).write.mode("overwrite").parquet(f"{root}/verdicts")
+            lambda: ops.verdicts_of(typed, landed).write.mode("overwrite").parquet(f"{root}/verdicts")
         )
         raw.result()
         verdicts_done.result()
     verdicts = spark.read.parquet(f"{root}/verdicts")
     verdicts.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine")
-    write_clean_zone(ops.with_amount(lines, landed, verdicts), f"{root}/clean")
+    write_clean_zone(ops.accepted_lines(typed, verdicts), f"{root}/clean")
     clean = read_clean_zone(spark, f"{root}/clean")
     revenue = saved(ops.revenue_by(clean, "ville"), f"{root}/revenue")
     write_result_json(revenue, "ville", "revenue", f"{root}/revenue_by_city")

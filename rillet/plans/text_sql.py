@@ -5,11 +5,11 @@ first; Java white space is listed explicitly (RE2 has no class subtraction).
 """
 
 # Upper-case expansions that a full Unicode mapping applies and DuckDB does not.
-_EXPANSIONS = [("ß", "SS"), ("ﬀ", "FF"), ("ﬁ", "FI"), ("ﬂ", "FL"), ("ﬃ", "FFI"), ("ﬄ", "FFL"),
+EXPANSIONS = [("ß", "SS"), ("ﬀ", "FF"), ("ﬁ", "FI"), ("ﬂ", "FL"), ("ﬃ", "FFI"), ("ﬄ", "FFL"),
                ("ﬅ", "ST"), ("ﬆ", "ST")]
 
 _expanded = "v1"
-for _src, _dst in _EXPANSIONS:
+for _src, _dst in EXPANSIONS:
     _expanded = f"replace({_expanded}, '{_src}', '{_dst}')"
 
 # Java white space: U+0009-U+000D, U+001C-U+001F, space separators except the
@@ -76,3 +76,9 @@ SELECT key, CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS clean_coun
        CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS dead_letter_count
 FROM validated GROUP BY key
 """
+
+DEAD_LETTER_REPLAY_SQL = CLEANED_CTE + """
+SELECT seq, key, value, reason, reason = 'forbidden' AND NOT regexp_matches(
+         value, '(^|[^\\p{L}\\p{Nd}])(HACK|SPAM|XXX)($|[^\\p{L}\\p{Nd}])') AS released
+FROM validated WHERE reason IS NOT NULL
+"""

@@ -29,6 +29,8 @@ from rillet.streaming.io import (
 )
 
 KEYED_RECORDS = "seq bigint, key string, value string"
+CLEAN_BATCHES = f"{KEYED_RECORDS}, {BATCH_COL} bigint"
+DEAD_BATCHES = f"{KEYED_RECORDS}, reason string, {BATCH_COL} bigint"
 CLICK_RECORDS = "seq bigint, ts timestamp, key string, value string"
 RAW_RENTALS = ", ".join(f"{c} string" for c in rental_ops.RENTAL_COLUMNS)
 
@@ -93,7 +95,8 @@ def clean_text_stream(spark: SparkSession, source: str, out: str,
     One query writes both outputs from each micro-batch, so a record reaches
     exactly one of them and a replay rewrites both.  The batch's record counts
     per stage are stored beside them (``flow_metrics``).
-    Returns every routed record with the output it went to.
+    Returns every routed record with the output it went to first, before any
+    ``replay_dead_letters``.
     """
     messages = read_stream(spark, source, KEYED_RECORDS, files_per_batch=files_per_batch)
     validated = text_ops.validate_messages(messages)
@@ -105,14 +108,40 @@ def clean_text_stream(spark: SparkSession, source: str, out: str,
     })
     query = start(validated, route, f"{out}/_checkpoint", mode="append", every=every)
     run_to_end(query)
-    clean = read_batches(spark, clean_out, "seq bigint, key string, value string, batch_id bigint")
-    dead = read_batches(spark, dead_out, "seq bigint, key string, value string, reason string, "
-                                         "batch_id bigint")
+    clean = read_batches(spark, clean_out, CLEAN_BATCHES).where(F.col(BATCH_COL) >= 0)
+    dead = read_batches(spark, dead_out, DEAD_BATCHES)
     return clean.select(
         "seq", "key", "value", F.lit("clean").alias("output"), F.lit(None).cast("string").alias("reason")
     ).unionByName(dead.select("seq", "key", "value", F.lit("dead_letter").alias("output"), "reason"))
 
 
+def replay_dead_letters(spark: SparkSession, out: str) -> DataFrame:
+    """Release the dead letters of ``clean_text_stream`` that only hold a forbidden word inside a longer one.
+
+    Those of batch N are added to the clean output as batch -1 - N, which every
+    replay replaces as a whole, so another replay, or one after a failure, adds
+    nothing twice.  The stream may go on meanwhile.  Returns every dead
+    letter with ``released``, as the two outputs now hold them.
+    """
+    judged = text_ops.judge_dead_letters(read_batches(spark, f"{out}/dead_letter", DEAD_BATCHES))
+    released = judged.where("released").select("seq", "key", "value", (-1 - F.col(BATCH_COL)).alias(BATCH_COL))
+    (released.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BATCH_COL).parquet(f"{out}/clean"))
+    return released_letters(spark, out).select("*", F.lit("forbidden").alias("reason"), F.lit(True).alias("released")) \
+        .unionByName(waiting_letters(spark, out).withColumn("released", F.lit(False)))
+
+
+def released_letters(spark: SparkSession, out: str) -> DataFrame:
+    """Messages that replays have added to the clean output."""
+    return read_batches(spark, f"{out}/clean", CLEAN_BATCHES).where(F.col(BATCH_COL) < 0).drop(BATCH_COL)
+
+
+def waiting_letters(spark: SparkSession, out: str) -> DataFrame:
+    """The dead-letter output without the messages released since."""
+    dead = read_batches(spark, f"{out}/dead_letter", DEAD_BATCHES).drop(BATCH_COL)
+    return dead.join(released_letters(spark, out).select("seq"), "seq", "left_anti")
+
+
 def stage_counts(validated: DataFrame) -> DataFrame:
     """Records of one micro-batch that reached each stage: read, cleaned, and routed either way."""
     counts = validated.agg(F.count("*").alias("n"), F.count_if(F.col("reason").isNull()).alias("clean"))

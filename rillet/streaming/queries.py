@@ -33,6 +33,13 @@ def clean_text_stream(spark, data_dir):
     )
 
 
+def dead_letter_replay(spark, data_dir):
+    """Every dead letter of the text stream, and whether a replay has released it."""
+    out = run_folder(spark, "text-stream")
+    jobs.clean_text_stream(spark, table_stream_source(data_dir, "messages"), out)
+    return jobs.replay_dead_letters(spark, out).select("seq", "key", "value", "reason", "released")
+
+
 def message_flow_metrics(spark, data_dir):
     """Per-batch record counts observed at each stage of the text stream."""
     out = run_folder(spark, "text-stream")

@@ -9,7 +9,7 @@ import pytest
 
 from compare import assert_same_rows
 
-BATCH_MODULES = ["rentals", "clicks", "text", "weather", "sensors", "sales"]
+BATCH_MODULES = ["rentals", "clicks", "text", "weather", "sensors", "sales", "warehouse"]
 STREAM_QUERIES = [
     ("rentals", "rentals_by_station_stream"),
     ("clicks", "click_stream"),
@@ -18,6 +18,7 @@ STREAM_QUERIES = [
     ("clicks", "click_count_service"),
     ("clicks", "click_service_history"),
     ("text", "clean_text_stream"),
+    ("text", "dead_letter_replay"),
     ("weather", "weather_stream"),
 ]
 

@@ -389,3 +389,22 @@ def test_sensor_stream_over_replayed_files_equals_batch(spark, scratch):
     assert jobs.sensor_alert_output(spark, f"{scratch}/out").count() == sensors.threshold_alerts(table).count()
     batches = {r.batch_id for r in jobs.sensor_stats_snapshots(spark, f"{scratch}/out").collect()}
     assert batches == {0, 1, 2, 3}
+
+
+def test_replay_releases_once_while_the_stream_goes_on(spark, scratch):
+    landing, out = f"{scratch}/in", f"{scratch}/out"
+    arrive = lambda rows: spark.createDataFrame(rows, jobs.KEYED_RECORDS).coalesce(1).write.mode("append").parquet(landing)
+    clean = lambda: sorted((r.seq, r.value) for r in read_batches(spark, f"{out}/clean", jobs.CLEAN_BATCHES).collect())
+    waiting = lambda: sorted(r.seq for r in jobs.waiting_letters(spark, out).collect())
+    # Messages made up for the test.
+    arrive([(1, "a", "hello"), (2, "a", "Hackathon"), (3, None, "spam"), (4, "b", " "), (5, "b", "xxxx " * 30)])
+    jobs.clean_text_stream(spark, landing, out)
+    for _ in range(2):
+        replayed = jobs.replay_dead_letters(spark, out)
+        assert {r.seq: r.released for r in replayed.collect()} == {2: True, 3: False, 4: False, 5: False}
+        assert clean() == [(1, "HELLO"), (2, "HACKATHON")] and waiting() == [3, 4, 5]
+    arrive([(6, "a", "antispam"), (7, "a", "hack")])
+    routed = jobs.clean_text_stream(spark, landing, out)
+    assert sorted((r.seq, r.output) for r in routed.collect()) == [(1, "clean")] + [(n, "dead_letter") for n in range(2, 8)]
+    jobs.replay_dead_letters(spark, out)
+    assert clean() == [(1, "HELLO"), (2, "HACKATHON"), (6, "ANTISPAM")] and waiting() == [3, 4, 5, 7]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from rillet.operators import blocklist
 from rillet.operators import text as ops
@@ -103,3 +104,17 @@ def test_blocklist_entry_usage(spark):
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
     none = blocklist.entry_usage(spark.createDataFrame([], "value string"), spark.createDataFrame([("a",)], "entry string"))
     assert [tuple(r) for r in none.collect()] == [("A", 0, 0)]
+
+
+# Cleaned texts, made up for the test, and whether a forbidden word stands alone in them.
+ALONE = {
+    "HACK": True, "SPAM!": True, "A XXX B": True, "HACKATHON HACK": True, "(HACK)": True, "_SPAM_": True, "\U0001F600HACK\U0001F600": True,
+    "HACKATHON": False, "ANTISPAM": False, "XXXX": False, "HACK2": False, "\u0663SPAM": False, "\u00c9HACK": False,
+    "\U00010400HACK": False, "HACK\U00010400": False, "": False, "FINE": False,
+}
+
+
+def test_forbidden_words_that_stand_alone(spark):
+    rows = spark.createDataFrame([(t,) for t in ALONE], "value string")
+    got = {r.value: r.alone for r in rows.select("value", ops.stands_alone(F.col("value")).alias("alone")).collect()}
+    assert got == ALONE
