@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.llm.tables import column, components, limit_batches, match_ids, stored
+from rillet.llm.tables import column, components, limit_batches, stored
 from rillet.llm.words import NOT_SPACE, mix, shingles, split_words, text_chunks
 
 BITMAP = [f"bits{k}" for k in range(16)]
@@ -204,7 +204,7 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, percent
                     [pa.array(name, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), values)],
                     ["node", "shingles"])
 
-    texts = match_ids(docs.select(F.col("doc_id").cast("long"), "text"), chosen.select("doc_id"), "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(chosen.select("doc_id"), "doc_id", "left_semi")
     full = stored(texts.mapInArrow(expand, "node long, shingles array<long>")
                   .join(nodes, "node", "left_semi").dropDuplicates(["node"]), "candidate-sets")
     both = (pairs.join(full.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")

@@ -28,16 +28,6 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def match_ids(df: DataFrame, keys: DataFrame, key: str, how: str = "left_semi", limit: int = 1_000_000) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is (``left_semi``) or is not (``left_anti``) among ``keys``.
-
-    ``keys`` is a stored table of one long column.  Up to ``limit`` keys (16 MB)
-    are broadcast; more go through a shuffle join with the same result.
-    """
-    small = keys.limit(limit + 1).count() <= limit
-    return df.join(F.broadcast(keys) if small else keys, key, how)
-
-
 def components(links: DataFrame) -> DataFrame:
     """(node, component) of every node in ``links`` (a, b): the smallest node it can reach.
 
