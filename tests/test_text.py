@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +120,15 @@ def test_forbidden_words_that_stand_alone(spark):
     rows = spark.createDataFrame([(t,) for t in ALONE], "value string")
     got = {r.value: r.alone for r in rows.select("value", ops.stands_alone(F.col("value")).alias("alone")).collect()}
     assert got == ALONE
+
+
+def test_entries_are_found_anywhere_without_a_row_for_each_part_of_a_text(spark, capsys):
+    rng = random.Random(3)
+    made = lambda longest: "".join(rng.choice("AB É😀") for _ in range(rng.randrange(longest)))
+    texts = [*{made(60) for _ in range(80)}, "A" * 300 + "B" + "A" * 300]
+    entries = sorted({made(7) for _ in range(150)} - {""} | {"A" * 300 + "B", "A" * 301, texts[0]} - {""})
+    found = blocklist.entry_hits(spark.createDataFrame(list(enumerate(texts)), "text_id long, value string").repartition(3),
+                                 spark.createDataFrame([(e,) for e in entries], "entry string"))
+    assert sorted(map(tuple, found.collect())) == sorted((i, e) for i, t in enumerate(texts) for e in entries if e in t)
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out
