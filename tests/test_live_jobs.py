@@ -93,6 +93,19 @@ def test_incidents_survive_a_restart(spark, scratch):
         assert sorted(repr(tuple(r)) for r in got) == incidents(rows)
 
 
+def test_open_incidents_are_stored_with_each_batch(spark, scratch):
+    """A restart takes up the incidents that the latest batch left open; the values are made up for the test."""
+    os.mkdir(f"{scratch}/in")
+    for k, (a, b) in enumerate([(36, 1), (40, 50), (1, 1)]):
+        with open(f"{scratch}/in/readings_{k}.csv", "w") as f:
+            f.write(f"id,timestamp,capteur,valeur,unite\n1,2026-01-05 00:00:00,a,{a},C\n2,2026-01-05 00:00:00,b,{b},C\n")
+        os.utime(f"{scratch}/in/readings_{k}.csv", (1_700_000_000 + k, 1_700_000_000 + k))
+    sensor_incidents(spark, f"{scratch}/in", f"{scratch}/out")
+    left = spark.read.parquet(f"{scratch}/out/open").collect()
+    assert sorted((r.batch_id, r.capteur, r.alert_count, r.valeur_max) for r in left) == [
+        (0, "a", 1, 36.0), (1, "a", 2, 40.0), (1, "b", 1, 50.0)]
+
+
 # --- sessions ---------------------------------------------------------------------------
 
 def visits(rows):
