@@ -211,11 +211,17 @@ def late_share_by_day(records: DataFrame, late_after_seconds: int = 3600,
 
 
 def merge_sessions(sessions: DataFrame, gap_seconds: int) -> DataFrame:
-    """Sessions (key, session_start, session_end, click_count) of a key joined where at most a gap lies between."""
+    """Sessions (key, session_start, session_end, click_count) of a key joined where at most a gap lies between.
+
+    Those that begin on the same day are joined first, so a key with a large share
+    of the rows spreads over many tasks.
+    """
     length = (F.unix_micros("session_end") - F.unix_micros("session_start")) / 1_000_000 + gap_seconds
-    return (
-        sessions.groupBy("key", F.session_window("session_start", F.make_interval(secs=length.cast("decimal(18,6)"))))
-        .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-             F.sum("click_count").alias("click_count"))
-        .drop("session_window")
-    )
+    for pieces in ([F.to_date("session_start").alias("day")], []):
+        sessions = (
+            sessions.groupBy("key", *pieces, F.session_window("session_start", F.make_interval(secs=length.cast("decimal(18,6)"))))
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 F.sum("click_count").alias("click_count"))
+            .drop("session_window", "day")
+        )
+    return sessions

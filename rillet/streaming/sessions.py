@@ -10,6 +10,8 @@ from rillet.streaming.io import BATCH_COL, read_batches, read_stream, run_to_end
 from rillet.streaming.jobs import CLICK_RECORDS
 
 SESSIONS = "key string, session_start timestamp, session_end timestamp, click_count bigint"
+#: Records that a task of a shuffle gets on average, at most.
+TASK_RECORDS = 250_000
 
 
 def click_sessions(spark: SparkSession, source: str, out: str, gap_seconds: int = 1800, late_after_seconds: int = 3600,
@@ -22,7 +24,8 @@ def click_sessions(spark: SparkSession, source: str, out: str, gap_seconds: int
     records alone, not from where a micro-batch ends.  A session that no further
     click can join is written to ``out/sessions`` once; the others wait in
     ``out/open``, from where the next batch takes them up.  A replayed batch
-    starts from what the one before it left.  Returns finished and open sessions.
+    starts from what the one before it left.  A larger batch takes more tasks, not
+    larger ones.  Returns finished and open sessions.
     """
     paths = {name: f"{out}/{name}" for name in ("late", "sessions", "open", "latest")}
 
@@ -34,8 +37,11 @@ def click_sessions(spark: SparkSession, source: str, out: str, gap_seconds: int
             seen = read_batches(session, paths["latest"], f"micros bigint, {BATCH_COL} bigint").where(
                 F.col(BATCH_COL) < batch_id).agg(F.max("micros")).first()[0]
         batch = batch.persist()
+        records, latest = batch.agg(F.count("*"), F.greatest(F.max(F.unix_micros("ts")), F.lit(seen).cast("bigint"))).first()
+        # The running query has a session of its own.
+        session.conf.set("spark.sql.shuffle.partitions", max(session.sparkContext.defaultParallelism, -(-records // TASK_RECORDS)))
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
         marked = ops.counted_clicks(ops.with_lateness(batch, late_after_seconds, seen=seen)).persist()
-        latest = batch.agg(F.greatest(F.max(F.unix_micros("ts")), F.lit(seen).cast("bigint"))).first()[0]
         save(marked.where("late").drop("late"), "late")
         known = marked.where("NOT late").groupBy("key", F.col("ts").alias("session_start")).agg(
             F.col("session_start").alias("session_end"), F.count(F.lit(1)).alias("click_count"))

@@ -155,3 +155,21 @@ def test_sessions_do_not_depend_on_batches(spark, scratch):
         assert sorted(r.seq for r in sessions.late_clicks(spark, f"{scratch}/out").collect()) == late
     finished = spark.read.parquet(f"{scratch}/out/sessions").drop("batch_id").collect()
     assert len(finished) == len(set(finished)) > 5
+
+
+def test_larger_batches_of_clicks_take_more_tasks(spark, scratch, monkeypatch):
+    at = datetime(2026, 1, 5)
+    rows = [(seq, at + timedelta(minutes=seq), f"user{seq % 7}", "click") for seq in range(200)]
+    spark.createDataFrame(rows, jobs.CLICK_RECORDS).coalesce(1).write.parquet(f"{scratch}/in")
+    tasks, merge = [], sessions.ops.merge_sessions
+
+    def watched(known, gap):
+        tasks.append(int(known.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return merge(known, gap)
+
+    monkeypatch.setattr(sessions.ops, "merge_sessions", watched)
+    monkeypatch.setattr(sessions, "TASK_RECORDS", 10, raising=False)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    got = sessions.click_sessions(spark, f"{scratch}/in/*.parquet", f"{scratch}/out")
+    assert sorted(tuple(r) for r in got.collect()) == visits(rows)[0]
+    assert tasks == [20] and spark.conf.get("spark.sql.shuffle.partitions") == before
