@@ -103,6 +103,24 @@ def click_rows(start, pairs):
     return [(start + i, None, k, v) for i, (k, v) in enumerate(pairs)]
 
 
+def test_local_checkpoints_use_plain_file_calls(spark, scratch):
+    key = "spark.sql.streaming.checkpointFileManagerClass"
+    default = "org.apache.spark.sql.execution.streaming.checkpointing.FileContextBasedCheckpointFileManager"
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    write_sensor_file(landing, 0, "a.csv", [(1, "TEMP_01", 40.0)])
+    spark.conf.set(key, default)
+    try:
+        jobs.monitor_sensors(spark, landing, out)
+        assert spark.conf.get(key) == default  # the session's own choice stays
+    finally:
+        spark.conf.unset(key)
+    write_sensor_file(landing, 1, "b.csv", [(2, "TEMP_01", 20.0)])
+    got = jobs.monitor_sensors(spark, landing, out).first()
+    assert "FileSystemBased" in spark.conf.get(key)
+    assert (got.moyenne_valeur, got.nombre_mesures) == (30.0, 2)
+    assert jobs.sensor_alert_output(spark, out).count() == 1
+
+
 def test_click_stream_equals_batch_across_restart(spark, scratch):
     src, out = os.path.join(scratch, "clicks"), os.path.join(scratch, "out")
     os.makedirs(src)
