@@ -121,6 +121,13 @@ def test_local_checkpoints_use_plain_file_calls(spark, scratch):
     assert jobs.sensor_alert_output(spark, out).count() == 1
 
 
+def test_sensor_state_is_kept_in_the_partitions_asked_for(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    write_sensor_file(landing, 0, "a.csv", [(k, f"TEMP_{k:02d}", 20.0 + k) for k in range(9)])
+    assert jobs.monitor_sensors(spark, landing, out, state_partitions=2).count() == 9
+    assert sorted(d for d in os.listdir(f"{out}/_checkpoints/stats/state/0") if d.isdigit()) == ["0", "1"]
+
+
 def test_click_stream_equals_batch_across_restart(spark, scratch):
     src, out = os.path.join(scratch, "clicks"), os.path.join(scratch, "out")
     os.makedirs(src)
