@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.sources.files import open_folder
+
 FIELDS = ["id_vente", "ville", "produit", "prix", "quantite"]
 
 
@@ -12,35 +18,44 @@ def land_sales_files(lines: DataFrame, landed: DataFrame, folder: str) -> list[s
     """Write every landed file to ``folder/<UTC day it landed>``; return the days.
 
     A file has its header as first line, then its lines in order, every value
-    quoted and NULL as an empty field.  Spark writes the contents; the driver
-    only moves the files to their names, which are the readable part of the
-    recorded name and its digest, and creates the zero-byte ones.
+    quoted and NULL as an empty field; without a positive size it is empty.  It is
+    named by the readable part of the recorded name and its digest.  The tasks
+    write the files themselves, so ``folder`` must be shared by all machines;
+    a file gets its name once it is complete.
     """
-    spark = landed.sparkSession
     readable = F.substring(F.regexp_replace("file_name", "[^A-Za-z0-9]+", "-"), 1, 100)
-    files = landed.select("file_name", "header", "size_bytes", F.to_date("landed_at").cast("string").alias("day"),
-                          F.concat(F.lit("f"), readable, F.lit("-"), F.md5("file_name")).alias("file"))
-    filled = files.where("size_bytes > 0")
+    file = F.coalesce(F.concat(F.lit("f"), readable, F.lit("-"), F.md5("file_name")), F.lit("f"))
+    files = landed.where("landed_at is not null").select(
+        "file_name", "header", "size_bytes", F.to_date("landed_at").cast("string").alias("day"), file.alias("file"))
+    filled = F.coalesce(F.col("size_bytes") > 0, F.lit(False))
     quoted = [F.coalesce(F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"')), F.lit(""))
               for c in FIELDS]
-    first = filled.select("day", "file", F.lit(None).cast("bigint").alias("line_no"),
-                          F.coalesce("header", F.lit("")).alias("value"))
-    rest = lines.join(filled, "file_name").select("day", "file", "line_no", F.concat_ws(",", *quoted).alias("value"))
+    first = files.select("day", "file", F.lit(None).cast("bigint").alias("line_no"),
+                         F.when(filled, F.concat(F.coalesce("header", F.lit("")), F.lit("\n"))).otherwise("").alias("value"))
+    rest = lines.join(files.where(filled), "file_name").select(
+        "day", "file", "line_no", F.concat(F.concat_ws(",", *quoted), F.lit("\n")).alias("value"))
+
+    def write(batches):
+        filesystem, root = open_folder(folder)
+        rows = (row for batch in batches for row in zip(*(batch.column(k).to_pylist() for k in range(3))))
+        count = 0
+        for (day, name), content in groupby(rows, lambda row: row[:2]):
+            part = f"{root}/_unfinished/{uuid.uuid4().hex}"
+            with filesystem.open_output_stream(part, buffer_size=1 << 16) as out:
+                for *_, value in content:
+                    out.write(value.encode())
+            filesystem.move(part, f"{root}/{day}/{name}.csv")
+            count += 1
+        yield pa.RecordBatch.from_pydict({"files": [count]})
+
+    days = [r.day for r in files.select("day").distinct().orderBy("day").collect()]
+    filesystem, root = open_folder(folder)
+    for name in ["_unfinished", *days]:
+        filesystem.create_dir(f"{root}/{name}", recursive=True)
     (
         first.unionByName(rest).repartition("day", "file")
         .sortWithinPartitions("day", "file", F.col("line_no").asc_nulls_first())
-        .select("day", "file", "value")
-        .write.option("maxRecordsPerFile", 0).partitionBy("day", "file").text(f"{folder}/_written")
+        .select("day", "file", "value").mapInArrow(write, "files long")
+        .write.format("noop").mode("overwrite").save()
     )
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    store = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    days = [r.day for r in files.select("day").distinct().orderBy("day").collect()]
-    for day in days:
-        store.mkdirs(path(f"{folder}/{day}"))
-    for found in store.globStatus(path(f"{folder}/_written/day=*/file=*/part-*")):
-        file = found.getPath().getParent()
-        day = file.getParent().getName().removeprefix("day=")
-        store.rename(found.getPath(), path(f"{folder}/{day}/{file.getName().removeprefix('file=')}.csv"))
-    for empty in files.where("size_bytes = 0").select("day", "file").toLocalIterator():
-        store.create(path(f"{folder}/{empty.day}/{empty.file}.csv")).close()
     return days

@@ -202,3 +202,16 @@ def test_daily_runs_from_csv(spark, scratch):
     again = plans.run_sales_days(spark, f"{scratch}/in", f"{scratch}/out", days[2:])
     assert rows(again) == {(3, " Rabat", 7.0)}
     assert spark.read.parquet(f"{scratch}/out/run_date=2026-03-01/revenue").count() == 2
+
+
+def test_landed_files_are_written_once_where_they_are_read(spark, scratch):
+    """Made-up files: two with lines, one with a header only, and two without a size."""
+    landed = spark.createDataFrame([
+        (name, dt.datetime(2026, 3, 1), HEADER, size) for name, size in [("a", 9), ("b", 9), ("c", 9), ("d", 0), ("e", None)]], LANDED)
+    lines = spark.createDataFrame([(name, k, str(k), "Rabat", "PC", "1", None) for name in "abd" for k in (3, 2)], LINES)
+    assert land_sales_files(lines, landed, f"{scratch}/in") == ["2026-03-01"]
+    found = {os.path.relpath(os.path.join(at, name), f"{scratch}/in"): open(os.path.join(at, name), encoding="utf-8").read()
+             for at, _, names in os.walk(f"{scratch}/in") for name in names}
+    assert {os.path.dirname(path) for path in found} == {"2026-03-01"}
+    body = HEADER + '\n"2","Rabat","PC","1",\n"3","Rabat","PC","1",\n'
+    assert sorted(found.values()) == sorted([body, body, HEADER + "\n", "", ""])
