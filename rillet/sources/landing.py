@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.sources.files import open_folder
+from rillet.sources.files import new_file, open_folder
 
 FIELDS = ["id_vente", "ville", "produit", "prix", "quantite"]
 
@@ -20,8 +19,7 @@ def land_sales_files(lines: DataFrame, landed: DataFrame, folder: str) -> list[s
     A file has its header as first line, then its lines in order, every value
     quoted and NULL as an empty field; without a positive size it is empty.  It is
     named by the readable part of the recorded name and its digest.  The tasks
-    write the files themselves, so ``folder`` must be shared by all machines;
-    a file gets its name once it is complete.
+    write the files themselves, so ``folder`` must be shared by all machines.
     """
     readable = F.substring(F.regexp_replace("file_name", "[^A-Za-z0-9]+", "-"), 1, 100)
     file = F.coalesce(F.concat(F.lit("f"), readable, F.lit("-"), F.md5("file_name")), F.lit("f"))
@@ -38,15 +36,11 @@ def land_sales_files(lines: DataFrame, landed: DataFrame, folder: str) -> list[s
     def write(batches):
         filesystem, root = open_folder(folder)
         rows = (row for batch in batches for row in zip(*(batch.column(k).to_pylist() for k in range(3))))
-        count = 0
         for (day, name), content in groupby(rows, lambda row: row[:2]):
-            part = f"{root}/_unfinished/{uuid.uuid4().hex}"
-            with filesystem.open_output_stream(part, buffer_size=1 << 16) as out:
+            with new_file(filesystem, root, f"{day}/{name}.csv") as out:
                 for *_, value in content:
                     out.write(value.encode())
-            filesystem.move(part, f"{root}/{day}/{name}.csv")
-            count += 1
-        yield pa.RecordBatch.from_pydict({"files": [count]})
+        yield pa.RecordBatch.from_pydict({"done": [True]})
 
     days = [r.day for r in files.select("day").distinct().orderBy("day").collect()]
     filesystem, root = open_folder(folder)
@@ -55,7 +49,7 @@ def land_sales_files(lines: DataFrame, landed: DataFrame, folder: str) -> list[s
     (
         first.unionByName(rest).repartition("day", "file")
         .sortWithinPartitions("day", "file", F.col("line_no").asc_nulls_first())
-        .select("day", "file", "value").mapInArrow(write, "files long")
+        .select("day", "file", "value").mapInArrow(write, "done boolean")
         .write.format("noop").mode("overwrite").save()
     )
     return days

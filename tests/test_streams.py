@@ -416,6 +416,21 @@ def test_sensor_stream_over_replayed_files_equals_batch(spark, scratch):
     assert batches == {0, 1, 2, 3}
 
 
+def test_replayed_files_are_written_once_where_they_are_read(spark, scratch):
+    """Made-up rows: one file larger than a batch, one without a name and one with an empty name."""
+    from rillet.streaming.replay import replay_files, replayed_name
+
+    names = ["b.csv"] * 25_000 + ["a.csv", None, "", "a.csv"]
+    table = spark.createDataFrame(list(enumerate(names)), "n long, source_file string")
+    pattern = replay_files(table.repartition(3), f"{scratch}/landing", "source_file")
+    found = [os.path.join(at, name) for at, _, files in os.walk(f"{scratch}/landing") for name in files]
+    assert len(found) == 4
+    got = spark.read.schema("n long").parquet(pattern).select("n", replayed_name().alias("name")).collect()
+    assert sorted((r.n, r.name) for r in got) == [(n, name or "") for n, name in enumerate(names)]
+    by_age = [spark.read.parquet(f).agg({"n": "min"}).first()[0] for f in sorted(found, key=os.path.getmtime)]
+    assert by_age[2:] == [25_000, 0]
+
+
 def test_replay_releases_once_while_the_stream_goes_on(spark, scratch):
     landing, out = f"{scratch}/in", f"{scratch}/out"
     arrive = lambda rows: spark.createDataFrame(rows, jobs.KEYED_RECORDS).coalesce(1).write.mode("append").parquet(landing)
